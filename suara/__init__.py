@@ -7,3 +7,21 @@ DataFrame to DataFrame, so steps compose with ``DataFrame.transform``.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions and classes by value when Spark ships them.
+
+    Executors then need pyspark, pyarrow and pandas but not this package, which
+    keeps jobs runnable from any working directory without ``--py-files``.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
