@@ -155,16 +155,18 @@ def score_posts_job(
     max_chunks: int | None = None,
     overwrite: bool = False,
     quarantine: bool = True,
+    output: str | None = None,
 ) -> JobResult:
     """Select, score and write one platform; resumable by chunk (see module doc).
 
     ``target`` switches to the entity-targeted prompt. ``max_chunks`` bounds the
     chunks scored in this run (a time-boxed run); the next run continues. An output
     folder that already holds every chunk is an error unless ``overwrite``.
+    ``output`` replaces the default folder ``<root>/<name>/alt/inference``.
     """
     policy = policy or InferencePolicy()
     files = Files(spark)
-    output = output_folder(root, choice.output_name)
+    output = output or output_folder(root, choice.output_name)
     if not choice.known:
         log.warning(
             "platform %r is unknown: scoring %s posts, writing under %s",
