@@ -14,7 +14,7 @@ FAIL = "fail"
 
 @dataclass(frozen=True)
 class InferencePolicy:
-    """Settings of a scoring run; every field has the reference job's default.
+    """Settings of a scoring run; the defaults are those of the production job.
 
     on_error
         ``"keep"``: a request that still fails after its retries marks its row

@@ -1,6 +1,6 @@
 """Sentiment scoring: classify in free text, then extract typed fields.
 
-Two requests per row, as in the reference job: the first asks for a label and a
+Two requests per row: the first asks for a label and a
 score in prose, the second offers the model a function schema with two optional
 fields, ``sentiment`` (text) and ``score`` (number), and reads the arguments back.
 A missing sentiment becomes ``inference_error``; a missing score stays null; any

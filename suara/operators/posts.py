@@ -1,6 +1,6 @@
 """Candidate selection: which post rows are sent to the model.
 
-The reference selection is, per platform::
+The selection is, per platform::
 
     SELECT DISTINCT post_id, text, posts.entity, keyword, search_term,
                     author.id AS author_id
@@ -111,7 +111,7 @@ def candidate_posts(
     require_mention: bool = False,
     literal: bool = False,
 ) -> DataFrame:
-    """The reference selection: distinct candidates with non-null text.
+    """The standard selection: distinct candidates with non-null text.
 
     With ``require_mention`` (the tiktok rule) each source row must also mention its
     entity, as a pattern unless ``literal``. The row filters run before the period

@@ -7,8 +7,8 @@ Layout of one job's output folder ``<root>/<platform>/alt/inference``::
     ...
 
 Candidates are split into ``chunks`` by a hash of their six columns. The job first
-stages the distinct candidates once, partitioned by chunk, in a folder below the
-session's checkpoint folder whose name is derived from the output folder. Each chunk
+stages the distinct candidates once, tagged and sorted by chunk, in a folder below
+the session's checkpoint folder whose name is derived from the output folder. Each chunk
 is then scored and written as its own Spark job with dynamic partition overwrite:
 Spark writes into a hidden staging folder and moves the finished ``chunk=k`` folder
 into place at commit, so a chunk is either absent or complete. A restarted job with
@@ -117,19 +117,29 @@ def _committed_chunks(files: Files, output: str) -> set[int]:
 
 
 def stage_candidates(candidates: DataFrame, staging: str, chunks: int) -> None:
-    """Write the distinct candidates once, partitioned by chunk number."""
+    """Write the distinct candidates once, each with its chunk number.
+
+    Rows are sorted by chunk within each task, so every file holds the chunks in
+    order and a read of one chunk skips the other row groups by their statistics.
+    The number of files does not grow with the number of chunks.
+    """
     files = Files(candidates.sparkSession)
     if files.exists(f"{staging}/_SUCCESS"):
         return
     chunk = F.pmod(F.xxhash64(row_key(CANDIDATE_COLUMNS)), F.lit(chunks)).cast("int")
     (
         candidates.withColumn(CHUNK, chunk)
+        .sortWithinPartitions(CHUNK)
         .write.mode("overwrite")
-        .partitionBy(CHUNK)
         .parquet(staging)
     )
 
 
+def staged_chunks(staged: DataFrame) -> list[int]:
+    """The chunk numbers that hold candidates (at most ``chunks`` values)."""
+    return sorted(r[0] for r in staged.select(CHUNK).distinct().collect())
+
+
 def read_output(spark: SparkSession, output: str, post_id_type=None) -> DataFrame:
     """The scored rows of a job's output folder, typed by the scored schema."""
     schema = scored_schema(post_id_type) if post_id_type is not None else scored_schema()
@@ -182,9 +192,10 @@ def score_posts_job(
     if overwrite and files.exists(f"{staging}/_SUCCESS"):
         staging = f"{staging}-{uuid.uuid4().hex[:8]}"
     stage_candidates(candidates, staging, chunks)
-    staged_chunks = sorted(_committed_chunks(files, staging))
+    staged = candidates.sparkSession.read.parquet(staging)
+    present = staged_chunks(staged)
     done = set() if overwrite else _committed_chunks(files, output)
-    pending = [k for k in staged_chunks if k not in done]
+    pending = [k for k in present if k not in done]
     if not pending and done and not overwrite:
         raise FileExistsError(f"{output} already holds a complete scoring run")
 
@@ -197,9 +208,8 @@ def score_posts_job(
 
     result = JobResult(output, spark.createDataFrame([], scored_schema()))
     metrics = result.metrics
-    metrics.chunks_skipped = len(staged_chunks) - len(pending)
+    metrics.chunks_skipped = len(present) - len(pending)
     todo = pending if max_chunks is None else pending[:max_chunks]
-    staged = spark.read.parquet(staging)
     for k in todo:
         chunk_rows = staged.where(F.col(CHUNK) == k).drop(CHUNK)
         scored = score_sentiment(

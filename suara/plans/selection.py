@@ -13,7 +13,7 @@ from suara.schemas import PLATFORMS
 from suara.sources.sql import read_query
 from suara.sources.tables import choose_platform, read_periods, read_platform_posts
 
-#: The reference selection for the facebook, twitter and instagram tables, written
+#: The candidate selection for the facebook, twitter and instagram tables, written
 #: against the bindings ``posts`` and ``periods``.
 CANDIDATE_SQL = """
 SELECT DISTINCT post_id, text, posts.entity, keyword, search_term, author.id AS author_id
