@@ -216,3 +216,42 @@ def sample_per_label(
         "_rank", F.row_number().over(Window.partitionBy(label).orderBy("_draw", *key_cols))
     )
     return ranked.where(F.col("_rank") <= k).drop("_rank", "_draw")
+
+
+def sentiment_share_by_platform(scored: DataFrame) -> DataFrame:
+    """Per platform and label: scored rows and their share of the platform's rows."""
+    counts = scored.groupBy("platform", "sentiment").agg(F.count(F.lit(1)).alias("posts"))
+    per_platform = Window.partitionBy("platform")
+    return counts.withColumn("share", F.col("posts") / F.sum("posts").over(per_platform))
+
+
+def author_concentration(candidates: DataFrame, platform: str) -> DataFrame:
+    """Per entity: candidates, distinct authors, and the most frequent author's share.
+
+    The top author is the non-null author with the most candidates, the smallest id
+    on ties. Every step is an aggregation with partial aggregation, so a hot entity
+    with many authors is never sorted in one task.
+    """
+    per_author = candidates.where(F.col("author_id").isNotNull()).groupBy("entity", "author_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    top_n = per_author.groupBy(F.col("entity").alias("_t_entity")).agg(F.max("_n").alias("_top"))
+    top = (
+        per_author.join(top_n, per_author["entity"].eqNullSafe(top_n["_t_entity"]))
+        .where(F.col("_n") == F.col("_top"))
+        .groupBy(F.col("entity").alias("_p_entity"))
+        .agg(F.min("author_id").alias("top_author_id"), F.first("_top").alias("_top"))
+    )
+    totals = candidates.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count_distinct("author_id").alias("authors"),
+    )
+    joined = totals.join(top, totals["entity"].eqNullSafe(top["_p_entity"]), "left")
+    return joined.select(
+        F.lit(platform).alias("platform"),
+        "entity",
+        "candidates",
+        "authors",
+        "top_author_id",
+        (F.coalesce(F.col("_top"), F.lit(0)) / F.col("candidates")).alias("top_author_share"),
+    )

@@ -179,3 +179,7 @@ def scored_all_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_rate_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.error_rate_by_entity(scored_all_platforms(spark, tables_dir))
+
+
+def sentiment_share_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.sentiment_share_by_platform(scored_all_platforms(spark, tables_dir))

@@ -163,3 +163,12 @@ def approx_candidates_by_entity(spark: SparkSession, tables_dir: str) -> DataFra
         part = R.approx_candidates_by_entity(P.project_posts(rows), platform)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def author_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per platform and entity, how much of the candidates one author supplies."""
+    out = None
+    for platform in PLATFORMS:
+        part = R.author_concentration(platform_candidates(spark, tables_dir, platform), platform)
+        out = part if out is None else out.unionByName(part)
+    return out
