@@ -36,7 +36,7 @@ from suara.inference.policy import InferencePolicy
 from suara.inference.runner import METRICS, row_key
 from suara.inference.sentiment import score_sentiment
 from suara.operators.posts import candidate_posts
-from suara.operators.quality import quarantine_dropped
+from suara.operators.quality import post_row_issues, quarantine_dropped
 from suara.schemas import CANDIDATE_COLUMNS, INFERENCE_ERROR, POST_ID_TYPES, SCORED_COLUMNS, scored_schema
 from suara.session import checkpoint_dir
 from suara.sinks.fs import Files
@@ -85,6 +85,7 @@ class JobResult:
     rows: DataFrame
     metrics: JobMetrics = field(default_factory=JobMetrics)
     complete: bool = True
+    issues: dict[str, int] = field(default_factory=dict)
 
 
 def staging_folder(spark: SparkSession, output: str, chunks: int) -> str:
@@ -166,6 +167,7 @@ def score_posts_job(
     overwrite: bool = False,
     quarantine: bool = True,
     output: str | None = None,
+    report_issues: bool = False,
 ) -> JobResult:
     """Select, score and write one platform; resumable by chunk (see module doc).
 
@@ -173,6 +175,8 @@ def score_posts_job(
     chunks scored in this run (a time-boxed run); the next run continues. An output
     folder that already holds every chunk is an error unless ``overwrite``.
     ``output`` replaces the default folder ``<root>/<name>/alt/inference``.
+    ``report_issues`` counts the raw rows per data issue before scoring and logs
+    them (one extra aggregation over the posts).
     """
     policy = policy or InferencePolicy()
     files = Files(spark)
@@ -188,6 +192,12 @@ def score_posts_job(
     if foreign and not overwrite:
         raise FileExistsError(f"{output} holds files this job did not write: {foreign[:3]}")
 
+    issues = {}
+    if report_issues:
+        counts = post_row_issues(posts, periods, choice.output_name).collect()
+        issues = {r.issue: int(r.rows) for r in counts}
+        log.info("data issues in %s posts before scoring: %s", choice.output_name, issues)
+
     candidates = candidate_posts(posts, periods, require_mention=choice.requires_mention)
     if overwrite and files.exists(f"{staging}/_SUCCESS"):
         staging = f"{staging}-{uuid.uuid4().hex[:8]}"
@@ -206,7 +216,7 @@ def score_posts_job(
                 "ignoreNullFields", "false"
             ).json(qdir)
 
-    result = JobResult(output, spark.createDataFrame([], scored_schema()))
+    result = JobResult(output, spark.createDataFrame([], scored_schema()), issues=issues)
     metrics = result.metrics
     metrics.chunks_skipped = len(present) - len(pending)
     todo = pending if max_chunks is None else pending[:max_chunks]

@@ -20,14 +20,19 @@ class ReadResult:
 
 
 def read_jsonl(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, recursive: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    recursive: bool = True,
+    quarantine_path: str | None = None,
 ) -> ReadResult:
     """Parse every non-blank line of the files under ``path`` as one JSON object.
 
     Good lines become rows typed by ``schema`` (default: the scored schema); a
     missing key reads as null and unknown keys are ignored. A line that is not a JSON
     object, or has a value that does not fit its column's type, goes to
-    ``quarantine`` with its raw text and file name instead.
+    ``quarantine`` with its raw text and file name instead. With ``quarantine_path``
+    the bad lines are also written there as JSON Lines.
     """
     schema = schema or scored_schema()
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
@@ -44,4 +49,7 @@ def read_jsonl(
     parsed = parsed.withColumn("_good", good)
     rows = parsed.where("_good").select(*[F.col(f"_parsed.{f.name}").alias(f.name) for f in schema.fields])
     bad = parsed.where(~F.col("_good")).select(F.col("value").alias("raw_line"), "file_path")
+    if quarantine_path is not None:
+        bad.write.mode("errorifexists").json(quarantine_path)
+        bad = spark.read.schema(bad.schema).json(quarantine_path)
     return ReadResult(rows, bad)

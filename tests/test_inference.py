@@ -194,3 +194,9 @@ def test_extracted_values_are_typed():
     assert coerce(float("nan"), T.DoubleType()) is None
     assert coerce(3, T.StringType()) is None
     assert coerce("netral", T.StringType()) == "netral"
+
+
+def test_thread_pool_gives_the_same_rows(spark, texts):
+    policy = InferencePolicy(partitions=2, concurrency=4, min_batch=1, max_batch=16)
+    got = score_sentiment(texts, DigestClient(), policy, template=GENERAL, extraction_template=EXTRACTION)
+    assert rows_of(got) == sorted((r.post_id, *expected(r.text)) for r in texts.collect())

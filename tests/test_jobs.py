@@ -91,3 +91,12 @@ def test_versioned_table_merge(spark, scratch):
     table.merge(spark.createDataFrame([("1", "a", None, "k", "s", None, "positif", 0.5), ("3", "c", "E", "k", "s", "u", "netral", 0.0)], schema))
     got = sorted((r.post_id, r.sentiment) for r in table.read().collect())
     assert got == [("1", "positif"), ("2", "stale"), ("3", "netral")] and table.versions() == [1, 2]
+
+
+def test_issue_report_before_scoring(spark, tables, scratch):
+    result = run(spark, tables, scratch, report_issues=True)
+    assert set(result.issues) == {
+        "null_text", "blank_text", "null_entity", "entity_without_period",
+        "null_timestamp", "null_author_id", "repeated_row",
+    }
+    assert result.issues["null_text"] > 0

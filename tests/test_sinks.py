@@ -147,8 +147,9 @@ def test_reader_quarantines_bad_lines(spark, scored, scratch):
     # Made-up bad lines: not JSON, an array, a non-numeric score.
     with open(f"{path}/bad.json", "w") as fh:
         fh.write('not json\n[1, 2]\n{"post_id": "z", "score": "high"}\n')
-    result = read_jsonl(spark, path)
+    result = read_jsonl(spark, path, quarantine_path=f"{scratch}/bad")
     assert sorted(tuple(r) for r in result.rows.collect()) == sorted(ROWS)
+    assert spark.read.json(f"{scratch}/bad").count() == 3
     assert sorted(r.raw_line for r in result.quarantine.collect()) == sorted(
         ['not json', '[1, 2]', '{"post_id": "z", "score": "high"}']
     )
