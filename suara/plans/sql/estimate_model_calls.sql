@@ -14,5 +14,5 @@ WITH c AS (
   WHERE text IS NOT NULL AND entity IS NOT NULL AND regexp_matches(text, '(?i:' || entity || ')')
 )
 SELECT platform, count(*) AS candidates, count(DISTINCT text) AS distinct_texts,
-       2 * count(*) AS requests, sum(length('Classify: ' || text)) AS prompt_chars
+       2 * count(*) AS requests, CAST(sum(length('Classify: ' || text)) AS BIGINT) AS prompt_chars
 FROM c GROUP BY platform

@@ -3,6 +3,6 @@ WITH c AS (
   FROM twitter_posts WHERE text IS NOT NULL
 ),
 b AS (SELECT *, 'Classify: ' || text AS prompt, instr('0123456789abcdef', substr(md5('Classify: ' || text), 1, 1)) - 1 AS b FROM c)
-SELECT post_id, text, entity, keyword, search_term, author_id, 'inference_error' AS sentiment, 0.5 AS score,
+SELECT post_id, text, entity, keyword, search_term, author_id, 'inference_error' AS sentiment, CAST(0.5 AS DOUBLE) AS score,
        'error_with_score' AS reason
 FROM b WHERE b = 2
