@@ -6,6 +6,7 @@ truncation, escaping or trimming, so what the model sees is exactly the stored t
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -45,24 +46,29 @@ class Template:
 
     def parts(self) -> list[tuple[str, str]]:
         """The template as ``("lit", text)`` and ``("var", name)`` pieces, in order."""
-        out: list[tuple[str, str]] = []
-        pos = 0
-        for m in _PLACEHOLDER.finditer(self.text):
-            if m.start() > pos:
-                out.append(("lit", self.text[pos : m.start()]))
-            out.append(("var", m.group(1)))
-            pos = m.end()
-        if pos < len(self.text):
-            out.append(("lit", self.text[pos:]))
-        return out
+        return list(_parse(self.text))
 
     def format(self, **values: object) -> str:
-        """Render in Python; used to check the JVM rendering and by clients."""
+        """Render in Python; used inside tasks for prompts built from a reply."""
         return "".join(
-            piece if kind == "lit" else str(values[piece]) for kind, piece in self.parts()
+            piece if kind == "lit" else str(values[piece]) for kind, piece in _parse(self.text)
         )
 
 
+@functools.lru_cache(maxsize=64)
+def _parse(text: str) -> tuple[tuple[str, str], ...]:
+    out: list[tuple[str, str]] = []
+    pos = 0
+    for m in _PLACEHOLDER.finditer(text):
+        if m.start() > pos:
+            out.append(("lit", text[pos : m.start()]))
+        out.append(("var", m.group(1)))
+        pos = m.end()
+    if pos < len(text):
+        out.append(("lit", text[pos:]))
+    return tuple(out)
+
+
 def render(
     template: str | Template,
     columns: Mapping[str, Column | str],

@@ -156,6 +156,7 @@ class _Task:
         self.schemas = {
             c.name: function_schema(c.fields) for c in calls if c.kind == EXTRACT
         }
+        self.templates = {c.name: Template(c.template) for c in calls if c.template is not None}
 
     def send(self, call: ModelCall, prompt: str, key: str):
         """One request with its retries: (answer, attempts, error, seconds throttled)."""
@@ -207,7 +208,7 @@ class _Task:
             if call.prompt_column is not None:
                 prompt = prompts[call.prompt_column]
             else:
-                prompt = None if reply is None else Template(call.template).format(reply=reply)
+                prompt = None if reply is None else self.templates[call.name].format(reply=reply)
             if prompt is None:
                 attempts.append(0)
                 reply = None

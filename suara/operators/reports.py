@@ -16,7 +16,6 @@ from suara.functions.prompts import Template, render
 from suara.operators.joins import bounded_broadcast, null_safe_on
 from suara.operators.posts import (
     PERIOD_COLUMNS,
-    _period_side,
     filter_text_present,
     period_match,
     project_posts,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from suara.operators import quality as Q
 from suara.operators import reports as R
-from suara.operators.posts import candidate_posts
 from suara.plans import scoring, selection
 from suara.schemas import PERIODS, scored_schema
 

@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from suara.clients.digest import DigestClient
 from suara.inference.policy import InferencePolicy
 from suara.operators.posts import candidate_posts
