@@ -110,6 +110,7 @@ def score_sentiment(
     with_error: bool = False,
     with_attempts: bool = False,
     with_metrics: bool = False,
+    requests_observation=None,
 ) -> DataFrame:
     """Add ``sentiment`` and ``score`` to every row; all input columns pass through.
 
@@ -119,6 +120,10 @@ def score_sentiment(
     posts found under several keywords then cost one pair of requests.
     ``with_error`` adds the failure cause, ``with_attempts`` the number of requests
     sent, ``with_metrics`` the per-row counters in ``_inference``.
+    ``requests_observation`` (a ``pyspark.sql.Observation``) receives the request
+    counts of the run, observed where each request appears once (per distinct
+    prompt when ``once_per_prompt``), as ``classify_requests``,
+    ``extract_requests``, ``failed_requests`` and ``throttled_secs``.
     """
     policy = policy or InferencePolicy()
     columns = {"text": "text", "entity": target or "entity"}
@@ -129,13 +134,17 @@ def score_sentiment(
     ]
     if once_per_prompt:
         prompts = prompted.select(PROMPT).distinct()
-        scored_prompts = run_model_calls(prompts, calls, client_factory, policy, [PROMPT])
+        scored_prompts = _observe_requests(
+            run_model_calls(prompts, calls, client_factory, policy, [PROMPT]), requests_observation
+        )
         results = scored_prompts.select(
             F.col(PROMPT).alias("_p"), "sentiment", "score", "error", "attempts", METRICS
         )
         scored = prompted.join(results, prompted[PROMPT].eqNullSafe(results["_p"]), "left")
     else:
-        scored = run_model_calls(prompted, calls, client_factory, policy, key_columns)
+        scored = _observe_requests(
+            run_model_calls(prompted, calls, client_factory, policy, key_columns), requests_observation
+        )
 
     failed = F.col("error").isNotNull()
     out = [F.col(c) for c in df.columns]
@@ -151,6 +160,19 @@ def score_sentiment(
     return scored.select(*out)
 
 
+def _observe_requests(df: DataFrame, observation) -> DataFrame:
+    if observation is None:
+        return df
+    m = F.col(METRICS)
+    return df.observe(
+        observation,
+        F.coalesce(F.sum(m["classify_attempts"]), F.lit(0)).alias("classify_requests"),
+        F.coalesce(F.sum(m["extract_attempts"]), F.lit(0)).alias("extract_requests"),
+        F.count(F.when(m["failed"], 1)).alias("failed_requests"),
+        F.coalesce(F.sum(m["throttled_secs"]), F.lit(0.0)).alias("throttled_secs"),
+    )
+
+
 def score_entity_sentiment(
     df: DataFrame,
     client_factory: Callable[[], ModelClient],

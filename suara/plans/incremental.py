@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from suara.functions.prompts import EXTRACTION_TEMPLATE, GENERAL_TEMPLATE
@@ -57,9 +57,11 @@ def score_new_candidates(
     staged = scratch_path(spark, "increment")
     unscored_candidates(candidates, earlier).write.parquet(staged)
     new = spark.read.parquet(staged)
+    requests = Observation("increment_requests")
     scored = score_sentiment(
         new, client_factory, policy or InferencePolicy(),
         template=template, extraction_template=extraction_template, with_metrics=True,
+        requests_observation=requests,
     )
     next_chunk = max(_committed_chunks(files, output), default=-1) + 1
     observed, obs = _observed(scored, f"increment_{next_chunk}")
@@ -73,6 +75,7 @@ def score_new_candidates(
     )
     result = JobResult(output, earlier.limit(0))
     result.metrics.add(obs.get)
+    result.metrics.add_requests(requests.get)
     part = f"{output}/{CHUNK}={next_chunk}"
     if files.exists(part):
         result.rows = spark.read.schema(earlier.schema).json(part).select(*SCORED_COLUMNS)

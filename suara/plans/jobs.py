@@ -78,6 +78,11 @@ class JobMetrics:
         self.error_rows += int(values.get("error_rows") or 0)
         self.throttled_secs += float(values.get("throttled_secs") or 0.0)
 
+    def add_requests(self, values: dict) -> None:
+        self.classify_requests += int(values.get("classify_requests") or 0)
+        self.extract_requests += int(values.get("extract_requests") or 0)
+        self.throttled_secs += float(values.get("throttled_secs") or 0.0)
+
 
 @dataclass
 class JobResult:
@@ -95,16 +100,14 @@ def staging_folder(spark: SparkSession, output: str, chunks: int) -> str:
 
 
 def _observed(scored: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Row counts of a scored frame, observed as it is written."""
     obs = Observation(name)
     m = F.col(METRICS)
     observed = scored.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
-        F.sum(m["classify_attempts"]).alias("classify_requests"),
-        F.sum(m["extract_attempts"]).alias("extract_requests"),
         F.count(F.when(m["failed"], 1)).alias("failed_rows"),
         F.count(F.when(F.col("sentiment") == INFERENCE_ERROR, 1)).alias("error_rows"),
-        F.sum(m["throttled_secs"]).alias("throttled_secs"),
     )
     return observed, obs
 
@@ -117,17 +120,20 @@ def _committed_chunks(files: Files, output: str) -> set[int]:
     return done
 
 
-def stage_candidates(candidates: DataFrame, staging: str, chunks: int) -> None:
+def stage_candidates(
+    candidates: DataFrame, staging: str, chunks: int, by: tuple[str, ...] = CANDIDATE_COLUMNS
+) -> None:
     """Write the distinct candidates once, each with its chunk number.
 
     Rows are sorted by chunk within each task, so every file holds the chunks in
     order and a read of one chunk skips the other row groups by their statistics.
-    The number of files does not grow with the number of chunks.
+    The number of files does not grow with the number of chunks. The chunk is a
+    hash of the columns ``by``.
     """
     files = Files(candidates.sparkSession)
     if files.exists(f"{staging}/_SUCCESS"):
         return
-    chunk = F.pmod(F.xxhash64(row_key(CANDIDATE_COLUMNS)), F.lit(chunks)).cast("int")
+    chunk = F.pmod(F.xxhash64(row_key(by)), F.lit(chunks)).cast("int")
     (
         candidates.withColumn(CHUNK, chunk)
         .sortWithinPartitions(CHUNK)
@@ -168,6 +174,7 @@ def score_posts_job(
     quarantine: bool = True,
     output: str | None = None,
     report_issues: bool = False,
+    once_per_prompt: bool = False,
 ) -> JobResult:
     """Select, score and write one platform; resumable by chunk (see module doc).
 
@@ -176,7 +183,9 @@ def score_posts_job(
     folder that already holds every chunk is an error unless ``overwrite``.
     ``output`` replaces the default folder ``<root>/<name>/alt/inference``.
     ``report_issues`` counts the raw rows per data issue before scoring and logs
-    them (one extra aggregation over the posts).
+    them (one extra aggregation over the posts). ``once_per_prompt`` sends each
+    distinct prompt once per run: chunks are then cut by the prompt's inputs (text,
+    and the entity for targeted prompts), so equal prompts share a chunk.
     """
     policy = policy or InferencePolicy()
     files = Files(spark)
@@ -201,7 +210,8 @@ def score_posts_job(
     candidates = candidate_posts(posts, periods, require_mention=choice.requires_mention)
     if overwrite and files.exists(f"{staging}/_SUCCESS"):
         staging = f"{staging}-{uuid.uuid4().hex[:8]}"
-    stage_candidates(candidates, staging, chunks)
+    prompt_inputs = ("text",) + ((target,) if target else ())
+    stage_candidates(candidates, staging, chunks, by=prompt_inputs if once_per_prompt else CANDIDATE_COLUMNS)
     staged = candidates.sparkSession.read.parquet(staging)
     present = staged_chunks(staged)
     done = set() if overwrite else _committed_chunks(files, output)
@@ -222,6 +232,7 @@ def score_posts_job(
     todo = pending if max_chunks is None else pending[:max_chunks]
     for k in todo:
         chunk_rows = staged.where(F.col(CHUNK) == k).drop(CHUNK)
+        requests = Observation(f"requests_{k}")
         scored = score_sentiment(
             chunk_rows,
             client_factory,
@@ -230,6 +241,8 @@ def score_posts_job(
             extraction_template=extraction_template,
             target=target,
             with_metrics=True,
+            once_per_prompt=once_per_prompt,
+            requests_observation=requests,
         )
         observed, obs = _observed(scored, f"chunk_{k}")
         (
@@ -241,6 +254,7 @@ def score_posts_job(
             .json(output)
         )
         metrics.add(obs.get)
+        metrics.add_requests(requests.get)
         metrics.chunks_scored += 1
     result.complete = len(todo) == len(pending)
     result.rows = read_output(spark, output, POST_ID_TYPES.get(choice.table_platform))

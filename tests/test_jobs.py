@@ -100,3 +100,15 @@ def test_issue_report_before_scoring(spark, tables, scratch):
         "null_timestamp", "null_author_id", "repeated_row",
     }
     assert result.issues["null_text"] > 0
+
+
+def test_job_sends_each_distinct_prompt_once(spark, tables, scratch):
+    counting = CountingClient(DigestClient(), f"{scratch}/log")
+    result = run(spark, tables, f"{scratch}/out", client=counting, chunks=3, once_per_prompt=True)
+    texts = {r.text for r in result.rows.select("text").distinct().collect()}
+    assert count_by_call(counting.requests())["classify"] == len(texts)
+    assert result.metrics.classify_requests == len(texts)
+    assert result.metrics.rows == result.rows.count()
+    plain = run(spark, tables, f"{scratch}/plain")
+    assert keys(result.rows) == keys(plain.rows)
+    assert sorted(map(tuple, result.rows.collect()), key=str) == sorted(map(tuple, plain.rows.collect()), key=str)
