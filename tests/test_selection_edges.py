@@ -89,3 +89,11 @@ def test_large_ids_stay_exact(spark):
 def test_empty_input(spark):
     rows = spark.createDataFrame([], posts_schema())
     assert P.candidate_posts(rows, edge_periods(spark)).count() == 0
+
+
+def test_period_join_without_broadcast_gives_the_same_rows(spark):
+    posts = P.project_posts(edge_posts(spark), keep=("post_timestamp",))
+    small = P.join_periods(posts, edge_periods(spark), broadcast_rows=100)
+    large = P.join_periods(posts, edge_periods(spark), broadcast_rows=1)
+    assert "BroadcastHashJoin" not in large._jdf.queryExecution().sparkPlan().toString()
+    assert Counter(map(tuple, small.collect())) == Counter(map(tuple, large.collect()))
