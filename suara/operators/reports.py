@@ -254,3 +254,24 @@ def author_concentration(candidates: DataFrame, platform: str) -> DataFrame:
         "top_author_id",
         (F.coalesce(F.col("_top"), F.lit(0)) / F.col("candidates")).alias("top_author_share"),
     )
+
+
+def weekly_sentiment_share(scored: DataFrame, posts: DataFrame, platform: str) -> DataFrame:
+    """Per week (the Monday of a candidate's first UTC posting day) and label.
+
+    ``posts``: scored candidates with the week they were first posted, ``share``:
+    their fraction of that week's candidates. A candidate without a timestamp
+    falls in the null week.
+    """
+    days = candidate_first_day(posts)
+    joined = scored.join(days, null_safe_on(scored, days, CANDIDATE_COLUMNS), "left")
+    week = F.to_date(F.date_trunc("week", days["post_date"])).alias("week")
+    counts = joined.groupBy(week, scored["sentiment"]).agg(F.count(F.lit(1)).alias("posts"))
+    per_week = Window.partitionBy("week")
+    return counts.select(
+        F.lit(platform).alias("platform"),
+        "week",
+        "sentiment",
+        "posts",
+        (F.col("posts") / F.sum("posts").over(per_week)).alias("share"),
+    )

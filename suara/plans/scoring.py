@@ -183,3 +183,14 @@ def error_rate_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_share_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.sentiment_share_by_platform(scored_all_platforms(spark, tables_dir))
+
+
+def weekly_sentiment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per platform, posting week and label: scored candidates and their weekly share."""
+    out = None
+    for platform in PLATFORMS:
+        scored = score_candidates(spark, platform_candidates(spark, tables_dir, platform))
+        posts = read_platform_posts(spark, tables_dir, platform)
+        part = R.weekly_sentiment_share(scored, posts, platform)
+        out = part if out is None else out.unionByName(part)
+    return out
