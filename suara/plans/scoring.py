@@ -109,13 +109,13 @@ def inference_retry(spark: SparkSession, tables_dir: str, k: int = 2, retries: i
     return scored
 
 
-def inference_throttle(
+def throttled_scores(
     spark: SparkSession, tables_dir: str, delay: float = 5.0, window: float = 60.0,
     partitions: int | None = None,
-) -> DataFrame:
-    """Scoring with the adaptive throttle; total seconds throttled is observed as a metric.
+) -> tuple[DataFrame, Observation]:
+    """Scoring with the adaptive throttle, and the observed seconds spent throttled.
 
-    Read it from ``df.inference_metrics.get`` after an action on the result.
+    The observation is filled by the first action on the returned rows.
     """
     policy = offline.policy(
         spark, throttle_delay=delay, throttle_window=window,
@@ -123,10 +123,12 @@ def inference_throttle(
     )
     scored = score_candidates(spark, _candidates(spark, tables_dir), policy=policy, with_metrics=True)
     obs = Observation("inference_metrics")
-    observed = scored.observe(obs, F.coalesce(F.sum(F.col(METRICS)["throttled_secs"]), F.lit(0.0)).alias("throttled_secs"))
-    out = observed.select(*SCORED_COLUMNS)
-    out.inference_metrics = obs
-    return out
+    throttled = F.coalesce(F.sum(F.col(METRICS)["throttled_secs"]), F.lit(0.0))
+    return scored.observe(obs, throttled.alias("throttled_secs")).select(*SCORED_COLUMNS), obs
+
+
+def inference_throttle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return throttled_scores(spark, tables_dir)[0]
 
 
 def inference_safety_settings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,3 +197,11 @@ def test_thread_pool_gives_the_same_rows(spark, texts):
     policy = InferencePolicy(partitions=2, concurrency=4, min_batch=1, max_batch=16)
     got = score_sentiment(texts, DigestClient(), policy, template=GENERAL, extraction_template=EXTRACTION)
     assert rows_of(got) == sorted((r.post_id, *expected(r.text)) for r in texts.collect())
+
+
+def test_throttled_seconds_are_a_job_metric(spark, data_dir):
+    from suara.plans.scoring import throttled_scores
+
+    rows, obs = throttled_scores(spark, str(data_dir / "odd"))
+    assert rows.count() > 0
+    assert obs.get["throttled_secs"] == 0.0
