@@ -123,3 +123,25 @@ def count_by_call(requests: list[tuple[str, int, str]]) -> dict[str, Any]:
     for call, _, _ in requests:
         counts[call] = counts.get(call, 0) + 1
     return counts
+
+
+class CrashOnceClient:
+    """Kills the Python worker of the first task that creates a client.
+
+    A marker file in ``folder`` records the crash, so the retried task (and every
+    other task) gets a working client. Used to check that jobs survive a lost worker.
+    """
+
+    def __init__(self, factory: Callable[[], ModelClient], folder: str) -> None:
+        self.factory = factory
+        self.folder = folder
+
+    def __call__(self) -> ModelClient:
+        os.makedirs(self.folder, exist_ok=True)
+        marker = os.path.join(self.folder, "crashed")
+        try:
+            fd = os.open(marker, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
+        except FileExistsError:
+            return self.factory()
+        os.close(fd)
+        os._exit(1)
