@@ -41,6 +41,9 @@ def stream_scores(
 
     def score_batch(candidates: DataFrame, batch_id: int) -> None:
         if files.exists(f"{output}/{BATCH}={batch_id}"):
+            # Replayed after a restart: run the batch without the model so the
+            # deduplication state still commits this batch.
+            candidates.write.format("noop").mode("overwrite").save()
             return
         scored = score_sentiment(
             candidates, client_factory, policy,

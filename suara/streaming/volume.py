@@ -43,6 +43,8 @@ def stream_daily_volume(
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         if table.files.exists(f"{table.path}/v={batch_id + 1}/_SUCCESS"):
+            # Replayed after a restart: run the batch so its state still commits.
+            updates.write.format("noop").mode("overwrite").save()
             return
         if table.versions():
             current = table.read()

@@ -57,3 +57,49 @@ def test_stream_scores_each_candidate_once(spark, scratch):
     )
     got = spark.read.schema(scored_schema()).json(f"{scratch}/out")
     assert keys(got) == keys(candidate_posts(whole, edge_periods(spark)))
+
+
+def test_replayed_batch_is_not_scored_again(spark, scratch):
+    import os
+
+    from suara.clients.faults import CountingClient, count_by_call
+
+    counting = CountingClient(DigestClient(), f"{scratch}/log")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+
+    def start(stream):
+        return stream_scores(stream, out, ck, counting, InferencePolicy(),
+                             template="Classify: {text}", extraction_template="Extract: {reply}")
+
+    whole = two_goes(spark, scratch, start)
+    before = count_by_call(counting.requests()).get("classify", 0)
+    last = max(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
+    # The query died after its output was written but before the batch was committed.
+    os.remove(f"{ck}/commits/{last}")
+    if os.path.exists(f"{ck}/commits/.{last}.crc"):
+        os.remove(f"{ck}/commits/.{last}.crc")
+    stream = spark.readStream.schema(posts_schema()).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+    query = start(stream)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert count_by_call(counting.requests()).get("classify", 0) == before
+    got = spark.read.schema(scored_schema()).json(out)
+    assert keys(got) == keys(candidate_posts(whole, edge_periods(spark)))
+
+
+def test_replayed_volume_batch_keeps_the_table(spark, scratch):
+    import os
+
+    table, ck = f"{scratch}/table", f"{scratch}/ck"
+    whole = two_goes(spark, scratch, lambda s: stream_daily_volume(s, table, ck))
+    last = max(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
+    # The query died after writing its table version but before committing the batch.
+    os.remove(f"{ck}/commits/{last}")
+    if os.path.exists(f"{ck}/commits/.{last}.crc"):
+        os.remove(f"{ck}/commits/.{last}.crc")
+    stream = spark.readStream.schema(posts_schema()).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+    query = stream_daily_volume(stream, table, ck)
+    query.awaitTermination()
+    assert query.exception() is None
+    got = Counter(map(tuple, VersionedTable(spark, table).read().select("entity", "post_date", "rows", "distinct_posts").collect()))
+    assert got == Counter(map(tuple, daily_candidate_volume(whole).collect()))
