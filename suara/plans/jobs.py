@@ -245,10 +245,13 @@ def score_posts_job(
             requests_observation=requests,
         )
         observed, obs = _observed(scored, f"chunk_{k}")
+        # The first chunk of an overwriting run replaces the whole output; every
+        # other chunk replaces only its own folder.
+        replace_all = overwrite and metrics.chunks_scored == 0
         (
             observed.select(*SCORED_COLUMNS, F.lit(k).alias(CHUNK))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
             .option("ignoreNullFields", "false")
             .partitionBy(CHUNK)
             .json(output)

@@ -112,3 +112,12 @@ def test_job_sends_each_distinct_prompt_once(spark, tables, scratch):
     plain = run(spark, tables, f"{scratch}/plain")
     assert keys(result.rows) == keys(plain.rows)
     assert sorted(map(tuple, result.rows.collect()), key=str) == sorted(map(tuple, plain.rows.collect()), key=str)
+
+
+def test_overwrite_replaces_the_whole_output(spark, tables, scratch):
+    first = run(spark, tables, scratch, chunks=4)
+    before = keys(first.rows)
+    again = run(spark, tables, scratch, chunks=2, overwrite=True)
+    chunks = sorted(n for n in os.listdir(first.output) if n.startswith("chunk="))
+    assert chunks == ["chunk=0", "chunk=1"]
+    assert keys(again.rows) == before and max(before.values()) == 1
