@@ -145,3 +145,16 @@ class CrashOnceClient:
             return self.factory()
         os.close(fd)
         os._exit(1)
+
+
+class LatencyClient:
+    """Waits ``seconds`` before every request, like a remote model; for throughput tests."""
+
+    def __init__(self, factory: Callable[[], ModelClient], seconds: float) -> None:
+        self.factory = factory
+        self.seconds = seconds
+
+    def __call__(self) -> ModelClient:
+        import time
+
+        return _Wrapped(self.factory(), lambda request: time.sleep(self.seconds))
