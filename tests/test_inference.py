@@ -205,3 +205,12 @@ def test_throttled_seconds_are_a_job_metric(spark, data_dir):
     rows, obs = throttled_scores(spark, str(data_dir / "odd"))
     assert rows.count() > 0
     assert obs.get["throttled_secs"] == 0.0
+
+
+def test_latency_client_with_threads_keeps_rows(spark, texts):
+    from suara.clients.faults import LatencyClient
+
+    policy = InferencePolicy(partitions=4, concurrency=8, min_batch=1, max_batch=32)
+    got = score_sentiment(texts, LatencyClient(DigestClient(), 0.005), policy, template=GENERAL,
+                          extraction_template=EXTRACTION)
+    assert rows_of(got) == sorted((r.post_id, *expected(r.text)) for r in texts.collect())
