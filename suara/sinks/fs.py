@@ -36,6 +36,11 @@ class Files:
         """Entries Spark's readers would see: names not starting with ``_`` or ``.``."""
         return [e for e in self.list(path) if not e[0].startswith(("_", "."))]
 
+    def glob(self, pattern: str) -> list[str]:
+        """Paths matching a glob pattern, from one listing call."""
+        statuses = self._fs(pattern).globStatus(self._path(pattern))
+        return [] if statuses is None else [str(s.getPath()) for s in statuses]
+
     def rename(self, src: str, dst: str) -> None:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise OSError(f"could not rename {src} to {dst}")

@@ -141,45 +141,53 @@ def write_jsonl(
         if max_records:
             writer = writer.option("maxRecordsPerFile", max_records)
         writer.text(path)
-        _flatten_shards(files, path)
+        sources = _shard_files(files, path)
     else:
         writer = df.write.mode(mode).options(**opts).option("compression", codec or "none")
         if max_records:
             writer = writer.option("maxRecordsPerFile", max_records)
         writer.json(path)
+        sources = [
+            (f"{path}/{n}", n) for n, is_dir, _ in sorted(files.visible(path)) if not is_dir
+        ]
 
-    names = sorted(n for n, is_dir, _ in files.visible(path) if not is_dir)
     ext = CODEC_EXTENSIONS[codec]
     final_suffix = suffix if suffix.endswith(ext) else suffix + ext
     needs_names = shard_template is not None or max_bytes or final_suffix != ".json" + ext
-    if needs_names and names:
-        names = _rename(files, path, names, final_suffix, shard_template)
+    if needs_names:
+        names = _rename(files, path, sources, final_suffix, shard_template)
+    else:
+        names = [n for _, n in sources]
+    if max_bytes:
+        for folder in {src.rsplit("/", 1)[0] for src, _ in sources}:
+            files.delete_own(folder)
     return WriteResult(path, names)
 
 
-def _flatten_shards(files: Files, path: str) -> None:
-    """Move each file of the ``shard=...`` folders up into ``path``."""
-    for name, is_dir, _ in files.visible(path):
-        if is_dir and name.startswith(f"{SHARD}="):
-            tag = name.split("=", 1)[1]
-            for inner, inner_dir, _ in files.visible(f"{path}/{name}"):
-                if not inner_dir:
-                    files.rename(f"{path}/{name}/{inner}", f"{path}/{tag}-{inner}")
-            files.delete_own(f"{path}/{name}")
+def _shard_files(files: Files, path: str) -> list[tuple[str, str]]:
+    """Data files of the ``shard=<tag>`` folders as (path, ``<tag>-<name>``), in order."""
+    out = []
+    for src in files.glob(f"{path}/{SHARD}=*/[!_.]*"):
+        folder, name = src.rsplit("/", 1)
+        tag = folder.rsplit("/", 1)[1].split("=", 1)[1]
+        out.append((src, f"{tag}-{name}"))
+    return sorted(out, key=lambda item: item[1])
 
 
-def _rename(files: Files, path: str, names: list[str], suffix: str, template: str | None) -> list[str]:
+def _rename(
+    files: Files, path: str, sources: list[tuple[str, str]], suffix: str, template: str | None
+) -> list[str]:
+    """Move each (path, name) to ``path/<final name>`` in one rename; returns the names."""
     base = path.rstrip("/").rsplit("/", 1)[-1]
-    total = len(names)
+    total = len(sources)
     out = []
-    for i, name in enumerate(names):
+    for i, (src, name) in enumerate(sources):
         if template is not None:
             new = f"{base}{shard_name(template, i, total)}{suffix}"
         else:
-            stem = name.split(".", 1)[0]
-            new = f"{stem}{suffix}"
-        if new != name:
-            files.rename(f"{path}/{name}", f"{path}/{new}")
+            new = f"{name.split('.', 1)[0]}{suffix}"
+        if src != f"{path}/{new}":
+            files.rename(src, f"{path}/{new}")
         out.append(new)
     return out
 
