@@ -93,9 +93,15 @@ class JobResult:
     issues: dict[str, int] = field(default_factory=dict)
 
 
-def staging_folder(spark: SparkSession, output: str, chunks: int) -> str:
-    """The candidate staging folder of a job, stable across restarts of that job."""
-    digest = hashlib.sha1(f"{output}|{chunks}".encode()).hexdigest()[:16]
+def staging_folder(
+    spark: SparkSession, output: str, chunks: int, by: tuple[str, ...] = CANDIDATE_COLUMNS
+) -> str:
+    """The candidate staging folder of a job, stable across restarts of that job.
+
+    Its name covers everything that decides the chunks: output, chunk count and the
+    columns hashed into chunk numbers.
+    """
+    digest = hashlib.sha1(f"{output}|{chunks}|{','.join(by)}".encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/suara-staging/{digest}"
 
 
@@ -195,7 +201,9 @@ def score_posts_job(
             "platform %r is unknown: scoring %s posts, writing under %s",
             choice.output_name, choice.table_platform, output,
         )
-    staging = staging_folder(spark, output, chunks)
+    prompt_inputs = ("text",) + ((target,) if target else ())
+    chunk_by = prompt_inputs if once_per_prompt else CANDIDATE_COLUMNS
+    staging = staging_folder(spark, output, chunks, chunk_by)
     visible = files.visible(output)
     foreign = [n for n, is_dir, _ in visible if not (is_dir and n.startswith(f"{CHUNK}="))]
     if foreign and not overwrite:
@@ -210,8 +218,7 @@ def score_posts_job(
     candidates = candidate_posts(posts, periods, require_mention=choice.requires_mention)
     if overwrite and files.exists(f"{staging}/_SUCCESS"):
         staging = f"{staging}-{uuid.uuid4().hex[:8]}"
-    prompt_inputs = ("text",) + ((target,) if target else ())
-    stage_candidates(candidates, staging, chunks, by=prompt_inputs if once_per_prompt else CANDIDATE_COLUMNS)
+    stage_candidates(candidates, staging, chunks, by=chunk_by)
     staged = candidates.sparkSession.read.parquet(staging)
     present = staged_chunks(staged)
     done = set() if overwrite else _committed_chunks(files, output)
