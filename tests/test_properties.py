@@ -75,3 +75,14 @@ def test_shard_name(index, total):
 def test_utc_date_column_argument(spark):
     df = spark.createDataFrame([(86399,), (86400,)], "s bigint")
     assert [r.d for r in df.select(utc_date(F.col("s")).alias("d")).collect()] == [EPOCH, EPOCH + dt.timedelta(days=1)]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(texts, st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=4)),
+                min_size=1, max_size=20))
+def test_literal_mention_is_lowercase_containment(spark, rows):
+    from suara.functions.text import mentions_literal
+
+    df = spark.createDataFrame(rows, "text string, entity string")
+    got = [r.m for r in df.select(mentions_literal("text", "entity").alias("m")).collect()]
+    assert got == [e.lower() in t.lower() for t, e in rows]
