@@ -26,3 +26,17 @@ def test_candidate_plan_drops_the_join_and_pushes_the_filter(spark, data_dir):
 def test_period_join_broadcasts_the_calendar(spark, data_dir):
     text = plan(selection.join_periods(spark, str(data_dir / "sf0.001")))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_scoring_has_one_python_step_and_no_row_udfs(spark, data_dir):
+    from suara.plans import scoring
+
+    text = plan(scoring.score_sentiment(spark, str(data_dir / "sf0.001")))
+    assert text.count("MapInArrow (") == 1
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert "REPARTITION_BY_NUM" in text
+
+
+def test_daily_volume_aggregates_before_shuffling(spark, data_dir):
+    text = plan(selection.daily_candidate_volume(spark, str(data_dir / "sf0.001")))
+    assert "partial_count" in text
