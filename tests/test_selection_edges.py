@@ -97,3 +97,14 @@ def test_period_join_without_broadcast_gives_the_same_rows(spark):
     large = P.join_periods(posts, edge_periods(spark), broadcast_rows=1)
     assert "BroadcastHashJoin" not in large._jdf.queryExecution().sparkPlan().toString()
     assert Counter(map(tuple, small.collect())) == Counter(map(tuple, large.collect()))
+
+
+def test_read_query_binds_named_tables(spark):
+    from suara.plans.selection import CANDIDATE_SQL
+    from suara.sources.sql import read_query
+
+    posts, periods = edge_posts(spark), edge_periods(spark)
+    got = read_query(spark, CANDIDATE_SQL, {"posts": posts, "periods": periods})
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, P.candidate_posts(posts, periods).collect()))
+    counts = read_query(spark, "SELECT count(*) AS n FROM {a} JOIN {b} USING (entity)", {"a": posts, "b": periods})
+    assert counts.first().n == 2 * sum(1 for r in posts.collect() if r.entity == "Acme")
