@@ -29,8 +29,12 @@ def run_platform_job(
 ) -> JobResult:
     """The scoring job for platform ``name`` (unknown names read twitter)."""
     choice = choose_platform(name)
-    posts = kwargs.pop("posts", None) or read_platform_posts(spark, tables_dir, choice.table_platform)
-    policy = kwargs.pop("policy", None) or offline.policy(spark, throttle_delay=throttle_delay)
+    posts = kwargs.pop("posts", None)
+    if posts is None:
+        posts = read_platform_posts(spark, tables_dir, choice.table_platform)
+    policy = kwargs.pop("policy", None)
+    if policy is None:
+        policy = offline.policy(spark, throttle_delay=throttle_delay)
     return score_posts_job(
         spark,
         posts,

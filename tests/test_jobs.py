@@ -18,7 +18,9 @@ from suara.sources.tables import choose_platform, read_periods, read_platform_po
 
 def run(spark, tables, root, name="twitter", client=None, **kw):
     choice = choose_platform(name)
-    posts = kw.pop("posts", None) or read_platform_posts(spark, tables, choice.table_platform)
+    posts = kw.pop("posts", None)
+    if posts is None:
+        posts = read_platform_posts(spark, tables, choice.table_platform)
     return score_posts_job(
         spark, posts, read_periods(spark, tables), choice, root, client or DigestClient(),
         InferencePolicy(partitions=4), template=offline.GENERAL,
