@@ -21,6 +21,7 @@ from suara.inference.sentiment import score_sentiment
 from suara.operators.joins import null_safe_on
 from suara.operators.posts import candidate_posts
 from suara.plans.jobs import CHUNK, JobResult, _committed_chunks, _observed, read_output
+from suara.plans.run_log import RunLog
 from suara.schemas import CANDIDATE_COLUMNS, POST_ID_TYPES, SCORED_COLUMNS
 from suara.session import scratch_path
 from suara.sinks.fs import Files
@@ -48,9 +49,13 @@ def score_new_candidates(
 
     The earlier chunks are only read: the new candidates are staged below the
     checkpoint folder first, so the write never reads the folder it writes. The
-    returned rows are the appended ones.
+    returned rows are the appended ones. Fails while the run that wrote ``output`` is
+    unfinished, since its missing chunks would be scored twice.
     """
     files = Files(spark)
+    run = RunLog(spark, output).latest()
+    if run is not None and not run.complete:
+        raise RuntimeError(f"the run that writes {output} is unfinished; let it end first")
     id_type = POST_ID_TYPES.get(choice.table_platform)
     earlier = read_output(spark, output, id_type)
     candidates = candidate_posts(posts, periods, require_mention=choice.requires_mention)
@@ -90,12 +95,13 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.files = Files(spark)
 
+    def _numbers(self) -> list[int]:
+        """Numbers of all version folders, those of crashed writes included."""
+        entries = self.files.visible(self.path)
+        return sorted(int(name[2:]) for name, is_dir, _ in entries if is_dir and name.startswith("v="))
+
     def versions(self) -> list[int]:
-        out = []
-        for name, is_dir, _ in self.files.visible(self.path):
-            if is_dir and name.startswith("v=") and self.files.exists(f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return [n for n in self._numbers() if self.files.exists(f"{self.path}/v={n}/_SUCCESS")]
 
     def read(self) -> DataFrame:
         versions = self.versions()
@@ -105,7 +111,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame) -> int:
         """Commit ``df`` as the next version; returns its number."""
-        version = (self.versions() or [0])[-1] + 1
+        version = (self._numbers() or [0])[-1] + 1
         df.write.mode("errorifexists").parquet(f"{self.path}/v={version}")
         return version
 

@@ -6,14 +6,11 @@ Layout of one job's output folder ``<root>/<platform>/alt/inference``::
     chunk=1/part-....json
     ...
 
-Candidates are split into ``chunks`` by a hash of their six columns. The job first
-stages the distinct candidates once, tagged and sorted by chunk, in a folder below
-the session's checkpoint folder whose name is derived from the output folder. Each chunk
-is then scored and written as its own Spark job with dynamic partition overwrite:
-Spark writes into a hidden staging folder and moves the finished ``chunk=k`` folder
-into place at commit, so a chunk is either absent or complete. A restarted job with
-the same parameters and output finds the staged candidates and the committed chunks,
-and scores only the rest; no committed candidate is sent to the model again.
+Candidates are split into ``chunks`` by a hash of their columns. A run gets an id and a
+record beside the output (``suara.plans.run_log``), stages its distinct candidates once
+below the session's checkpoint folder, one folder per chunk, and then scores and writes
+chunk by chunk. Called again after a stop, the job goes on from that record with the same
+staged candidates and scores only the chunks not yet marked as done.
 
 Scoring runs inside the write, so model calls happen once per chunk (plus Spark's
 own task retries); the rows returned are the committed files read back.
@@ -21,10 +18,8 @@ own task retries); the rows returned are the committed files read back.
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,8 +32,8 @@ from suara.inference.runner import METRICS, row_key
 from suara.inference.sentiment import score_sentiment
 from suara.operators.posts import candidate_posts
 from suara.operators.quality import post_row_issues, quarantine_dropped
+from suara.plans.run_log import Run, RunLog
 from suara.schemas import CANDIDATE_COLUMNS, INFERENCE_ERROR, POST_ID_TYPES, SCORED_COLUMNS, scored_schema
-from suara.session import checkpoint_dir
 from suara.sinks.fs import Files
 from suara.sources.tables import PlatformChoice
 
@@ -61,6 +56,7 @@ def quarantine_folder(root: str, platform_name: str) -> str:
 class JobMetrics:
     """Counts of one run, summed over the chunks it scored."""
 
+    rows_in: int = 0
     rows: int = 0
     classify_requests: int = 0
     extract_requests: int = 0
@@ -89,22 +85,9 @@ class JobResult:
     output: str
     rows: DataFrame
     metrics: JobMetrics = field(default_factory=JobMetrics)
-    complete: bool = True
     issues: dict[str, int] = field(default_factory=dict)
 
 
-def staging_folder(
-    spark: SparkSession, output: str, chunks: int, by: tuple[str, ...] = CANDIDATE_COLUMNS
-) -> str:
-    """The candidate staging folder of a job, stable across restarts of that job.
-
-    Its name covers everything that decides the chunks: output, chunk count and the
-    columns hashed into chunk numbers.
-    """
-    digest = hashlib.sha1(f"{output}|{chunks}|{','.join(by)}".encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/suara-staging/{digest}"
-
-
 def _observed(scored: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Row counts of a scored frame, observed as it is written."""
     obs = Observation(name)
@@ -126,31 +109,36 @@ def _committed_chunks(files: Files, output: str) -> set[int]:
     return done
 
 
-def stage_candidates(
-    candidates: DataFrame, staging: str, chunks: int, by: tuple[str, ...] = CANDIDATE_COLUMNS
-) -> None:
-    """Write the distinct candidates once, each with its chunk number.
+def stage_candidates(candidates: DataFrame, run: Run) -> None:
+    """Write the distinct candidates once, in a folder for each chunk.
 
-    Rows are sorted by chunk within each task, so every file holds the chunks in
-    order and a read of one chunk skips the other row groups by their statistics.
-    The number of files does not grow with the number of chunks. The chunk is a
-    hash of the columns ``by``.
+    Rebalancing by chunk bounds the number of files: large chunks are split and small
+    ones take one file each.
     """
-    files = Files(candidates.sparkSession)
-    if files.exists(f"{staging}/_SUCCESS"):
-        return
-    chunk = F.pmod(F.xxhash64(row_key(by)), F.lit(chunks)).cast("int")
-    (
-        candidates.withColumn(CHUNK, chunk)
-        .sortWithinPartitions(CHUNK)
-        .write.mode("overwrite")
-        .parquet(staging)
-    )
-
-
-def staged_chunks(staged: DataFrame) -> list[int]:
-    """The chunk numbers that hold candidates (at most ``chunks`` values)."""
-    return sorted(r[0] for r in staged.select(CHUNK).distinct().collect())
+    chunk = F.pmod(F.xxhash64(row_key(tuple(run.by))), F.lit(run.chunks)).cast("int")
+    rows = candidates.withColumn(CHUNK, chunk)
+    if run.chunks > 1:
+        rows = rows.hint("rebalance", CHUNK)
+    rows.write.mode("overwrite").partitionBy(CHUNK).parquet(run.staging)
+
+
+def _find_run(runs: RunLog, files: Files, output: str, overwrite: bool) -> Run | None:
+    """The unfinished run to go on with, None for a new one; fails if output is in the way."""
+    if overwrite:
+        return None
+    run, entries, committed = runs.latest(), files.visible(output), _committed_chunks(files, output)
+    if run is None or run.complete:
+        if entries:
+            raise FileExistsError(f"{output} already holds output; pass overwrite to replace it")
+        return None
+    if run.done and not entries:
+        return None
+    if missing := sorted(run.done - committed):
+        raise FileNotFoundError(f"{output} has lost finished chunks {missing[:5]}; pass overwrite to start afresh")
+    foreign = [n for n, is_dir, _ in entries if not (is_dir and n.startswith(f"{CHUNK}="))]
+    if foreign and not run.replaces:
+        raise FileExistsError(f"{output} holds files this job did not write: {foreign[:3]}")
+    return run
 
 
 def read_output(spark: SparkSession, output: str, post_id_type=None) -> DataFrame:
@@ -175,19 +163,23 @@ def score_posts_job(
     extraction_template: str = EXTRACTION_TEMPLATE,
     target: str | None = None,
     chunks: int = 1,
-    max_chunks: int | None = None,
+    after_chunk: Callable[[int], None] | None = None,
     overwrite: bool = False,
     quarantine: bool = True,
     output: str | None = None,
     report_issues: bool = False,
     once_per_prompt: bool = False,
+    writer_options: Mapping[str, str] | None = None,
 ) -> JobResult:
     """Select, score and write one platform; resumable by chunk (see module doc).
 
-    ``target`` switches to the entity-targeted prompt. ``max_chunks`` bounds the
-    chunks scored in this run (a time-boxed run); the next run continues. An output
-    folder that already holds every chunk is an error unless ``overwrite``.
-    ``output`` replaces the default folder ``<root>/<name>/alt/inference``.
+    ``target`` switches to the entity-targeted prompt. ``after_chunk`` is called with the
+    number of each chunk once it is committed; what it raises stops the job, and the next
+    call goes on with the run's own chunks. An output folder that holds a finished run, or
+    files of others, is an error unless ``overwrite``, which starts a new run and replaces
+    all of it. ``output`` replaces the default folder ``<root>/<name>/alt/inference``; its
+    quarantine then lies beside it. ``writer_options`` go to Spark's JSON writer, such as
+    ``compression`` or ``maxRecordsPerFile``.
     ``report_issues`` counts the raw rows per data issue before scoring and logs
     them (one extra aggregation over the posts). ``once_per_prompt`` sends each
     distinct prompt once per run: chunks are then cut by the prompt's inputs (text,
@@ -195,19 +187,19 @@ def score_posts_job(
     """
     policy = policy or InferencePolicy()
     files = Files(spark)
+    aside = f"{output}-quarantine" if output else quarantine_folder(root, choice.output_name)
     output = output or output_folder(root, choice.output_name)
     if not choice.known:
         log.warning(
             "platform %r is unknown: scoring %s posts, writing under %s",
             choice.output_name, choice.table_platform, output,
         )
-    prompt_inputs = ("text",) + ((target,) if target else ())
-    chunk_by = prompt_inputs if once_per_prompt else CANDIDATE_COLUMNS
-    staging = staging_folder(spark, output, chunks, chunk_by)
-    visible = files.visible(output)
-    foreign = [n for n, is_dir, _ in visible if not (is_dir and n.startswith(f"{CHUNK}="))]
-    if foreign and not overwrite:
-        raise FileExistsError(f"{output} holds files this job did not write: {foreign[:3]}")
+    runs = RunLog(spark, output)
+    run = _find_run(runs, files, output, overwrite)
+    resumed = run is not None
+    if run is None:
+        prompt_inputs = ("text",) + ((target,) if target else ())
+        run = runs.begin(chunks, prompt_inputs if once_per_prompt else CANDIDATE_COLUMNS, overwrite)
 
     issues = {}
     if report_issues:
@@ -215,30 +207,24 @@ def score_posts_job(
         issues = {r.issue: int(r.rows) for r in counts}
         log.info("data issues in %s posts before scoring: %s", choice.output_name, issues)
 
-    candidates = candidate_posts(posts, periods, require_mention=choice.requires_mention)
-    if overwrite and files.exists(f"{staging}/_SUCCESS"):
-        staging = f"{staging}-{uuid.uuid4().hex[:8]}"
-    stage_candidates(candidates, staging, chunks, by=chunk_by)
-    staged = candidates.sparkSession.read.parquet(staging)
-    present = staged_chunks(staged)
-    done = set() if overwrite else _committed_chunks(files, output)
-    pending = [k for k in present if k not in done]
-    if not pending and done and not overwrite:
-        raise FileExistsError(f"{output} already holds a complete scoring run")
-
-    if quarantine and choice.requires_mention:
-        qdir = quarantine_folder(root, choice.output_name)
-        if not files.exists(f"{qdir}/_SUCCESS"):
-            quarantine_dropped(posts).write.mode("overwrite").option(
-                "ignoreNullFields", "false"
-            ).json(qdir)
+    staged_here = not files.exists(f"{run.staging}/_SUCCESS")
+    if staged_here:
+        if run.done:
+            raise FileNotFoundError(f"the candidates staged in {run.staging} are gone; pass overwrite to start afresh")
+        stage_candidates(candidate_posts(posts, periods, require_mention=choice.requires_mention), run)
+    if quarantine and choice.requires_mention and not (resumed and files.exists(f"{aside}/_SUCCESS")):
+        quarantine_dropped(posts).write.mode("overwrite").option("ignoreNullFields", "false").json(aside)
 
+    present = sorted(int(n.split("=", 1)[1]) for n, is_dir, _ in files.visible(run.staging) if is_dir)
+    pending = [k for k in present if k not in run.done]
     result = JobResult(output, spark.createDataFrame([], scored_schema()), issues=issues)
     metrics = result.metrics
     metrics.chunks_skipped = len(present) - len(pending)
-    todo = pending if max_chunks is None else pending[:max_chunks]
-    for k in todo:
-        chunk_rows = staged.where(F.col(CHUNK) == k).drop(CHUNK)
+    if run.replaces and not present:
+        result.rows.write.mode("overwrite").json(output)
+    for k in pending:
+        chunk_rows = spark.read.parquet(f"{run.staging}/{CHUNK}={k}")
+        metrics.rows_in += chunk_rows.count()
         requests = Observation(f"requests_{k}")
         scored = score_sentiment(
             chunk_rows,
@@ -252,20 +238,26 @@ def score_posts_job(
             requests_observation=requests,
         )
         observed, obs = _observed(scored, f"chunk_{k}")
-        # The first chunk of an overwriting run replaces the whole output; every
-        # other chunk replaces only its own folder.
-        replace_all = overwrite and metrics.chunks_scored == 0
+        # The first chunk of a replacing run clears the old output; every other chunk
+        # replaces only what an unfinished write of its own may have left.
+        clears = run.replaces and not run.done
         (
             observed.select(*SCORED_COLUMNS, F.lit(k).alias(CHUNK))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+            .options(**(writer_options or {}))
+            .option("partitionOverwriteMode", "static" if clears else "dynamic")
             .option("ignoreNullFields", "false")
             .partitionBy(CHUNK)
             .json(output)
         )
+        runs.mark_chunk(run, k)
         metrics.add(obs.get)
         metrics.add_requests(requests.get)
         metrics.chunks_scored += 1
-    result.complete = len(todo) == len(pending)
+        if after_chunk is not None:
+            after_chunk(k)
+    runs.mark_complete(run)
+    if staged_here:
+        files.delete_own(run.staging)
     result.rows = read_output(spark, output, POST_ID_TYPES.get(choice.table_platform))
     return result

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from suara.inference.policy import FAIL
 from suara.plans import offline
-from suara.plans.jobs import JobResult, score_posts_job, staging_folder
+from suara.plans.jobs import JobResult, score_posts_job
 from suara.schemas import PLATFORMS, SCORED_COLUMNS
 from suara.session import scratch_path
 from suara.sources.tables import choose_platform, read_periods, read_platform_posts
@@ -121,8 +121,6 @@ def inference_call_metrics(spark: SparkSession, tables_dir: str, root: str | Non
     """The counts of one twitter job, observed during its writes (one row)."""
     result = run_platform_job(spark, tables_dir, "twitter", root)
     m = result.metrics
-    staged = spark.read.parquet(staging_folder(spark, result.output, 1))
-    rows_in = staged.count()
-    row = (rows_in, m.rows, m.classify_requests, m.extract_requests, m.failed_rows,
+    row = (m.rows_in, m.rows, m.classify_requests, m.extract_requests, m.failed_rows,
            m.error_rows, float(m.throttled_secs))
     return spark.createDataFrame([row], METRICS_SCHEMA)

@@ -50,22 +50,22 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create ``path`` (failing if it exists) holding ``text`` in UTF-8."""
+        self.write_bytes(path, text.encode("utf-8"))
+
+    def write_bytes(self, path: str, data: bytes) -> None:
+        """Create ``path`` (failing if it exists) holding ``data``."""
         out = self._fs(path).create(self._path(path), False)
         try:
-            out.write(bytearray(text.encode("utf-8")))
+            out.write(bytearray(data))
         finally:
             out.close()
 
     def read_text(self, path: str) -> str:
-        fs, p = self._fs(path), self._path(path)
-        stream = fs.open(p)
+        stream = self._fs(path).open(self._path(path))
         try:
-            size = fs.getFileStatus(p).getLen()
-            buf = bytearray(size)
-            stream.readFully(0, buf)
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return bytes(buf).decode("utf-8")
 
     def delete_own(self, path: str) -> None:
         """Delete a file or folder that the current run created itself."""

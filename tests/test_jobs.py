@@ -60,19 +60,89 @@ def test_tiktok_quarantine_beside_output(spark, tables, scratch):
     assert set(r.reason for r in q.select("reason").distinct().collect()) <= {"null_text", "null_entity", "no_mention"}
 
 
-def test_resume_scores_only_missing_chunks(spark, tables, scratch):
+class Stopped(Exception):
+    pass
+
+
+def stop(chunk):
+    raise Stopped(chunk)
+
+
+def test_resume_scores_only_missing_chunks_in_a_new_session(spark, tables, scratch):
     counting = CountingClient(DigestClient(), f"{scratch}/log")
-    first = run(spark, tables, f"{scratch}/out", client=counting, chunks=4, max_chunks=1)
-    assert not first.complete
+    with pytest.raises(Stopped):
+        run(spark, tables, f"{scratch}/out", client=counting, chunks=4, after_chunk=stop)
     before = count_by_call(counting.requests())["classify"]
-    second = run(spark, tables, f"{scratch}/out", client=counting, chunks=4)
-    assert second.complete and second.metrics.chunks_skipped == 1
+    # The stopped run keeps its own number of chunks.
+    second = run(spark.newSession(), tables, f"{scratch}/out", client=counting, chunks=7)
+    assert second.metrics.chunks_skipped == 1 and second.metrics.chunks_scored == 3
     after = count_by_call(counting.requests())["classify"]
     full = run(spark, tables, f"{scratch}/full")
     assert keys(second.rows) == keys(full.rows)
     assert after == full.rows.count() and before < after
 
 
+def test_a_finished_output_is_refused_whatever_the_chunks(spark, tables, scratch):
+    run(spark, tables, scratch)
+    with pytest.raises(FileExistsError):
+        run(spark, tables, scratch, chunks=4)
+
+
+def halves(spark, tables):
+    posts = read_platform_posts(spark, tables, "twitter")
+    return posts.where("crc32(cast(text as binary)) % 2 = 0"), posts
+
+
+def test_a_new_run_after_archiving_covers_posts_added_since(spark, tables, scratch):
+    some, posts = halves(spark, tables)
+    first = run(spark, tables, scratch, posts=some)
+    os.rename(first.output, f"{scratch}/archive")
+    again = run(spark, tables, scratch, posts=posts)
+    assert keys(again.rows) == keys(run(spark, tables, f"{scratch}/full").rows)
+
+
+def test_a_stopped_overwriting_run_ends_with_its_own_rows_only(spark, tables, scratch):
+    some, posts = halves(spark, tables)
+    run(spark, tables, scratch, posts=some, chunks=4)
+    with pytest.raises(Stopped):
+        run(spark, tables, scratch, posts=posts, chunks=4, overwrite=True, after_chunk=stop)
+    again = run(spark, tables, scratch, posts=posts, chunks=4)
+    assert keys(again.rows) == keys(run(spark, tables, f"{scratch}/full").rows)
+
+
+def test_increments_wait_for_an_unfinished_run(spark, tables, scratch):
+    with pytest.raises(Stopped):
+        run(spark, tables, scratch, chunks=4, after_chunk=stop)
+    posts = read_platform_posts(spark, tables, "twitter")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        score_new_candidates(
+            spark, posts, read_periods(spark, tables), choose_platform("twitter"),
+            output_folder(scratch, "twitter"), DigestClient(),
+        )
+
+
+def test_overwriting_with_an_empty_selection_leaves_no_rows(spark, tables, scratch):
+    run(spark, tables, scratch)
+    posts = read_platform_posts(spark, tables, "twitter")
+    assert run(spark, tables, scratch, posts=posts.limit(0), overwrite=True).rows.count() == 0
+
+
+def test_compressed_output_and_quarantine_beside_a_given_path(spark, tables, scratch):
+    result = run(spark, tables, scratch, name="tiktok", output=f"{scratch}/scored", writer_options={"compression": "gzip"})
+    assert result.rows.count() == result.metrics.rows == result.metrics.rows_in > 0
+    assert all(n.endswith(".json.gz") for n in os.listdir(f"{scratch}/scored/chunk=0") if not n.startswith(("_", ".")))
+    assert os.path.isdir(f"{scratch}/scored-quarantine")
+
+
+def test_merge_goes_on_after_a_crashed_one(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t")
+    rows = spark.createDataFrame([("1",)], "post_id string")
+    table.write(rows)
+    os.makedirs(f"{scratch}/t/v=2")
+    table.merge(rows, keys=("post_id",))
+    assert table.versions() == [1, 3] and table.read().count() == 1
+
+
 def test_increment_appends_only_new_candidates(spark, tables, scratch):
     posts = read_platform_posts(spark, tables, "twitter")
     cutoff = F.lit("2024-04-01 00:00:00").cast("timestamp_ntz")
