@@ -4,8 +4,8 @@ Nulls are always written (``"score":null``), keys follow the column order, and
 files are UTF-8 (or pure ASCII with ``ascii_only``). The options mirror a sharded
 file sink:
 
-* ``num_shards``: a fixed number of files (``repartition``); 0 lets Spark choose.
-  Empty partitions write no file, so there may be fewer.
+* ``num_shards``: a fixed number of shards; 0 lets Spark choose. A shard without rows
+  has a file only if files are named by ``shard_template``.
 * ``max_records``: start a new file after that many records.
 * ``max_bytes``: start a new file when the next record would pass that many
   uncompressed bytes; a record longer than the cap gets a file of its own.
@@ -15,28 +15,33 @@ file sink:
   where the template's ``S`` run is the shard number and ``N`` run the shard count,
   zero-padded (default ``-SSSSS-of-NNNNN``). Files are renamed after the write is
   committed; without a template Spark's own part names are kept.
-* ``skip_if_empty``: write nothing at all for an empty input. This looks at the
-  input once more, so pass a persisted or already written frame.
+* ``skip_if_empty``: leave nothing for an empty input, which is computed once.
 
 An existing non-empty folder is an error unless ``overwrite``.
 """
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from suara.schemas import CANDIDATE_COLUMNS
 from suara.sinks.fs import Files
 
 CODEC_SUFFIXES = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
 CODEC_EXTENSIONS = {"gzip": ".gz", "bzip2": ".bz2", "deflate": ".deflate", None: ""}
+#: A file without records, as each codec writes it.
+EMPTY = {"gzip": gzip.compress(b"", mtime=0), "bzip2": bz2.compress(b""), "deflate": zlib.compress(b""), None: b""}
 DEFAULT_TEMPLATE = "-SSSSS-of-NNNNN"
 SHARD = "shard"
 
@@ -124,12 +129,17 @@ def write_jsonl(
     spark = df.sparkSession
     files = Files(spark)
     mode = _check_target(files, path, overwrite)
-    if skip_if_empty and df.isEmpty():
-        return WriteResult(path, [])
+    makes_folder = not files.exists(path)
+    # Counted as it is written: asking first whether a frame is empty would compute it twice.
+    written = Observation()
+    if skip_if_empty:
+        df = df.observe(written, F.count(F.lit(1)).alias("records"))
     codec = codec_for(compression, suffix)
     opts = _json_options(ascii_only)
     if num_shards and num_shards > 0:
-        df = df.repartition(num_shards)
+        # By the input's columns, not by turns: a task that is repeated after a loss, with new
+        # answers of a model, then still puts each row into the same shard.
+        df = df.repartition(num_shards, *([c for c in CANDIDATE_COLUMNS if c in df.columns] or df.columns))
 
     if max_bytes:
         line = F.to_json(F.struct(*[F.col(c) for c in df.columns]), opts).alias("value")
@@ -151,10 +161,20 @@ def write_jsonl(
             (f"{path}/{n}", n) for n, is_dir, _ in sorted(files.visible(path)) if not is_dir
         ]
 
+    if skip_if_empty and not written.get["records"]:
+        for made in [path] if makes_folder else [source for source, _ in sources]:
+            files.delete_own(made)
+        return WriteResult(path, [])
     ext = CODEC_EXTENSIONS[codec]
     final_suffix = suffix if suffix.endswith(ext) else suffix + ext
     needs_names = shard_template is not None or max_bytes or final_suffix != ".json" + ext
     if needs_names:
+        if shard_template is not None and not (max_bytes or max_records):
+            # Spark writes no file for an empty shard; the name scheme promises one.
+            for i in range(len(sources), num_shards):
+                name = f"part-empty-{i:05d}"
+                files.write_bytes(f"{path}/{name}", EMPTY[codec])
+                sources.append((f"{path}/{name}", name))
         names = _rename(files, path, sources, final_suffix, shard_template)
     else:
         names = [n for _, n in sources]

@@ -153,3 +153,25 @@ def test_reader_quarantines_bad_lines(spark, scored, scratch):
     assert sorted(r.raw_line for r in result.quarantine.collect()) == sorted(
         ['not json', '[1, 2]', '{"post_id": "z", "score": "high"}']
     )
+
+
+def test_named_shards_without_rows_have_a_file_too(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n long, text string")
+    for suffix in (".json", ".json.gz"):
+        path = f"{scratch}/{suffix.count('.')}/inference"
+        names = write_jsonl(rows, path, suffix=suffix, num_shards=5, shard_template="-SSSSS-of-NNNNN").files
+        assert names == [f"inference-{i:05d}-of-00005{suffix}" for i in range(5)]
+        assert spark.read.json(path).count() == 2
+
+
+def test_skip_if_empty_computes_the_input_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).mapInArrow(watched, "id long")
+    assert write_jsonl(rows, f"{scratch}/some", skip_if_empty=True).files and seen.value == 100
+    assert write_jsonl(rows.where("id < 0"), f"{scratch}/none", skip_if_empty=True).files == []
