@@ -25,9 +25,10 @@ def mentions_literal(text: Column | str, entity: Column | str) -> Column:
     """True when the lower-cased ``text`` contains the lower-cased ``entity``.
 
     Use this for entity names that are not meant as patterns. Accents and spaces
-    count; an empty entity matches every non-null text.
+    count; an empty entity matches every non-null text. The collation compares lower
+    case by Unicode's rules, whatever the locale of the JVM.
     """
-    return F.contains(F.lower(_col(text)), F.lower(_col(entity)))
+    return F.contains(F.collate(_col(text), "UTF8_LCASE"), F.collate(_col(entity), "UTF8_LCASE"))
 
 
 def mentions(text: Column | str, entity: Column | str, literal: bool = False) -> Column:

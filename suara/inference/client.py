@@ -63,7 +63,8 @@ SAFETY_OFF: Mapping[str, str] = {c: BLOCK_NONE for c in HARM_CATEGORIES}
 class Request:
     """One attempt at one model request.
 
-    ``call`` names the step (``classify``, ``extract``); ``attempt`` counts from 0
+    ``call`` names the step (``classify``, ``extract``). A structured request carries the
+    ``function`` that the model is offered and its parameters' ``schema``. ``attempt`` counts from 0
     within this request; ``row_key`` identifies the input row, for logs and
     idempotency keys.
     """
@@ -75,6 +76,7 @@ class Request:
     temperature: float
     options: Mapping[str, Any] = field(default_factory=dict)
     schema: Mapping[str, Any] | None = None
+    function: str | None = None
 
 
 class ModelClient(Protocol):
@@ -93,16 +95,19 @@ _JSON_TYPES = {
 }
 
 
-def function_schema(fields: T.StructType, descriptions: Mapping[str, str] | None = None) -> dict:
-    """A JSON-schema object for a function whose parameters are ``fields``, all optional."""
+def function_schema(fields: T.StructType) -> dict:
+    """A JSON-schema object for a function whose parameters are ``fields``, all optional.
+
+    A field's comment is its parameter's description.
+    """
     props = {}
     for f in fields.fields:
         kind = _JSON_TYPES.get(type(f.dataType))
         if kind is None:
             raise TypeError(f"field {f.name}: unsupported type {f.dataType.simpleString()}")
         prop = {"type": kind}
-        if descriptions and f.name in descriptions:
-            prop["description"] = descriptions[f.name]
+        if "comment" in f.metadata:
+            prop["description"] = f.metadata["comment"]
         props[f.name] = prop
     return {"type": "object", "properties": props}
 

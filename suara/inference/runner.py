@@ -53,8 +53,8 @@ class ModelCall:
 
     The prompt comes from ``prompt_column``, or from ``template`` filled with the
     previous call's reply as ``{reply}``. A ``generate`` call writes its reply to
-    ``output``; an ``extract`` call offers ``fields`` as a function schema and writes
-    one column per field. A null prompt skips the call and leaves its outputs null.
+    ``output``; an ``extract`` call offers ``function`` with the parameters ``fields`` and
+    writes one column per field. A null prompt skips the call and leaves its outputs null.
     """
 
     name: str
@@ -63,11 +63,12 @@ class ModelCall:
     template: str | None = None
     output: str | None = None
     fields: T.StructType | None = None
+    function: str | None = None
 
     def output_fields(self) -> list[T.StructField]:
         if self.kind == GENERATE:
             return [] if self.output is None else [T.StructField(self.output, T.StringType())]
-        return list(self.fields.fields)
+        return [T.StructField(f.name, f.dataType) for f in self.fields.fields]
 
 
 def metrics_type(calls: Sequence[ModelCall]) -> T.StructType:
@@ -172,6 +173,7 @@ class _Task:
                 temperature=policy.temperature,
                 options=policy.request_options,
                 schema=self.schemas.get(call.name),
+                function=call.function,
             )
             try:
                 if call.kind == GENERATE:

@@ -28,8 +28,13 @@ from suara.inference.runner import EXTRACT, GENERATE, METRICS, ModelCall, run_mo
 from suara.schemas import CANDIDATE_COLUMNS, INFERENCE_ERROR
 
 #: Fields the extraction call asks for; both optional.
+#: What the model reports through a function call, and the name of that function.
+SENTIMENT_FUNCTION = "report_sentiment"
 SENTIMENT_FIELDS = T.StructType(
-    [T.StructField("sentiment", T.StringType()), T.StructField("score", T.DoubleType())]
+    [
+        T.StructField("sentiment", T.StringType(), metadata={"comment": "label: positif, negatif or netral"}),
+        T.StructField("score", T.DoubleType(), metadata={"comment": "number from -1 to 1 that goes with the label"}),
+    ]
 )
 
 PROMPT = "_prompt"
@@ -76,6 +81,7 @@ def extract_structured(
     df: DataFrame,
     client_factory: Callable[[], ModelClient],
     fields: T.StructType = SENTIMENT_FIELDS,
+    function: str = SENTIMENT_FUNCTION,
     prompt: str = "extraction_prompt",
     policy: InferencePolicy | None = None,
     key_columns: Sequence[str] = CANDIDATE_COLUMNS,
@@ -85,7 +91,7 @@ def extract_structured(
     A field is null when the model leaves it out or gives a value of another kind,
     and every field is null when the prompt is null (no request is sent).
     """
-    call = ModelCall("extract", EXTRACT, prompt_column=prompt, fields=fields)
+    call = ModelCall("extract", EXTRACT, prompt_column=prompt, fields=fields, function=function)
     return run_model_calls(
         df, [call], client_factory, policy or InferencePolicy(), key_columns,
         error_column=None, attempts_column=None, metrics_column=None,
@@ -130,7 +136,7 @@ def score_sentiment(
     prompted = df.withColumn(PROMPT, render(template, columns, null_text))
     calls = [
         ModelCall("classify", GENERATE, prompt_column=PROMPT, output=REPLY),
-        ModelCall("extract", EXTRACT, template=extraction_template, fields=SENTIMENT_FIELDS),
+        ModelCall("extract", EXTRACT, template=extraction_template, fields=SENTIMENT_FIELDS, function=SENTIMENT_FUNCTION),
     ]
     if once_per_prompt:
         prompts = prompted.select(PROMPT).distinct()

@@ -144,21 +144,33 @@ def test_each_distinct_prompt_is_sent_once(spark, texts, scratch):
 
 
 def test_one_client_per_task_and_temperature(spark, texts, scratch):
-    seen = []
-
     class Checking(DigestClient):
         def generate(self, request):
             assert request.temperature == 0.2
-            return super().generate(request)
+            return "netral"
 
     client = CountingClient(Checking(), scratch)
     prompted = texts.withColumn("prompt", F.concat(F.lit("Classify: "), "text"))
-    out = generate_text(prompted, client, policy=InferencePolicy(partitions=3))
-    assert out.count() == 120
+    # Strict, so that a wrong temperature fails the run instead of one row.
+    out = generate_text(prompted, client, policy=InferencePolicy(partitions=3, on_error=FAIL))
+    assert out.where("reply is not null").count() == 120
     import os
     assert len(os.listdir(scratch)) == 3
     assert sum(1 for _ in client.requests()) == 120
-    assert not seen
+
+
+def test_clients_get_the_function_name_and_field_descriptions(spark, texts):
+    class Checking(DigestClient):
+        def generate(self, request):
+            return "netral"
+
+        def extract(self, request):
+            assert request.function == "report_sentiment"
+            assert all(p["description"] for p in request.schema["properties"].values())
+            return {"sentiment": "netral", "score": 0.1}
+
+    out = score_sentiment(texts, Checking(), InferencePolicy(on_error=FAIL), template="Classify: {text}")
+    assert out.where("sentiment = 'netral'").count() == 120
 
 
 def test_strict_job_fails(spark, texts):
