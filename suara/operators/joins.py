@@ -1,4 +1,4 @@
-"""Join helpers: broadcast only behind a size check, null-safe keys."""
+"""Join helper: keys that equate nulls."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest row count a side may have to be broadcast by :func:`bounded_broadcast`.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the side is
-    large; such a side is returned unmarked and the planner picks a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
     """Join condition equating ``columns`` of both sides, with two nulls equal."""

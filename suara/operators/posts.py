@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from suara.functions.dates import utc_date
 from suara.functions.text import mentions
-from suara.operators.joins import bounded_broadcast
 from suara.schemas import CANDIDATE_COLUMNS
 
 PERIOD_COLUMNS = ("date_from", "date_to", "period_name")
@@ -58,12 +57,11 @@ def distinct_posts(rows: DataFrame) -> DataFrame:
     return rows.select(*CANDIDATE_COLUMNS).distinct()
 
 
-def _period_side(periods: DataFrame, broadcast_rows: int | None) -> DataFrame:
-    side = periods.select(
+def _period_side(periods: DataFrame) -> DataFrame:
+    return periods.select(
         F.col("entity").alias("_period_entity"),
         *[F.col(c) for c in PERIOD_COLUMNS],
     )
-    return side if broadcast_rows is None else bounded_broadcast(side, broadcast_rows)
 
 
 def period_match(posts: DataFrame, side: DataFrame) -> Column:
@@ -78,21 +76,16 @@ def period_match(posts: DataFrame, side: DataFrame) -> Column:
     )
 
 
-def join_periods(
-    posts: DataFrame,
-    periods: DataFrame,
-    how: str = "left",
-    broadcast_rows: int | None = 100_000,
-) -> DataFrame:
+def join_periods(posts: DataFrame, periods: DataFrame, how: str = "left") -> DataFrame:
     """Attach each post row to every period of its entity that contains its UTC date.
 
     ``posts`` must have ``entity`` and ``post_timestamp``. With ``how="left"`` a row
     with no match appears once with null period columns; overlapping or twice-entered
     periods repeat a row. ``left_semi`` keeps only matching rows, each once.
-    Periods are broadcast when they have at most ``broadcast_rows`` rows (the
-    reporting calendar is small); otherwise the join shuffles on the entity.
+    Spark broadcasts the calendar if its measured size allows; otherwise the join
+    shuffles on the entity, and adaptive execution splits a frequent one.
     """
-    side = _period_side(periods, broadcast_rows)
+    side = _period_side(periods)
     joined = posts.join(side, period_match(posts, side), how)
     if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
         return joined
@@ -121,7 +114,7 @@ def candidate_posts(
     if require_mention:
         rows = filter_entity_mention(rows, literal=literal)
     projected = project_posts(rows, keep=("post_timestamp",))
-    side = _period_side(periods, None)
+    side = _period_side(periods)
     joined = projected.join(side, period_match(projected, side), "left")
     return distinct_posts(joined)
 
@@ -133,7 +126,7 @@ def flag_in_period(posts: DataFrame, periods: DataFrame) -> DataFrame:
     (broadcast) periods, then the rows are grouped by the six candidate columns.
     """
     projected = project_posts(filter_text_present(posts), keep=("post_timestamp",))
-    side = _period_side(periods, 100_000)
+    side = _period_side(periods)
     joined = projected.join(side, period_match(projected, side), "left")
     return joined.groupBy(*CANDIDATE_COLUMNS).agg(
         F.max(F.col("_period_entity").isNotNull()).alias("in_period")

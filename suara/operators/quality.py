@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suara.functions.text import is_blank, mentions_literal, mentions_regex
-from suara.operators.joins import bounded_broadcast
 from suara.schemas import INFERENCE_ERROR, LABELS
 
 #: Issues counted by :func:`post_row_issues`, in report order.
@@ -28,9 +27,7 @@ POST_ROW_ISSUES: tuple[str, ...] = (
 
 
 def _period_entities(periods: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        periods.select(F.col("entity").alias("_known_entity")).where("_known_entity IS NOT NULL").distinct()
-    )
+    return periods.select(F.col("entity").alias("_known_entity")).where("_known_entity IS NOT NULL").distinct()
 
 
 def post_row_issues(posts: DataFrame, periods: DataFrame, platform: str) -> DataFrame:
@@ -91,13 +88,11 @@ def validate_entity_periods(periods: DataFrame, post_entities: DataFrame) -> Dat
         F.count(F.lit(1)).alias("_twins")
     ).withColumn("_inverted", inverted)
     valid = bounds.where(~F.col("_inverted"))
-    other = bounded_broadcast(
-        valid.select(
-            F.col("entity").alias("_o_entity"),
-            F.col("date_from").alias("_o_from"),
-            F.col("date_to").alias("_o_to"),
-            F.col("_twins").alias("_o_twins"),
-        )
+    other = valid.select(
+        F.col("entity").alias("_o_entity"),
+        F.col("date_from").alias("_o_from"),
+        F.col("date_to").alias("_o_to"),
+        F.col("_twins").alias("_o_twins"),
     )
     far = F.lit("9999-12-31").cast("date")
     shares_day = (
@@ -123,15 +118,13 @@ def validate_entity_periods(periods: DataFrame, post_entities: DataFrame) -> Dat
         & bounds["date_to"].eqNullSafe(sharing["_s_to"]),
         "left",
     )
-    bounds = bounded_broadcast(
-        bounds.select(
-            F.col("entity").alias("_b_entity"),
-            F.col("date_from").alias("_b_from"),
-            F.col("date_to").alias("_b_to"),
-            "_twins",
-            "_inverted",
-            F.coalesce(F.col("_sharing"), F.lit(0)).alias("_sharing"),
-        )
+    bounds = bounds.select(
+        F.col("entity").alias("_b_entity"),
+        F.col("date_from").alias("_b_from"),
+        F.col("date_to").alias("_b_to"),
+        "_twins",
+        "_inverted",
+        F.coalesce(F.col("_sharing"), F.lit(0)).alias("_sharing"),
     )
     rows = periods.join(
         bounds,
@@ -140,9 +133,7 @@ def validate_entity_periods(periods: DataFrame, post_entities: DataFrame) -> Dat
         & periods["date_to"].eqNullSafe(bounds["_b_to"]),
     )
 
-    seen = bounded_broadcast(
-        post_entities.select(F.col("entity").alias("_seen")).where("_seen IS NOT NULL").distinct()
-    )
+    seen = post_entities.select(F.col("entity").alias("_seen")).where("_seen IS NOT NULL").distinct()
     rows = rows.join(seen, rows["entity"] == seen["_seen"], "left")
 
     issues = F.array_compact(
@@ -184,9 +175,7 @@ def entity_name_mismatches(posts: DataFrame, periods: DataFrame, platform: str)
     def norm(c):
         return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
-    near = bounded_broadcast(
-        known.select(F.col("_known_entity").alias("_near"), norm("_known_entity").alias("_key"))
-    )
+    near = known.select(F.col("_known_entity").alias("_near"), norm("_known_entity").alias("_key"))
     matched = unknown.join(near, norm(unknown["entity"]) == near["_key"], "left")
     return matched.groupBy("entity", "rows").agg(F.min("_near").alias("near_match")).select(
         F.lit(platform).alias("platform"), "entity", F.col("rows").cast("bigint"), "near_match"

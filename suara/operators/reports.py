@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from suara.functions.prompts import Template, render
-from suara.operators.joins import bounded_broadcast, null_safe_on
+from suara.operators.joins import null_safe_on
 from suara.operators.posts import (
     PERIOD_COLUMNS,
     filter_text_present,
@@ -36,10 +36,8 @@ def daily_candidate_volume(posts: DataFrame) -> DataFrame:
 
 
 def _distinct_period_side(periods: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        periods.distinct().select(
-            F.col("entity").alias("_period_entity"), *[F.col(c) for c in PERIOD_COLUMNS]
-        )
+    return periods.distinct().select(
+        F.col("entity").alias("_period_entity"), *[F.col(c) for c in PERIOD_COLUMNS]
     )
 
 
@@ -56,13 +54,11 @@ def period_coverage(posts: DataFrame, periods: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("post_rows"),
         F.count_distinct("post_id").alias("distinct_posts"),
     )
-    stats = bounded_broadcast(
-        stats.select(
-            F.col("_period_entity").alias("_s_entity"),
-            *[F.col(c).alias(f"_s_{c}") for c in PERIOD_COLUMNS],
-            "post_rows",
-            "distinct_posts",
-        )
+    stats = stats.select(
+        F.col("_period_entity").alias("_s_entity"),
+        *[F.col(c).alias(f"_s_{c}") for c in PERIOD_COLUMNS],
+        "post_rows",
+        "distinct_posts",
     )
     on = periods["entity"].eqNullSafe(stats["_s_entity"])
     for c in PERIOD_COLUMNS:

@@ -45,8 +45,9 @@ def test_quantiles_are_values_near_the_exact_rank(spark):
         assert got[entity].scored == n
         for q, value in ((0.5, got[entity].p50), (0.9, got[entity].p90)):
             exact = math.ceil(q * n)
+            # Tied scores fill a span of ranks; the wanted one lies in it or near its ends.
             ranks = [i + 1 for i, s in enumerate(scores) if s == value]
-            assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n + max(0, len(ranks))
+            assert ranks and max(ranks[0] - exact, exact - ranks[-1]) <= 0.01 * n
 
 
 def test_approx_candidates_close_to_exact(spark, data_dir):

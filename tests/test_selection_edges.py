@@ -93,10 +93,16 @@ def test_empty_input(spark):
 
 def test_period_join_without_broadcast_gives_the_same_rows(spark):
     posts = P.project_posts(edge_posts(spark), keep=("post_timestamp",))
-    small = P.join_periods(posts, edge_periods(spark), broadcast_rows=100)
-    large = P.join_periods(posts, edge_periods(spark), broadcast_rows=1)
-    assert "BroadcastHashJoin" not in large._jdf.queryExecution().sparkPlan().toString()
-    assert Counter(map(tuple, small.collect())) == Counter(map(tuple, large.collect()))
+    small = Counter(map(tuple, P.join_periods(posts, edge_periods(spark)).collect()))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        large = P.join_periods(posts, edge_periods(spark))
+        assert "BroadcastHashJoin" not in large._jdf.queryExecution().sparkPlan().toString()
+        assert Counter(map(tuple, large.collect())) == small
+    finally:
+        spark.conf.set(threshold, before)
 
 
 def test_read_query_binds_named_tables(spark):
