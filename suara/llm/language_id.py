@@ -7,10 +7,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suara.llm.frames import with_text_columns
+from suara.llm.frames import sample_texts, with_text_columns
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
@@ -91,9 +91,7 @@ def training_sample(docs: DataFrame, per_language: int, chars: int, text_col: st
     rows = docs.where(text.isNotNull() & lang.isNotNull() & (lang != UNKNOWN)).select(
         lang.alias("lang"), F.substring(text, start, F.lit(chars)).alias("text"), F.xxhash64(text).alias("place")
     )
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
-    rows = rows.withColumn("n", first).where(F.col("n") <= per_language)
-    return sorted((r.lang, r.text) for r in rows.select("lang", "text").collect())
+    return sample_texts(rows, "lang", per_language)
 
 
 def train_language_model(

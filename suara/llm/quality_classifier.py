@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suara.llm.frames import with_text_columns
+from suara.llm.frames import sample_texts, with_text_columns
 
 CHUNK = 512
 WIDTH = 5
@@ -79,9 +79,7 @@ def labelled_sample(rows: DataFrame, per_label: int, max_bytes: int, text_col: s
     text = F.coalesce(text_col, F.lit(""))
     rows = rows.where(F.col(label_col).isin(0, 1) & (F.octet_length(text) <= max_bytes))
     rows = rows.select(F.col(label_col).cast("int").alias("label"), text.alias("text"), F.xxhash64(text).alias("place"))
-    first = F.row_number().over(Window.partitionBy("label").orderBy("place", "text"))
-    rows = rows.withColumn("n", first).where(F.col("n") <= per_label)
-    return sorted((r.label, r.text) for r in rows.select("label", "text").collect())
+    return sample_texts(rows, "label", per_label)
 
 
 def train_quality_network(
