@@ -6,8 +6,6 @@ day costs one partial row per task rather than one task holding the whole group.
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -181,35 +179,13 @@ def sample_per_label(
     """``k`` rows per label drawn uniformly without replacement (all if fewer).
 
     Each row gets a pseudo-random key hashed from the seed and its candidate columns,
-    so the sample does not depend on partitioning. Every task keeps only its ``k``
-    smallest keys per label, then a window over the survivors (at most ``k`` per
-    label per task) picks the final ``k``; no task ever holds a whole label.
+    so the sample does not depend on partitioning. Spark applies the limit per label in
+    every task before the shuffle, so no task ever holds a whole label.
     """
     key_cols = [c for c in CANDIDATE_COLUMNS if c in scored.columns]
-    keyed = scored.withColumn(
-        "_draw", F.xxhash64(F.lit(seed), *[F.struct(F.col(c).isNull(), F.col(c)) for c in key_cols])
-    )
-    schema = keyed.schema
-
-    def keep_smallest(batches):
-        kept = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if kept is not None:
-                table = pa.concat_tables([kept, table])
-            keys = pd.DataFrame(
-                {"label": table.column(label).to_pandas(), "draw": table.column("_draw").to_pandas()}
-            )
-            order = keys.sort_values("draw", kind="stable")
-            chosen = order.groupby("label", dropna=False, sort=False).head(k).index
-            kept = table.take(pa.array(chosen.to_numpy(), pa.int64()))
-        if kept is not None and kept.num_rows:
-            yield from kept.to_batches()
-
-    survivors = keyed.mapInArrow(keep_smallest, schema)
-    ranked = survivors.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(label).orderBy("_draw", *key_cols))
-    )
+    draw = F.xxhash64(F.lit(seed), *[F.struct(F.col(c).isNull(), F.col(c)) for c in key_cols])
+    first = F.row_number().over(Window.partitionBy(label).orderBy("_draw", *key_cols))
+    ranked = scored.withColumn("_draw", draw).withColumn("_rank", first)
     return ranked.where(F.col("_rank") <= k).drop("_rank", "_draw")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from suara.operators.posts import filter_entity_mention, filter_text_present, project_posts
@@ -14,13 +15,15 @@ def new_candidates(stream: DataFrame, require_mention: bool = False) -> DataFram
 
     The row filters of the batch selection run per row; the period join is left
     out because it keeps every row and contributes no column. Deduplication keeps
-    every candidate key in the state store (no watermark), since a repeat may arrive
-    at any time; use the RocksDB provider for large state.
+    a digest of 32 bytes per candidate in the state store, not its text. It has no
+    watermark, since a repeat may arrive at any time; use the RocksDB provider.
     """
     rows = filter_text_present(stream)
     if require_mention:
         rows = filter_entity_mention(rows)
-    return project_posts(rows).dropDuplicates(list(CANDIDATE_COLUMNS))
+    row = F.to_json(F.struct(*CANDIDATE_COLUMNS), {"ignoreNullFields": "false"})
+    keyed = project_posts(rows).withColumn("_digest", F.unhex(F.sha2(row, 256)))
+    return keyed.dropDuplicates(["_digest"]).drop("_digest")
 
 
 def stream_candidates(

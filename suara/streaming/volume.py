@@ -46,6 +46,7 @@ def stream_daily_volume(
             # Replayed after a restart: run the batch so its state still commits.
             updates.write.format("noop").mode("overwrite").save()
             return
+        updates.persist()
         if table.versions():
             current = table.read()
             keep = current.join(
@@ -58,6 +59,7 @@ def stream_daily_volume(
         else:
             merged = updates
         merged.write.mode("overwrite").parquet(f"{table.path}/v={batch_id + 1}")
+        updates.unpersist()
 
     writer = (
         daily_volume_updates(stream)
