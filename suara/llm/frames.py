@@ -62,16 +62,15 @@ def cut(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def sample_texts(rows: DataFrame, group: str, per_group: int) -> list[tuple]:
-    """Up to ``per_group`` different texts of each group, as sorted (group, text) pairs.
+def sample_by_hash(rows: DataFrame, group: str, value: str, per_group: int) -> DataFrame:
+    """Up to ``per_group`` different values of each group, those with the smallest hashes.
 
-    ``rows`` has the columns ``group``, ``text`` and ``place``, a hash that orders them. The
-    groups' sizes first set a limit on the hash which about four times as many rows meet, so
-    that a large group does not send all its rows to the task that ranks them.
+    The groups' sizes first set a limit on the hash which about four times as many rows meet,
+    so that a large group does not send all its rows to the task that ranks them.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("size"))
-    share = F.col("place") / F.lit(2.0**64) + 0.5
-    likely = rows.join(sizes, group).where(share < 4.0 * per_group / F.col("size"))
-    first = F.row_number().over(Window.partitionBy(group).orderBy("place", "text"))
-    ranked = likely.select(group, "text", "place").distinct().withColumn("rank", first)
-    return sorted(map(tuple, ranked.where(F.col("rank") <= per_group).select(group, "text").collect()))
+    place = F.xxhash64(value)
+    likely = rows.join(sizes, group).where(place / F.lit(2.0**64) + 0.5 < 4.0 * per_group / F.col("size"))
+    first = F.row_number().over(Window.partitionBy(group).orderBy(place, value))
+    ranked = likely.select(group, value).distinct().withColumn("rank", first)
+    return ranked.where(F.col("rank") <= per_group).select(group, value)

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suara.llm.frames import sample_texts, with_text_columns
+from suara.llm.frames import sample_by_hash, with_text_columns
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
@@ -89,9 +89,9 @@ def training_sample(docs: DataFrame, per_language: int, chars: int, text_col: st
     text, lang = F.col(text_col), F.col(lang_col)
     start = F.lit(1) + F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.length(text) - chars, F.lit(1))).cast("int")
     rows = docs.where(text.isNotNull() & lang.isNotNull() & (lang != UNKNOWN)).select(
-        lang.alias("lang"), F.substring(text, start, F.lit(chars)).alias("text"), F.xxhash64(text).alias("place")
+        lang.alias("lang"), F.substring(text, start, F.lit(chars)).alias("text")
     )
-    return sample_texts(rows, "lang", per_language)
+    return sorted(map(tuple, sample_by_hash(rows, "lang", "text", per_language).collect()))
 
 
 def train_language_model(

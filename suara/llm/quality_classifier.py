@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from suara.llm.frames import sample_texts, with_text_columns
+from suara.llm.frames import sample_by_hash, with_text_columns
 
 CHUNK = 512
 WIDTH = 5
@@ -74,12 +74,22 @@ class ByteNetwork:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights + self.bias, -30, 30).astype(np.float64)))
 
 
-def labelled_sample(rows: DataFrame, per_label: int, max_bytes: int, text_col: str, label_col: str) -> list:
-    """(label, text) of up to ``per_label`` rows a label, chosen by hash, of texts up to ``max_bytes``."""
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, per_label: int, max_bytes: int, id_col: str, text_col: str, label_col: str
+) -> list:
+    """(label, text) of up to ``per_label`` rows a label, chosen by hash, of texts up to ``max_bytes``.
+
+    The ids are chosen before the texts are looked up, so only that many ids are broadcast
+    and no text is shuffled. Where ids repeat among the documents, texts are chosen again.
+    """
+    ids = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    ids = ids.select(F.col(label_col).cast("int").alias("label"), F.col(id_col).alias("id"))
+    chosen = F.broadcast(sample_by_hash(ids, "label", "id", per_label))
     text = F.coalesce(text_col, F.lit(""))
-    rows = rows.where(F.col(label_col).isin(0, 1) & (F.octet_length(text) <= max_bytes))
-    rows = rows.select(F.col(label_col).cast("int").alias("label"), text.alias("text"), F.xxhash64(text).alias("place"))
-    return sample_texts(rows, "label", per_label)
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).where(F.octet_length("text") <= max_bytes)
+    first = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
+    found = rows.join(chosen, "id").select("label", "text").distinct().withColumn("rank", first)
+    return sorted((r.label, r.text) for r in found.where(F.col("rank") <= per_label).collect())
 
 
 def train_quality_network(

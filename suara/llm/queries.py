@@ -86,8 +86,7 @@ def score_quality(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.coalesce(part_of("doc_id", 5) == 0, F.lit(False))
     labels = read_table(spark, tables, "labels").where(~held_out & F.col("quality").isin(0, 1))
     good_share = labels.agg(F.avg("quality")).first()[0] or 0.0
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    rows = labelled_sample(labelled, QUALITY_ROWS, QUALITY_BYTES, "text", "quality")
+    rows = labelled_sample(docs, labels, QUALITY_ROWS, QUALITY_BYTES, "doc_id", "text", "quality")
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     scored = classify_quality(docs, train_quality_network(rows, good_share), keep=["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
