@@ -6,7 +6,7 @@ and returns the documents it keeps. ``run`` applies all of them to ``documents.p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from suara.llm.decontamination import find_contamination
@@ -18,6 +18,11 @@ from suara.llm.simhash import near_duplicate_groups
 from suara.session import scratch_path
 
 
+def document_key() -> Column:
+    """``key``: id and text, so that a missing or reused id harms no other document."""
+    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("key")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return apply_quality_rules(docs).where("kept").select(*docs.columns)
@@ -30,16 +35,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the smallest id of each near-duplicate group; of repeated rows one."""
+    groups = near_duplicate_groups(docs.select(document_key(), "text"), shingle_words=4, max_bits=4, id_col="key")
+    first = groups.where("key = component_id").select("key")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no test item."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    found = find_contamination(docs.select(document_key(), "text"), read_table(spark, sf_dir, "benchmark"), id_col="key")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    return rows.join(found.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
