@@ -25,6 +25,9 @@ POST_ROW_ISSUES: tuple[str, ...] = (
     "repeated_row",
 )
 
+#: Writes a row so that different rows differ: nulls named, times to the microsecond.
+ROW_AS_TEXT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def _period_entities(periods: DataFrame) -> DataFrame:
     return periods.select(F.col("entity").alias("_known_entity")).where("_known_entity IS NOT NULL").distinct()
@@ -33,11 +36,21 @@ def _period_entities(periods: DataFrame) -> DataFrame:
 def post_row_issues(posts: DataFrame, periods: DataFrame, platform: str) -> DataFrame:
     """Count one platform's raw rows per issue, zero counts included.
 
-    A single aggregation groups identical rows (all columns) and counts them, so
-    repeated rows are ``rows - groups``; every other issue is a sum over the groups
-    weighted by their counts. Rows may count under several issues.
+    A single aggregation groups identical rows by a digest of all columns and counts
+    them, so repeated rows are ``rows - groups``; every other issue is a sum over the
+    groups weighted by their counts. Only digests, entities and flags are shuffled, never
+    texts. Rows may count under several issues.
     """
-    grouped = posts.groupBy(*posts.columns).agg(F.count(F.lit(1)).alias("_n"))
+    row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in posts.columns]), ROW_AS_TEXT)
+    checked = posts.select(
+        F.sha2(row, 256).alias("_row"),
+        "entity",
+        F.col("text").isNull().alias("_null_text"),
+        is_blank("text").alias("_blank_text"),
+        F.col("post_timestamp").isNull().alias("_null_timestamp"),
+        F.col("author.id").isNull().alias("_null_author_id"),
+    )
+    grouped = checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("_n"))
     known = _period_entities(periods)
     grouped = grouped.join(known, grouped["entity"] == known["_known_entity"], "left")
     n = F.col("_n")
@@ -46,14 +59,14 @@ def post_row_issues(posts: DataFrame, periods: DataFrame, platform: str) -> Data
         return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
 
     counts = grouped.agg(
-        weighted(F.col("text").isNull()).alias("null_text"),
-        weighted(is_blank("text")).alias("blank_text"),
+        weighted(F.col("_null_text")).alias("null_text"),
+        weighted(F.col("_blank_text")).alias("blank_text"),
         weighted(F.col("entity").isNull()).alias("null_entity"),
         weighted(F.col("entity").isNotNull() & F.col("_known_entity").isNull()).alias(
             "entity_without_period"
         ),
-        weighted(F.col("post_timestamp").isNull()).alias("null_timestamp"),
-        weighted(F.col("author.id").isNull()).alias("null_author_id"),
+        weighted(F.col("_null_timestamp")).alias("null_timestamp"),
+        weighted(F.col("_null_author_id")).alias("null_author_id"),
         F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("repeated_row"),
     )
     stacked = ", ".join(f"'{i}', {i}" for i in POST_ROW_ISSUES)

@@ -200,31 +200,23 @@ def author_concentration(candidates: DataFrame, platform: str) -> DataFrame:
     """Per entity: candidates, distinct authors, and the most frequent author's share.
 
     The top author is the non-null author with the most candidates, the smallest id
-    on ties. Every step is an aggregation with partial aggregation, so a hot entity
-    with many authors is never sorted in one task.
+    on ties. Candidates are counted per author once; totals and top author both come
+    from those counts, so the table is read once and no entity is sorted in one task.
     """
-    per_author = candidates.where(F.col("author_id").isNotNull()).groupBy("entity", "author_id").agg(
-        F.count(F.lit(1)).alias("_n")
+    per_author = candidates.groupBy("entity", "author_id").agg(F.count(F.lit(1)).alias("n"))
+    most_first = F.struct((-F.col("n")).alias("order"), "author_id")
+    totals = per_author.groupBy("entity").agg(
+        F.sum("n").alias("candidates"),
+        F.count("author_id").alias("authors"),
+        F.min(F.when(F.col("author_id").isNotNull(), most_first)).alias("top"),
     )
-    top_n = per_author.groupBy(F.col("entity").alias("_t_entity")).agg(F.max("_n").alias("_top"))
-    top = (
-        per_author.join(top_n, per_author["entity"].eqNullSafe(top_n["_t_entity"]))
-        .where(F.col("_n") == F.col("_top"))
-        .groupBy(F.col("entity").alias("_p_entity"))
-        .agg(F.min("author_id").alias("top_author_id"), F.first("_top").alias("_top"))
-    )
-    totals = candidates.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("candidates"),
-        F.count_distinct("author_id").alias("authors"),
-    )
-    joined = totals.join(top, totals["entity"].eqNullSafe(top["_p_entity"]), "left")
-    return joined.select(
+    return totals.select(
         F.lit(platform).alias("platform"),
         "entity",
         "candidates",
         "authors",
-        "top_author_id",
-        (F.coalesce(F.col("_top"), F.lit(0)) / F.col("candidates")).alias("top_author_share"),
+        F.col("top.author_id").alias("top_author_id"),
+        (F.coalesce(-F.col("top.order"), F.lit(0)) / F.col("candidates")).alias("top_author_share"),
     )
 
 
