@@ -12,6 +12,8 @@ from suara.session import checkpoint_dir
 
 #: Texts handed to a compute function at once; bounds a task's memory beside its longest text.
 TEXTS_AT_ONCE = 1000
+#: Groups (labels, languages) that a sample may have.
+MAX_GROUPS = 1000
 
 Compute = Callable[[list], dict]
 
@@ -66,11 +68,17 @@ def sample_by_hash(rows: DataFrame, group: str, value: str, per_group: int) -> D
     """Up to ``per_group`` different values of each group, those with the smallest hashes.
 
     The groups' sizes first set a limit on the hash which about four times as many rows meet,
-    so that a large group does not send all its rows to the task that ranks them.
+    so that a large group does not send all its rows to the task that ranks them. There may
+    be at most ``MAX_GROUPS`` groups, which keeps the broadcast sizes small.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("size"))
+    found = sizes.limit(MAX_GROUPS + 1).collect()
+    if len(found) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups to sample")
+    # A join that Spark plans as a shuffle would deal all rows by group before thinning them.
+    known = F.broadcast(rows.sparkSession.createDataFrame(found, sizes.schema))
     place = F.xxhash64(value)
-    likely = rows.join(sizes, group).where(place / F.lit(2.0**64) + 0.5 < 4.0 * per_group / F.col("size"))
+    likely = rows.join(known, group).where(place / F.lit(2.0**64) + 0.5 < 4.0 * per_group / F.col("size"))
     first = F.row_number().over(Window.partitionBy(group).orderBy(place, value))
     ranked = likely.select(group, value).distinct().withColumn("rank", first)
     return ranked.where(F.col("rank") <= per_group).select(group, value)
