@@ -35,7 +35,7 @@ class FlakyClient:
     """Fails the first ``k`` attempts of every request with a retryable error.
 
     Attempts are counted by the request's own attempt number, so each row and call
-    fails ``k`` times within one run.
+    fails ``k`` times, over several runs too if these hand on their counters.
     """
 
     def __init__(self, factory: Callable[[], ModelClient], k: int, kind: str = "rate_limit") -> None:
@@ -51,37 +51,6 @@ class FlakyClient:
         return _Wrapped(self.factory(), before)
 
 
-class DurableFlakyClient:
-    """Fails the first ``k`` attempts of each (row, call) across runs.
-
-    Attempts are counted in files below ``folder``, one per row and call, so the
-    count survives task retries and separate jobs (rounds of re-scoring). The folder
-    must be visible to every executor.
-    """
-
-    def __init__(
-        self, factory: Callable[[], ModelClient], k: int, folder: str, kind: str = "server"
-    ) -> None:
-        self.factory = factory
-        self.k = k
-        self.folder = folder
-        self.error = _KINDS[kind]
-
-    def __call__(self) -> ModelClient:
-        os.makedirs(self.folder, exist_ok=True)
-
-        def before(request: Request) -> None:
-            name = hashlib.sha1(f"{request.row_key}|{request.call}".encode()).hexdigest()
-            path = os.path.join(self.folder, name)
-            with open(path, "ab") as fh:
-                fh.write(b".")
-                seen = fh.tell()
-            if seen <= self.k:
-                raise self.error(f"injected failure {seen} of {self.k}")
-
-        return _Wrapped(self.factory(), before)
-
-
 class CountingClient:
     """Appends one line per request (call and prompt digest) to a file in ``folder``.
 

@@ -65,7 +65,7 @@ class Request:
 
     ``call`` names the step (``classify``, ``extract``). A structured request carries the
     ``function`` that the model is offered and its parameters' ``schema``. ``attempt`` counts from 0
-    within this request; ``row_key`` identifies the input row, for logs and
+    within this request, earlier runs included where their counters are given; ``row_key`` identifies the input row, for logs and
     idempotency keys.
     """
 

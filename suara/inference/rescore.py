@@ -18,7 +18,8 @@ def rescore_failed(
     """Send only the ``inference_error`` rows through ``rescore``, up to ``rounds`` times.
 
     ``rescore`` receives the failed rows without their score columns and returns them
-    scored. Each round's result is checkpointed (to the session's checkpoint folder),
+    scored. Where ``scored`` has the counters ``_inference``, they go along, so attempts are
+    counted across rounds. Each round's result is checkpointed (to the session's checkpoint folder),
     so later rounds and actions never repeat earlier model calls. Stops early once
     no row is marked.
     """

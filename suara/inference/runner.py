@@ -159,8 +159,11 @@ class _Task:
         }
         self.templates = {c.name: Template(c.template) for c in calls if c.template is not None}
 
-    def send(self, call: ModelCall, prompt: str, key: str):
-        """One request with its retries: (answer, attempts, error, seconds throttled)."""
+    def send(self, call: ModelCall, prompt: str, key: str, before: int):
+        """One request with its retries: (answer, attempts, error, seconds throttled).
+
+        ``before`` attempts were made in earlier runs.
+        """
         policy, timing = self.policy, self.timing
         attempt, waited = 0, 0.0
         while True:
@@ -168,7 +171,7 @@ class _Task:
             request = Request(
                 prompt=prompt,
                 call=call.name,
-                attempt=attempt,
+                attempt=before + attempt,
                 row_key=key,
                 temperature=policy.temperature,
                 options=policy.request_options,
@@ -197,26 +200,27 @@ class _Task:
             self.throttle.record(True)
             return answer, attempt + 1, None, waited
 
-    def score(self, prompts: dict[str, Any], key: str) -> tuple[dict, str | None, list, float]:
+    def score(self, prompts: dict[str, Any], key: str, earlier: dict | None = None) -> tuple[dict, str | None, list, float]:
         out: dict[str, Any] = {}
         attempts: list[int] = []
         throttled = 0.0
         error = None
         reply = None
         for call in self.calls:
+            before = (earlier or {}).get(f"{call.name}_attempts") or 0
             if error is not None:
-                attempts.append(0)
+                attempts.append(before)
                 continue
             if call.prompt_column is not None:
                 prompt = prompts[call.prompt_column]
             else:
                 prompt = None if reply is None else self.templates[call.name].format(reply=reply)
             if prompt is None:
-                attempts.append(0)
+                attempts.append(before)
                 reply = None
                 continue
-            answer, n, err, waited = self.send(call, prompt, key)
-            attempts.append(n)
+            answer, n, err, waited = self.send(call, prompt, key, before)
+            attempts.append(before + n)
             throttled += waited
             if err is not None:
                 error = f"{call.name}: {type(err).__name__}: {err}"
@@ -252,6 +256,9 @@ def run_model_calls(
     ``key_columns`` identify a row for logs and request ids. With
     ``policy.partitions`` the rows are first hash-partitioned on that key into that
     many tasks, which spreads a skewed input evenly and caps concurrent requests.
+
+    An input column ``_inference`` holds the counters of an earlier run over the same rows.
+    Attempts then go on from there, and the new counters replace it.
     """
     keyed = df.withColumn(ROW_KEY, row_key(key_columns))
     if policy.partitions:
@@ -268,6 +275,7 @@ def run_model_calls(
     arrow_types = [_arrow_type(f.dataType) for f in new_fields]
     prompt_columns = sorted({c.prompt_column for c in calls if c.prompt_column})
     calls = tuple(calls)
+    counted = METRICS in df.columns
 
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = _Task(calls, client_factory(), policy)
@@ -276,9 +284,10 @@ def run_model_calls(
             for table in _rebatch(batches, policy.max_batch):
                 keys = table.column(ROW_KEY).to_pylist()
                 prompts = {c: table.column(c).to_pylist() for c in prompt_columns}
+                earlier = table.column(METRICS).to_pylist() if counted else [None] * table.num_rows
 
                 def one(i: int):
-                    return task.score({c: prompts[c][i] for c in prompt_columns}, keys[i])
+                    return task.score({c: prompts[c][i] for c in prompt_columns}, keys[i], earlier[i])
 
                 results = list(pool.map(one, range(table.num_rows)) if pool else map(one, range(table.num_rows)))
                 columns: list[list[Any]] = [[] for _ in new_fields]
@@ -311,7 +320,7 @@ def run_model_calls(
                 close()
 
     scored = keyed.mapInArrow(score_partition, out_schema)
-    keep = [F.col(c) for c in df.columns]
+    keep = [F.col(c) for c in df.columns if c != METRICS]
     keep += [F.col(f.name) for call in calls for f in call.output_fields()]
     if error_column:
         keep.append(F.col("_error").alias(error_column))

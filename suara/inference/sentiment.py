@@ -125,7 +125,8 @@ def score_sentiment(
     and its result joined back to every row that shares it; identical reposts and
     posts found under several keywords then cost one pair of requests.
     ``with_error`` adds the failure cause, ``with_attempts`` the number of requests
-    sent, ``with_metrics`` the per-row counters in ``_inference``.
+    sent, ``with_metrics`` the per-row counters in ``_inference``. Rows that bring this column
+    from an earlier run have their attempts counted on, except with ``once_per_prompt``.
     ``requests_observation`` (a ``pyspark.sql.Observation``) receives the request
     counts of the run, observed where each request appears once (per distinct
     prompt when ``once_per_prompt``), as ``classify_requests``,
@@ -139,6 +140,7 @@ def score_sentiment(
         ModelCall("extract", EXTRACT, template=extraction_template, fields=SENTIMENT_FIELDS, function=SENTIMENT_FUNCTION),
     ]
     if once_per_prompt:
+        prompted = prompted.drop(METRICS)
         prompts = prompted.select(PROMPT).distinct()
         scored_prompts = _observe_requests(
             run_model_calls(prompts, calls, client_factory, policy, [PROMPT]), requests_observation
@@ -153,7 +155,7 @@ def score_sentiment(
         )
 
     failed = F.col("error").isNotNull()
-    out = [F.col(c) for c in df.columns]
+    out = [F.col(c) for c in df.columns if c != METRICS]
     out.append(F.when(failed, F.lit(INFERENCE_ERROR)).otherwise(
         F.coalesce(F.col("sentiment"), F.lit(INFERENCE_ERROR))).alias("sentiment"))
     out.append(F.when(failed, F.lit(None).cast("double")).otherwise(F.col("score")).alias("score"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from suara.functions.prompts import Template, render
-from suara.operators.joins import null_safe_on
 from suara.operators.posts import (
     PERIOD_COLUMNS,
+    filter_entity_mention,
     filter_text_present,
     period_match,
     project_posts,
@@ -33,8 +33,8 @@ def daily_candidate_volume(posts: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_period_side(periods: DataFrame) -> DataFrame:
-    return periods.distinct().select(
+def _period_side(periods: DataFrame) -> DataFrame:
+    return periods.select(
         F.col("entity").alias("_period_entity"), *[F.col(c) for c in PERIOD_COLUMNS]
     )
 
@@ -46,7 +46,7 @@ def period_coverage(posts: DataFrame, periods: DataFrame) -> DataFrame:
     twice-entered period is reported twice but its posts are matched once.
     """
     rows = filter_text_present(posts).select("post_id", "entity", "post_timestamp")
-    side = _distinct_period_side(periods)
+    side = _period_side(periods.distinct())
     matched = rows.join(side, period_match(rows, side))
     stats = matched.groupBy("_period_entity", *PERIOD_COLUMNS).agg(
         F.count(F.lit(1)).alias("post_rows"),
@@ -69,45 +69,45 @@ def period_coverage(posts: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def candidate_periods(posts: DataFrame, periods: DataFrame) -> DataFrame:
-    """Distinct (candidate, period) pairs where a source row of the candidate is inside."""
+def candidates_with_periods(posts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each candidate with ``periods``, the distinct periods that a source row of it lies in.
+
+    The array is as long as one entity has periods at most.
+    """
     projected = project_posts(filter_text_present(posts), keep=("post_timestamp",))
-    side = _distinct_period_side(periods)
-    matched = projected.join(side, period_match(projected, side))
-    return matched.select(
-        *CANDIDATE_COLUMNS,
-        F.col("_period_entity").alias("period_entity"),
-        *PERIOD_COLUMNS,
-    ).distinct()
+    side = _period_side(periods)
+    matched = projected.join(side, period_match(projected, side), "left")
+    period = F.struct(F.col("_period_entity").alias("entity"), *PERIOD_COLUMNS)
+    found = F.collect_set(F.when(F.col("_period_entity").isNotNull(), period))
+    return matched.groupBy(*CANDIDATE_COLUMNS).agg(found.alias("periods"))
 
 
-def sentiment_by_entity_period(
-    scored: DataFrame, posts: DataFrame, periods: DataFrame
-) -> DataFrame:
-    """Per period and label: scored candidates inside the period, and their share."""
-    pairs = candidate_periods(posts, periods)
-    labelled = pairs.join(
-        scored.select(*CANDIDATE_COLUMNS, "sentiment").alias("s"),
-        null_safe_on(pairs, scored, CANDIDATE_COLUMNS),
-    ).select(F.col("period_entity").alias("entity"), *PERIOD_COLUMNS, "sentiment")
+def sentiment_by_entity_period(scored: DataFrame) -> DataFrame:
+    """Per period and label: scored candidates inside the period, and their share.
+
+    ``scored`` has ``periods`` as :func:`candidates_with_periods` adds them before scoring.
+    """
+    labelled = scored.select(F.explode("periods").alias("period"), "sentiment").select("period.*", "sentiment")
     counts = labelled.groupBy(*PERIOD_KEY, "sentiment").agg(F.count(F.lit(1)).alias("posts"))
     per_period = Window.partitionBy(*PERIOD_KEY)
     return counts.withColumn("share", F.col("posts") / F.sum("posts").over(per_period))
 
 
-def candidate_first_day(posts: DataFrame) -> DataFrame:
-    """Each candidate with the earliest UTC date over its source rows (null if none)."""
-    rows = with_post_date(project_posts(filter_text_present(posts), keep=("post_timestamp",)))
+def candidates_with_first_day(posts: DataFrame, require_mention: bool = False) -> DataFrame:
+    """Each candidate with ``post_date``, the earliest UTC date over its source rows (null if none)."""
+    rows = filter_text_present(posts)
+    if require_mention:
+        rows = filter_entity_mention(rows)
+    rows = with_post_date(project_posts(rows, keep=("post_timestamp",)))
     return rows.groupBy(*CANDIDATE_COLUMNS).agg(F.min("post_date").alias("post_date"))
 
 
-def daily_sentiment_by_entity(scored: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per entity, first posting day and label: the number of scored candidates."""
-    days = candidate_first_day(posts)
-    joined = scored.join(days, null_safe_on(scored, days, CANDIDATE_COLUMNS), "left")
-    return joined.groupBy(scored["entity"], days["post_date"], scored["sentiment"]).agg(
-        F.count(F.lit(1)).alias("posts")
-    )
+def daily_sentiment_by_entity(scored: DataFrame) -> DataFrame:
+    """Per entity, first posting day and label: the number of scored candidates.
+
+    ``scored`` has ``post_date`` as :func:`candidates_with_first_day` adds it before scoring.
+    """
+    return scored.groupBy("entity", "post_date", "sentiment").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def error_rate_by_entity(scored: DataFrame) -> DataFrame:
@@ -220,17 +220,16 @@ def author_concentration(candidates: DataFrame, platform: str) -> DataFrame:
     )
 
 
-def weekly_sentiment_share(scored: DataFrame, posts: DataFrame, platform: str) -> DataFrame:
+def weekly_sentiment_share(scored: DataFrame, platform: str) -> DataFrame:
     """Per week (the Monday of a candidate's first UTC posting day) and label.
 
+    ``scored`` has ``post_date`` as :func:`candidates_with_first_day` adds it before scoring.
     ``posts``: scored candidates with the week they were first posted, ``share``:
     their fraction of that week's candidates. A candidate without a timestamp
     falls in the null week.
     """
-    days = candidate_first_day(posts)
-    joined = scored.join(days, null_safe_on(scored, days, CANDIDATE_COLUMNS), "left")
-    week = F.to_date(F.date_trunc("week", days["post_date"])).alias("week")
-    counts = joined.groupBy(week, scored["sentiment"]).agg(F.count(F.lit(1)).alias("posts"))
+    week = F.to_date(F.date_trunc("week", "post_date")).alias("week")
+    counts = scored.groupBy(week, "sentiment").agg(F.count(F.lit(1)).alias("posts"))
     per_week = Window.partitionBy("week")
     return counts.select(
         F.lit(platform).alias("platform"),

@@ -40,6 +40,11 @@ from suara.sources.tables import PlatformChoice
 log = logging.getLogger(__name__)
 
 CHUNK = "chunk"
+#: JSON options that keep all digits of a timestamp; Spark writes milliseconds by default.
+MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def output_folder(root: str, platform_name: str) -> str:
@@ -151,6 +156,13 @@ def read_output(spark: SparkSession, output: str, post_id_type=None) -> DataFram
     return rows.select(*SCORED_COLUMNS)
 
 
+def set_aside(posts: DataFrame, path: str) -> DataFrame:
+    """Write the post rows that the mention rule drops to ``path``; returns them read back."""
+    rows = quarantine_dropped(posts)
+    rows.write.mode("overwrite").options(ignoreNullFields="false", **MICROSECONDS).json(path)
+    return posts.sparkSession.read.schema(rows.schema).options(**MICROSECONDS).json(path)
+
+
 def score_posts_job(
     spark: SparkSession,
     posts: DataFrame,
@@ -213,7 +225,7 @@ def score_posts_job(
             raise FileNotFoundError(f"the candidates staged in {run.staging} are gone; pass overwrite to start afresh")
         stage_candidates(candidate_posts(posts, periods, require_mention=choice.requires_mention), run)
     if quarantine and choice.requires_mention and not (resumed and files.exists(f"{aside}/_SUCCESS")):
-        quarantine_dropped(posts).write.mode("overwrite").option("ignoreNullFields", "false").json(aside)
+        set_aside(posts, aside)
 
     present = sorted(int(n.split("=", 1)[1]) for n, is_dir, _ in files.visible(run.staging) if is_dir)
     pending = [k for k in present if k not in run.done]
@@ -257,6 +269,7 @@ def score_posts_job(
         if after_chunk is not None:
             after_chunk(k)
     runs.mark_complete(run)
+    log.info("%s is complete: %s", output, metrics)
     if staged_here:
         files.delete_own(run.staging)
     result.rows = read_output(spark, output, POST_ID_TYPES.get(choice.table_platform))

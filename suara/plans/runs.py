@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from suara.inference.policy import FAIL
 from suara.plans import offline
-from suara.plans.jobs import JobResult, score_posts_job
+from suara.plans.jobs import JobResult, quarantine_folder, score_posts_job, set_aside
 from suara.schemas import PLATFORMS, SCORED_COLUMNS
 from suara.session import scratch_path
 from suara.sources.tables import choose_platform, read_periods, read_platform_posts
@@ -104,6 +104,25 @@ def score_entity_sentiment_batched(
     return result.rows.withColumn("post_id", F.col("post_id").cast("string"))
 
 
+def inference_throttle(
+    spark: SparkSession, tables_dir: str, delay: float = 5.0, window: float = 60.0, partitions: int | None = None,
+) -> DataFrame:
+    """A twitter job that slows down while requests are rejected.
+
+    At most ``partitions`` requests are in flight (default: one per core). The job logs the
+    seconds throttled with its other metrics.
+    """
+    capped = {"partitions": partitions} if partitions else {}
+    policy = offline.policy(spark, throttle_delay=delay, throttle_window=window, **capped)
+    return run_platform_job(spark, tables_dir, "twitter", policy=policy).rows
+
+
+def quarantine_dropped_posts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Tiktok rows that the selection drops, set aside beside the job's output below ``root``."""
+    posts = read_platform_posts(spark, tables_dir, "tiktok")
+    return set_aside(posts, quarantine_folder(root or scratch_path(spark, "dropped"), "tiktok"))
+
+
 METRICS_SCHEMA = T.StructType(
     [
         T.StructField("rows_in", T.LongType()),

@@ -5,21 +5,20 @@ All scoring here uses the offline presets (digest client, compact templates).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from suara.clients.faults import FlakyClient
 from suara.inference import sentiment as S
 from suara.inference.client import SAFETY_OFF
 from suara.inference.policy import FAIL
-from suara.inference.runner import METRICS
 from suara.inference.timing import RecordingTiming
 from suara.operators import quality as Q
 from suara.operators import reports as R
 from suara.plans import offline
 from suara.plans.selection import platform_candidates
 from suara.schemas import CANDIDATE_COLUMNS, PLATFORMS, SCORED_COLUMNS
-from suara.sources.tables import read_periods, read_platform_posts
+from suara.sources.tables import choose_platform, read_periods, read_platform_posts
 
 
 def _candidates(spark, tables_dir):
@@ -109,28 +108,6 @@ def inference_retry(spark: SparkSession, tables_dir: str, k: int = 2, retries: i
     return scored
 
 
-def throttled_scores(
-    spark: SparkSession, tables_dir: str, delay: float = 5.0, window: float = 60.0,
-    partitions: int | None = None,
-) -> tuple[DataFrame, Observation]:
-    """Scoring with the adaptive throttle, and the observed seconds spent throttled.
-
-    The observation is filled by the first action on the returned rows.
-    """
-    policy = offline.policy(
-        spark, throttle_delay=delay, throttle_window=window,
-        **({"partitions": partitions} if partitions else {}),
-    )
-    scored = score_candidates(spark, _candidates(spark, tables_dir), policy=policy, with_metrics=True)
-    obs = Observation("inference_metrics")
-    throttled = F.coalesce(F.sum(F.col(METRICS)["throttled_secs"]), F.lit(0.0))
-    return scored.observe(obs, throttled.alias("throttled_secs")).select(*SCORED_COLUMNS), obs
-
-
-def inference_throttle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return throttled_scores(spark, tables_dir)[0]
-
-
 def inference_safety_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     policy = offline.policy(spark, request_options={"safety_settings": dict(SAFETY_OFF)})
     return score_candidates(spark, _candidates(spark, tables_dir), policy=policy)
@@ -144,18 +121,21 @@ def label_score_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.label_score_consistency(score_sentiment(spark, tables_dir))
 
 
-def _twitter(spark, tables_dir):
-    return read_platform_posts(spark, tables_dir, "twitter")
+def sentiment_by_entity_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    posts = read_platform_posts(spark, tables_dir, "twitter")
+    candidates = R.candidates_with_periods(posts, read_periods(spark, tables_dir))
+    return R.sentiment_by_entity_period(score_candidates(spark, candidates))
 
 
-def sentiment_by_entity_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = score_sentiment(spark, tables_dir)
-    return R.sentiment_by_entity_period(scored, _twitter(spark, tables_dir), read_periods(spark, tables_dir))
+def dated_scores(spark: SparkSession, tables_dir: str, platform: str) -> DataFrame:
+    """A platform's scored candidates with the day each was first posted."""
+    choice = choose_platform(platform)
+    posts = read_platform_posts(spark, tables_dir, choice.table_platform)
+    return score_candidates(spark, R.candidates_with_first_day(posts, choice.requires_mention))
 
 
 def daily_sentiment_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = score_sentiment(spark, tables_dir)
-    return R.daily_sentiment_by_entity(scored, _twitter(spark, tables_dir))
+    return R.daily_sentiment_by_entity(dated_scores(spark, tables_dir, "twitter"))
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,8 +171,6 @@ def weekly_sentiment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per platform, posting week and label: scored candidates and their weekly share."""
     out = None
     for platform in PLATFORMS:
-        scored = score_candidates(spark, platform_candidates(spark, tables_dir, platform))
-        posts = read_platform_posts(spark, tables_dir, platform)
-        part = R.weekly_sentiment_share(scored, posts, platform)
+        part = R.weekly_sentiment_share(dated_scores(spark, tables_dir, platform), platform)
         out = part if out is None else out.unionByName(part)
     return out

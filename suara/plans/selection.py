@@ -114,10 +114,6 @@ def validate_post_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.validate_post_rows(_all_posts(spark, tables_dir), read_periods(spark, tables_dir))
 
 
-def quarantine_dropped_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.quarantine_dropped(_tiktok(spark, tables_dir))
-
-
 def validate_entity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     entities = Q.distinct_entities(_all_posts(spark, tables_dir))
     return Q.validate_entity_periods(read_periods(spark, tables_dir), entities)

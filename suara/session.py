@@ -45,11 +45,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path, for code that opens files directly."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint folder for one run's tables."""
     return f"{checkpoint_dir(spark)}/suara-{name}-{uuid.uuid4().hex[:12]}"

@@ -212,11 +212,30 @@ def test_thread_pool_gives_the_same_rows(spark, texts):
 
 
 def test_throttled_seconds_are_a_job_metric(spark, data_dir):
-    from suara.plans.scoring import throttled_scores
+    from suara.plans.runs import run_platform_job
 
-    rows, obs = throttled_scores(spark, str(data_dir / "odd"))
-    assert rows.count() > 0
-    assert obs.get["throttled_secs"] == 0.0
+    policy = InferencePolicy(partitions=2, retries=1, timing=RecordingTiming(), throttle_delay=5.0, overload_ratio=1)
+    flaky = FlakyClient(DigestClient(), 1)
+    result = run_platform_job(spark, str(data_dir / "odd"), "twitter", policy=policy, client_factory=flaky)
+    assert result.metrics.rows == result.rows.count() > 0
+    assert result.metrics.throttled_secs > 0 and result.metrics.throttled_secs % 5 == 0
+
+
+def test_rescoring_counts_attempts_across_rounds(spark, texts):
+    from suara.inference.rescore import rescore_failed
+
+    policy = InferencePolicy(partitions=2, retries=0, timing=RecordingTiming())
+
+    def score(df):
+        return score_sentiment(df, FlakyClient(DigestClient(), 1, kind="server"), policy, template=GENERAL,
+                               extraction_template=EXTRACTION, with_metrics=True)
+
+    first = score(texts)
+    assert {r.sentiment for r in first.collect()} == {"inference_error"}
+    got = rescore_failed(first, score, rounds=3)
+    assert rows_of(got) == sorted((r.post_id, *expected(r.text)) for r in texts.collect())
+    sent = [r._inference for r in got.where("sentiment != 'inference_error'").collect()]
+    assert {(m.classify_attempts, m.extract_attempts) for m in sent} == {(3, 2)}
 
 
 def test_latency_client_with_threads_keeps_rows(spark, texts):

@@ -193,3 +193,15 @@ def test_overwrite_replaces_the_whole_output(spark, tables, scratch):
     chunks = sorted(n for n in os.listdir(first.output) if n.startswith("chunk="))
     assert chunks == ["chunk=0", "chunk=1"]
     assert keys(again.rows) == before and max(before.values()) == 1
+
+
+def test_rows_set_aside_are_read_back_unchanged(spark, tables, scratch):
+    from suara.operators.quality import quarantine_dropped
+    from suara.plans.runs import quarantine_dropped_posts
+    from suara.sources.tables import read_platform_posts
+
+    got = quarantine_dropped_posts(spark, tables, scratch)
+    want = quarantine_dropped(read_platform_posts(spark, tables, "tiktok"))
+    assert got.schema == want.schema
+    assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
+    assert os.path.isdir(quarantine_folder(scratch, "tiktok"))

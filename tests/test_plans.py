@@ -40,3 +40,13 @@ def test_scoring_has_one_python_step_and_no_row_udfs(spark, data_dir):
 def test_daily_volume_aggregates_before_shuffling(spark, data_dir):
     text = plan(selection.daily_candidate_volume(spark, str(data_dir / "sf0.001")))
     assert "partial_count" in text
+
+
+def test_dated_reports_read_their_posts_once(spark, data_dir):
+    from suara.plans import scoring
+
+    tables = str(data_dir / "sf0.001")
+    for report in (scoring.daily_sentiment_by_entity, scoring.sentiment_by_entity_period):
+        text = plan(report(spark, tables))
+        assert text.split("\n\n")[0].count("Scan parquet") == text.count("_posts.parquet]") + text.count("_periods.parquet]")
+        assert text.count("twitter_posts.parquet]") == 1
