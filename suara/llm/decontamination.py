@@ -1,4 +1,4 @@
-"""Benchmark decontamination: rare n-gram seeds find passages, local alignment scores them."""
+"""Benchmark decontamination: n-gram seeds find passages, local alignment scores them."""
 
 from __future__ import annotations
 
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from suara.llm.words import plain_words
 
+#: Words of a seed; short items, which few edits leave without such a run, have shorter ones.
 SEED_WORDS = 3
-#: Seeds among which the rarest is kept; any five copied words in a row hold a kept seed.
-SEEDS_AT_ONCE = 3
+#: Shares of words are compared with this tolerance, as 0.6 * 10 and the like are not exact.
+ROUNDING = 1e-9
 #: Test items that are broadcast at once; larger benchmarks go over the documents in blocks.
 ITEMS_AT_ONCE = 50_000
-DOCS_AT_ONCE = 500
+#: Documents searched at once; bounds the memory that their seeds take.
+DOCS_AT_ONCE = 50
 BETWEEN = b"\xff"
 
 
@@ -39,19 +41,34 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Test items as word ids, with the n-grams to look for in documents."""
+    """Test items as word ids, with the n-grams to look for in documents.
 
-    def __init__(self, items: list[tuple], min_words: int):
+    All of an item's n-grams are looked for, as any of them may be the one left in an edited
+    copy. An alignment of ``e`` edits and ``m`` matching words has at least
+    ``m - (width - 1) * (e + 1)`` n-grams in common with the item, and these lie at most ``e``
+    places apart once their offsets in the item are taken off. Passages with fewer cannot
+    reach the least score, so leaving them out loses nothing.
+    """
+
+    def __init__(self, items: list[tuple], min_words: int, min_score: float):
         self.known: dict[bytes, int] = {BETWEEN: -2}
         self.names, self.words = [], []
         for name, text in items:
             words = plain_words(text)
-            if len(words) >= max(min_words, SEED_WORDS):
+            if len(words) >= max(min_words, 1):
                 self.names.append(name)
                 self.words.append(np.array([self.known.setdefault(w, len(self.known) - 1) for w in words]))
         if len(self.known) ** SEED_WORDS >= 1 << 63:
             raise ValueError("too many different words in one block of test items")
-        self.keys = np.unique(np.concatenate([self.grams(w) for w in self.words] or [np.empty(0, np.int64)]))
+        self.length = np.array([*map(len, self.words)], np.int64)
+        self.least = np.full(len(self.words), min_score)
+        self.edits = np.floor((1 - self.least) * self.length + ROUNDING).astype(np.int64)
+        self.needed = np.ceil(self.least * self.length - ROUNDING).clip(1).astype(np.int64)
+        width = np.ones(len(self.words), np.int64)
+        for n in range(2, SEED_WORDS + 1):
+            shared = np.ceil((n - 1) * (self.least * self.length - 1) - (n - 2) * self.length - ROUNDING)
+            width[shared > 0], self.needed[shared > 0] = n, shared[shared > 0]
+        self.seeds = [self._postings(n, np.flatnonzero(width == n)) for n in np.unique(width).tolist()]
 
     @classmethod
     def restored(cls, state: dict) -> ItemIndex:
@@ -60,11 +77,20 @@ class ItemIndex:
         vars(index).update(state)
         return index
 
-    def grams(self, ids: np.ndarray) -> np.ndarray:
-        """A number for each run of SEED_WORDS ids; -1 where a word is in no item."""
-        n = max(0, len(ids) - SEED_WORDS + 1)
+    def _postings(self, width: int, items: np.ndarray) -> tuple:
+        """Width, sorted n-grams, first posting and count of each, and the postings' items and offsets."""
+        grams = [self.grams(self.words[i], width) for i in items]
+        sizes = [*map(len, grams)]
+        keys, item = np.concatenate(grams), np.repeat(items, sizes)
+        offset = np.concatenate([*map(np.arange, sizes)])
+        order = np.argsort(keys, kind="stable")
+        return width, *np.unique(keys[order], return_index=True, return_counts=True), item[order], offset[order]
+
+    def grams(self, ids: np.ndarray, width: int) -> np.ndarray:
+        """A number for each run of ``width`` ids; -1 where a word is in no item."""
+        n = max(0, len(ids) - width + 1)
         out, good = np.zeros(n, np.int64), np.ones(n, bool)
-        for i in range(SEED_WORDS):
+        for i in range(width):
             out = out * len(self.known) + ids[i : i + n]
             good &= ids[i : i + n] >= 0
         return np.where(good, out, -1)
@@ -77,59 +103,51 @@ class ItemIndex:
             words.append(BETWEEN)
         return np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
 
-    def find(self, keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``ids`` where one of the sorted ``keys`` starts, and which it is."""
-        grams = self.grams(ids)
-        places = np.flatnonzero(grams >= 0)
-        if not len(keys) or not len(places):
-            return places[:0], places[:0]
-        which = np.minimum(np.searchsorted(keys, grams[places]), len(keys) - 1)
-        hit = keys[which] == grams[places]
-        return places[hit], which[hit]
-
-    def choose_seeds(self, seen: np.ndarray) -> None:
-        """Keep of every few neighbouring n-grams the one least ``seen`` in the documents."""
-        found = []
-        for item, words in enumerate(self.words):
-            at = np.searchsorted(self.keys, self.grams(words))
-            cost = seen[at]
-            width = min(SEEDS_AT_ONCE, len(at))
-            windows = np.lib.stride_tricks.sliding_window_view(cost, width)
-            chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-            found.append(np.stack([self.keys[at[chosen]], np.full(len(chosen), item), chosen]))
-        seeds = np.concatenate(found or [np.empty((3, 0), np.int64)], axis=1)
-        seeds = seeds[:, np.argsort(seeds[0], kind="stable")]
-        self.seeds, self.first, self.count = np.unique(seeds[0], return_index=True, return_counts=True)
-        self.item, self.offset = seeds[1], seeds[2]
-
-    def matches(self, ids: np.ndarray, min_score: float) -> Iterator[tuple[int, int, float, int, int]]:
+    def find(self, ids: np.ndarray) -> np.ndarray:
+        """Place in ``ids``, item, and where the item would start, for every n-gram in common."""
+        found = [np.empty((3, 0), np.int64)]
+        for width, keys, first, count, item, offset in self.seeds:
+            grams = self.grams(ids, width)
+            places = np.flatnonzero(grams >= 0)
+            which = np.minimum(np.searchsorted(keys, grams[places]), len(keys) - 1)
+            hit = keys[which] == grams[places]
+            places, which = places[hit], which[hit]
+            copies = count[which]
+            posting = np.repeat(first[which] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
+            places = np.repeat(places, copies)
+            found.append(np.stack([places, item[posting], places - offset[posting]]))
+        return np.concatenate(found, axis=1)
+
+    def matches(self, ids: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
         """(text, item, score, first and last word) of each item found in a text."""
         ends = np.flatnonzero(ids == -2)
-        places, which = self.find(self.seeds, ids)
-        copies = self.count[which]
-        posting = np.repeat(self.first[which] - np.r_[0, np.cumsum(copies)[:-1]], copies) + np.arange(copies.sum())
-        places = np.repeat(places, copies)
-        text, item = np.searchsorted(ends, places), self.item[posting]
-        start = places - self.offset[posting]
+        places, item, start = self.find(ids)
+        text = np.searchsorted(ends, places)
         order = np.lexsort((start, item, text))
         text, item, start = text[order], item[order], start[order]
-        length = np.array([*map(len, self.words)])
-        apart = np.r_[True, (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(start) > length[item[1:]])]
-        bounds = np.r_[np.flatnonzero(apart), len(start)] if len(start) else np.empty(0, int)
+        last = np.arange(len(item)) + self.needed[item] - 1
+        inside = np.flatnonzero(last < len(item))
+        last = last[inside]
+        enough = (text[last] == text[inside]) & (item[last] == item[inside])
+        enough &= start[last] - start[inside] <= self.edits[item[inside]]
+        text, item, start = text[inside[enough]], item[inside[enough]], start[inside[enough]]
+        if not len(item):
+            return
+        apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(start) > self.length[item[1:]])
+        bounds = np.r_[0, np.flatnonzero(apart) + 1, len(item)]
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for a, b in zip(bounds[:-1], bounds[1:]):
             t, i = int(text[a]), int(item[a])
-            words = self.words[i]
+            words, least = self.words[i], self.least[i] - ROUNDING
             begin = 0 if t == 0 else int(ends[t - 1]) + 1
-            slack = len(words) // 4 + 2
-            low, high = max(begin, start[a] - slack), min(int(ends[t]), start[b - 1] + len(words) + slack)
-            passage = ids[low:high]
+            low = max(begin, start[a] - self.edits[i])
+            passage = ids[low : min(int(ends[t]), start[b - 1] + len(words) + self.edits[i])]
             # No alignment can score more than the passage has words of the item.
-            if np.isin(passage, words).sum() < min_score * len(words):
+            if np.isin(passage, words).sum() < least * len(words):
                 continue
             score, end = align(words, passage)
             share = score / len(words)
-            if share >= min_score and share > best.get((t, i), (0,))[0]:
+            if share >= least and share > best.get((t, i), (0,))[0]:
                 back = align(words[::-1], passage[:end][::-1])[1]
                 best[t, i] = share, int(low) + end - back - begin, int(low) + end - 1 - begin
         for (t, i), found in best.items():
@@ -148,9 +166,10 @@ def find_contamination(
 ) -> DataFrame:
     """Test items found in documents, also edited ones: one row per document and item.
 
-    Words are compared in lower case without punctuation. An item's seeds are three-word
-    runs; of neighbouring ones the run rarest in all documents is kept. Where a document has
-    a seed, the passage around it is aligned with the whole item. ``score`` is the
+    Words are compared in lower case without punctuation. An item's seeds are all its runs of
+    three words (fewer in short items). Where a document has as many of them close together
+    as any copy of ``min_score`` must, the passage is aligned with the whole item, so that no
+    such copy is missed. ``score`` is the
     Smith-Waterman score per word of the item, 1 for an exact copy; rows have at least
     ``min_score``. ``first_word`` and ``last_word`` bound the passage (words from 0).
 
@@ -170,24 +189,7 @@ def find_contamination(
     found = None
     for block in range(blocks):
         own = item_rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        index = ItemIndex(sorted(map(tuple, own.collect()), key=str), min_words)
-        shared = docs.sparkSession.sparkContext.broadcast(vars(index))
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex.restored(shared.value)
-            seen = np.zeros(len(index.keys), np.int64)
-            for batch in batches:
-                for at in range(0, batch.num_rows, DOCS_AT_ONCE):
-                    ids = index.document_ids(batch.column(0).slice(at, DOCS_AT_ONCE).to_pylist())
-                    seen += np.bincount(index.find(index.keys, ids)[1], minlength=len(seen))
-            some = np.flatnonzero(seen)
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["gram", "seen"])
-
-        counted = rows.select("text").mapInArrow(count, "gram long, seen long").groupBy("gram").agg(F.sum("seen"))
-        seen = np.zeros(len(index.keys), np.int64)
-        for gram, n in counted.collect():
-            seen[gram] = n
-        index.choose_seeds(seen)
+        index = ItemIndex(sorted(map(tuple, own.collect()), key=str), min_words, min_score)
         ready = docs.sparkSession.sparkContext.broadcast(vars(index))
 
         def search(batches: Iterator[pa.RecordBatch], ready=ready) -> Iterator[pa.RecordBatch]:
@@ -195,7 +197,7 @@ def find_contamination(
             for batch in batches:
                 for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                     part = batch.slice(at, DOCS_AT_ONCE)
-                    hits = list(index.matches(index.document_ids(part.column(1).to_pylist()), min_score))
+                    hits = list(index.matches(index.document_ids(part.column(1).to_pylist())))
                     if hits:
                         text, item, *rest = zip(*hits)
                         columns = [part.column(0).take(pa.array(text)), pa.array([index.names[i] for i in item], item_type)]

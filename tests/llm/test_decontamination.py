@@ -44,6 +44,22 @@ def test_finds_exact_and_edited_copies_only(spark):
     assert 0.7 < by[10, 3].score < 1
 
 
+def test_finds_copies_edited_every_few_words(spark):
+    rng = random.Random(10)
+    tests = [prose(rng, n, 4000) for n in (8, 10, 40, 40, 40, 40, 40)]
+    # (every how many words, whether the word stays before the new one)
+    edits = [(2, True), (2, True), (3, True), (4, True), (5, True), (5, False), (6, False)]
+    texts = []
+    for test, (every, stays) in zip(tests, edits):
+        words = test.split()
+        for i in range(len(words) - 1 - (len(words) - 1) % every, 0, -every):
+            words[i - 1 : i] = [words[i - 1], "new"] if stays else ["new"]
+        texts.append(f"{prose(rng, 50, 4000)} {' '.join(words)} {prose(rng, 50, 4000)}")
+    # Exact copies elsewhere make the n-grams that the edits broke occur as well.
+    found = find_contamination(documents(spark, [*texts, *tests]), items(spark, tests)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i + k, i) for i in range(7) for k in (0, 7)}
+
+
 def test_a_passage_in_most_documents_is_found_in_each(spark):
     rng = random.Random(9)
     test = prose(rng, 30)
