@@ -44,6 +44,26 @@ def test_bands_reject_repetition_and_noise_but_not_prose(spark):
     assert found[6].bad_chunks > 0.25
 
 
+def test_every_band_rejects_encoded_text_and_keeps_prose(spark):
+    rng = random.Random(7)
+    sizes = [300, 450, 800, 1500, 3000, 6000, 12000, 40000, 100000]
+
+    def words_of(symbols, size):
+        return " ".join("".join(rng.choices(symbols, k=rng.randint(5, 12))) for _ in range(size // 5))[:size]
+
+    # Made up for the test: random bytes as base64 in short groups or in lines, random letters and digits.
+    groups = [re.sub("(.{24})", r"\1 ", base64.b64encode(rng.randbytes(n)).decode())[:n] for n in sizes]
+    lines = [base64.encodebytes(rng.randbytes(n)).decode()[:n] for n in (200, *sizes)]
+    letters = [words_of("abcdefghijklmnopqrstuvwxyz", n) for n in sizes if n >= 2048]
+    digits = [words_of("0123456789abcdef", n) for n in sizes if n >= 4096]
+    vocabulary = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(3000)]
+    good = [" ".join(rng.choices(vocabulary, k=n))[:n] for n in (200, *sizes)]
+    noise = [*groups, *lines, *letters, *digits]
+    found = by_id(apply_quality_rules(documents(spark, [*noise, *good])))
+    assert [i for i in range(len(noise)) if found[i].kept] == []
+    assert all(found[i].kept for i in range(len(noise), len(found)))
+
+
 def test_clashing_columns_are_replaced_and_an_empty_table_stays_empty(spark):
     docs = documents(spark, ["a b"]).withColumnRenamed("lang", "Kept").withColumnRenamed("source", "ratio")
     assert apply_quality_rules(docs).columns[:3] == ["doc_id", "text", "n_chars"]
