@@ -1,4 +1,4 @@
-"""Removal of repeated runs of lines, by suffixes of line sequences ranked with prefix doubling."""
+"""Removal of repeated runs of lines, by suffixes of line sequences ranked line by line."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from suara.llm.frames import cut
 #: A line break before a line with content; blank lines stay with the line above them.
 LINE_END = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
 CONTENT = r"[^\x20\x09-\x0D]"
+WORD = CONTENT + "+"
 
 
 def _rank(suffixes: DataFrame, by: list[str]) -> DataFrame:
@@ -19,35 +20,47 @@ def _rank(suffixes: DataFrame, by: list[str]) -> DataFrame:
     repeated run, nor can a longer one.
     """
     first = suffixes.groupBy(*by).agg(F.min("place").alias("rank"), F.count("*").alias("copies"))
-    return suffixes.join(first.where("copies > 1").drop("copies"), by).select("place", "rank")
+    return suffixes.join(first.where("copies > 1").drop("copies"), by).drop(*by)
 
 
-def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
-    """Places where a run of ``min_lines`` lines starts that also starts at an earlier place.
+def repeated_runs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Runs that also start at an earlier place: ``doc``, first ``line`` and number of lines ``size``.
 
-    ``lines`` has ``place`` (a struct of ``doc`` and line number ``line``) and further
-    columns that together name the line. Suffixes are ranked by their first line;
-    then the rank of twice as many lines comes from the ranks of both halves, until suffixes
-    are ordered to the depth of ``min_lines``. Suffixes of one rank are then the intervals
-    whose common prefix has at least that length. Longer runs are unions of such intervals,
-    so a deeper order would not change what repeats.
+    They have ``min_lines`` lines, or fewer with ``min_words`` words in all. ``lines`` has
+    ``place`` (a struct of ``doc`` and line number ``line``), ``words`` and further columns
+    that together name the line. Suffixes are ranked by their first line; then the rank of
+    one line more comes from the ranks of a suffix and the next one, until suffixes are
+    ordered to the depth of ``min_lines``. Every depth on the way is needed for the runs
+    with many words. Suffixes of one rank are the intervals whose common prefix has at least
+    that length. Longer runs are unions of such intervals, so a deeper order would not
+    change what repeats.
     """
-    ranked, depth = _rank(lines, [c for c in lines.columns if c != "place"]).distinct(), 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)
-        ranked = ranked.select("place.doc", "place.line", "rank")
-        later = ranked.select("doc", (F.col("line") - step).alias("line"), F.col("rank").alias("next"))
-        pairs = ranked.withColumnRenamed("rank", "own").join(later, ["doc", "line"])
-        pairs = pairs.select(F.struct("doc", "line").alias("place"), "own", "next")
-        ranked, depth = _rank(pairs, ["own", "next"]), depth + step
-    return ranked.where("place != rank").select("place.doc", "place.line")
+    names = [c for c in lines.columns if c not in ("place", "words")]
+    ranked = _rank(lines, names).distinct().withColumn("own_words", F.col("words"))
+    found = None
+    for size in range(1, min_lines + 1):
+        if size > 1:
+            flat = ranked.select("place.doc", "place.line", "rank", "words", "own_words")
+            later = flat.select("doc", (F.col("line") - 1).alias("line"), F.col("rank").alias("next"), F.col("words").alias("more"))
+            pairs = flat.withColumnRenamed("rank", "own").join(later, ["doc", "line"])
+            words = (F.col("own_words") + F.col("more")).alias("words")
+            ranked = _rank(pairs.select(F.struct("doc", "line").alias("place"), "own", "next", words, "own_words"), ["own", "next"])
+        if size < min_lines:
+            ranked = cut(ranked)
+        again = ranked.where("place != rank" if size == min_lines else (F.col("words") >= min_words) & F.expr("place != rank"))
+        again = again.select("place.doc", "place.line", F.lit(size).alias("size"))
+        found = again if found is None else found.unionAll(again)
+    return found
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50
 ) -> DataFrame:
     """Delete later copies of every run of ``min_lines`` or more lines, within and across texts.
 
+    Shorter runs, single lines too, count as well if they hold ``min_words`` or more words,
+    since a paragraph often stands on one line.
+
     The first copy, by document id and then by line, stays. Lines end at ``\\n`` and are
     compared exactly; blank ones belong to the line before them, so they neither make nor
     break a run. Returns all input columns with the new text, and ``n_lines`` (lines with
@@ -66,8 +79,9 @@ def drop_repeated_lines(
     content = F.substring_index("piece", "\n", 1)
     # Two hashes of 64 bits name a line; one would collide among billions of lines.
     names = [F.xxhash64(content).alias("name"), F.xxhash64(F.reverse(content)).alias("name2")]
-    runs = repeated_runs(lines.select(F.struct("doc", "line").alias("place"), *names), min_lines)
-    gone = runs.select("doc", F.explode(F.sequence("line", F.col("line") + min_lines - 1)).alias("line"))
+    words = F.regexp_count(content, F.lit(WORD)).alias("words")
+    runs = repeated_runs(lines.select(F.struct("doc", "line").alias("place"), words, *names), min_lines, min_words)
+    gone = runs.select("doc", F.explode(F.sequence("line", F.col("line") + F.col("size") - 1)).alias("line"))
     gone = cut(gone.groupBy("doc").agg(F.collect_set("line").alias("gone")))
 
     joined = rows.join(gone, "doc", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))

@@ -46,7 +46,7 @@ def part_of(id_col: str, parts: int) -> Column:
 
 
 def dedup_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Documents without later copies of runs of three or more lines."""
+    """Documents without later copies of runs of three or more lines or 50 or more words."""
     return drop_repeated_lines(read_table(spark, tables, "documents"))
 
 

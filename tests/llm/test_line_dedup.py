@@ -6,14 +6,14 @@ from suara.llm.line_dedup import drop_repeated_lines
 from tests.llm.texts import ODD, by_id, documents
 
 
-def brute_force(texts, size):
+def brute_force(texts, size, words=50):
     """Texts without blank lines: drop lines in runs that also start at an earlier place."""
     lines, seen, gone = [t.split("\n") for t in texts], set(), set()
     for d, own in enumerate(lines):
-        for i in range(len(own) - size + 1):
-            run = tuple(own[i : i + size])
-            if run in seen:
-                gone.update((d, j) for j in range(i, i + size))
+        for i, n in ((i, n) for i in range(len(own)) for n in range(1, size + 1) if i + n <= len(own)):
+            run = tuple(own[i : i + n])
+            if run in seen and (n == size or len(" ".join(run).split()) >= words):
+                gone.update((d, j) for j in range(i, i + n))
             seen.add(run)
     return ["\n".join(x for i, x in enumerate(own) if (d, i) not in gone) for d, own in enumerate(lines)]
 
@@ -26,6 +26,22 @@ def test_equals_brute_force(spark, size):
     assert [found[i].text for i in range(len(texts))] == brute_force(texts, size)
 
 
+@pytest.mark.parametrize("size", [3, 5])
+def test_short_runs_with_many_words_equal_brute_force(spark, size):
+    rng = random.Random(size)
+    kinds = [" ".join([f"kind{k}"] * n) for k, n in enumerate((1, 2, 12, 20, 24, 25, 26, 49, 50, 60) * 4)]
+    texts = ["\n".join(rng.choice(kinds) for _ in range(rng.randrange(1, 9))) for _ in range(80)]
+    found = by_id(drop_repeated_lines(documents(spark, texts), size))
+    assert [found[i].text for i in range(len(texts))] == brute_force(texts, size)
+
+
+def test_a_paragraph_on_one_line_stays_once(spark):
+    passage, short = " ".join(f"word{i}" for i in range(50)), "a short line"
+    texts = [f"first\n{passage}\n{short}", f"{short}\nsecond\n{passage}", passage]
+    found = by_id(drop_repeated_lines(documents(spark, texts)))
+    assert [found[i].text for i in range(3)] == [texts[0], f"{short}\nsecond", ""]
+
+
 def test_blank_lines_neither_make_nor_break_a_run(spark):
     texts = ["a\n\nb\nc\nd", "x\na\nb\n \n\nc", "\n\n\n\n", "\n\n\n\n", "\nlast\n"]
     found = by_id(drop_repeated_lines(documents(spark, texts)))
