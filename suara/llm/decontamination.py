@@ -55,13 +55,13 @@ class ItemIndex:
         self.names, self.words = [], []
         for name, text in items:
             words = plain_words(text)
-            if len(words) >= max(min_words, 1):
+            if words:
                 self.names.append(name)
                 self.words.append(np.array([self.known.setdefault(w, len(self.known) - 1) for w in words]))
         if len(self.known) ** SEED_WORDS >= 1 << 63:
             raise ValueError("too many different words in one block of test items")
         self.length = np.array([*map(len, self.words)], np.int64)
-        self.least = np.full(len(self.words), min_score)
+        self.least = np.where(self.length < min_words, 1.0, min_score)
         self.edits = np.floor((1 - self.least) * self.length + ROUNDING).astype(np.int64)
         self.needed = np.ceil(self.least * self.length - ROUNDING).clip(1).astype(np.int64)
         width = np.ones(len(self.words), np.int64)
@@ -169,12 +169,14 @@ def find_contamination(
     Words are compared in lower case without punctuation. An item's seeds are all its runs of
     three words (fewer in short items). Where a document has as many of them close together
     as any copy of ``min_score`` must, the passage is aligned with the whole item, so that no
-    such copy is missed. ``score`` is the
-    Smith-Waterman score per word of the item, 1 for an exact copy; rows have at least
-    ``min_score``. ``first_word`` and ``last_word`` bound the passage (words from 0).
-
-    Items under ``min_words`` words are never found, since chance would find them; neither
-    are null texts. Repeated documents and items each give rows. Other columns are ignored.
+    such copy is missed. ``score`` is the Smith-Waterman score per word of the item, 1 for an
+    exact copy; rows have at least ``min_score``. ``first_word`` and ``last_word`` bound the
+    passage (words from 0).
+
+    Of items under ``min_words`` words only exact copies of all their words are found, since
+    chance would find edited ones; an item of one word is found wherever that word stands.
+    Items without words are never found, and null texts hold none. Repeated documents and
+    items each give rows. Other columns are ignored.
     """
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_type

@@ -60,6 +60,15 @@ def test_finds_copies_edited_every_few_words(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i + k, i) for i in range(7) for k in (0, 7)}
 
 
+def test_short_items_are_found_as_exact_copies_only(spark):
+    tests = ["who wrote the long blue book?", "two words", "single", "?"]
+    texts = ["a b Who wrote the long, blue book c", "who wrote the long red book", "who wrote the long blue", "two other words", "a single one", "two words"]
+    found = find_contamination(documents(spark, texts), items(spark, tests)).collect()
+    assert {(r.doc_id, r.item_id, r.score, r.first_word, r.last_word) for r in found} == {
+        (0, 0, 1.0, 2, 7), (4, 2, 1.0, 1, 1), (5, 1, 1.0, 0, 1)
+    }
+
+
 def test_a_passage_in_most_documents_is_found_in_each(spark):
     rng = random.Random(9)
     test = prose(rng, 30)
