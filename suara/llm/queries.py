@@ -16,8 +16,11 @@ from suara.llm.language_id import identify_languages, train_language_model, trai
 from suara.llm.licenses import scan_licenses
 from suara.llm.line_dedup import drop_repeated_lines
 from suara.llm.mixing import mix_sources
+from suara.llm.periodic_runs import find_periodic_runs
 from suara.llm.quality_classifier import classify_quality, labelled_sample, train_quality_network
 from suara.llm.quality_rules import apply_quality_rules
+from suara.llm.ranked_search import search_documents
+from suara.llm.secret_scan import LITERAL, PATTERNS, scan_secrets
 from suara.llm.simhash import near_duplicate_groups
 from suara.llm.substring_dedup import remove_repeated_passages
 from suara.llm.token_counts import build_automaton, count_tokens, read_ranked_pieces
@@ -112,3 +115,41 @@ def count_document_tokens(spark: SparkSession, tables: str, vocabulary: str | No
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     automaton = build_automaton(read_ranked_pieces(path))
     return count_tokens(read_table(spark, tables, "documents"), automaton, keep=["doc_id"])
+
+
+def summarize_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its longest one, and digests of runs and collapsed text."""
+    found = find_periodic_runs(docs, keep=["doc_id"])
+    # Longest first; of equal ones that with the smallest start, then period.
+    by_length = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run")))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    longest = F.array_max(by_length)["run"]
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[longest[c].alias(c) for c in ("start", "length", "period")],
+        F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def rank_benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that share most with each test item, by rare terms."""
+    return search_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), k=50)
+
+
+def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of secrets of each pattern in every document, the places of all, and a digest of the patterns' ones."""
+    found = scan_secrets(read_table(spark, tables, "documents"), keep=["doc_id"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"] != LITERAL)
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in PATTERNS],
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
