@@ -1,6 +1,6 @@
 """Clients that need no model service: a deterministic digest client and fault wrappers."""
 
-from suara.clients.digest import DigestClient
+from suara.clients.digest import DigestClient, DigestFieldsClient
 from suara.clients.faults import CountingClient, FlakyClient
 
-__all__ = ["CountingClient", "DigestClient", "FlakyClient"]
+__all__ = ["CountingClient", "DigestClient", "DigestFieldsClient", "FlakyClient"]

@@ -7,6 +7,7 @@ It says nothing about sentiment quality. With ``b`` the first hex digit of
 
 * ``b = 0``: the first call fails (a blocked reply), unless blocking is switched
   off in every harm category or ``fail_on_zero`` is False; then it answers as 9.
+  ``fail_on_zero`` may also name the calls that fail.
 * ``b = 1``: ``sentiment=netral`` with no score; ``b = 2``: ``score=0.5`` with no
   sentiment.
 * otherwise ``sentiment=<label>; score=<(b - 9) / 8>``, the label ``negatif`` for
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from suara.inference.client import BlockedError, Request, safety_is_off
@@ -38,7 +39,7 @@ def label_for(bucket: int) -> str:
 
 
 class DigestClient:
-    def __init__(self, fail_on_zero: bool = True) -> None:
+    def __init__(self, fail_on_zero: bool | Collection[str] = True) -> None:
         self.fail_on_zero = fail_on_zero
 
     def __call__(self) -> DigestClient:
@@ -48,7 +49,8 @@ class DigestClient:
     def generate(self, request: Request) -> str:
         b = digest_bucket(request.prompt)
         if b == 0:
-            if self.fail_on_zero and not safety_is_off(request.options):
+            fails = self.fail_on_zero if isinstance(self.fail_on_zero, bool) else request.call in self.fail_on_zero
+            if fails and not safety_is_off(request.options):
                 raise BlockedError("reply withheld by the content filter")
             b = 9
         if b == 1:
@@ -69,3 +71,29 @@ class DigestClient:
             except ValueError:
                 args["score"] = found.group(1)
         return args
+
+
+class DigestFieldsClient:
+    """Fills in the fields of any declared function from a digest of all that the request says.
+
+    With ``h`` the MD5 of function name, description, field name, field description and prompt
+    joined by ``|``: a field is missing if ``h`` begins with 0. Else a text is its first 8
+    digits, a number its last 15 as a hexadecimal number, and a truth value whether its last
+    digit is below 8.
+    """
+
+    def __call__(self) -> DigestFieldsClient:
+        return self
+
+    def generate(self, request: Request) -> str:
+        return request.prompt
+
+    def extract(self, request: Request) -> Mapping[str, Any]:
+        args: dict[str, Any] = {}
+        for name, field in request.schema["properties"].items():
+            said = [request.function, request.description, name, field.get("description"), request.prompt]
+            h = hashlib.md5("|".join(s or "" for s in said).encode("utf-8")).hexdigest()
+            if h[0] != "0":
+                kinds = {"string": h[:8], "boolean": h[-1] < "8"}
+                args[name] = kinds.get(field["type"], int(h[-15:], 16))
+        return args

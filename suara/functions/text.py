@@ -21,14 +21,22 @@ def mentions_regex(text: Column | str, entity: Column | str) -> Column:
     return F.regexp_like(_col(text), pattern)
 
 
+def lower_case(text: Column | str) -> Column:
+    """``text`` in lower case by Unicode's rules, whatever the locale of the JVM.
+
+    Turkish and related locales lower the two capital forms of i in their own way, so these
+    are replaced first.
+    """
+    return F.lower(F.replace(F.translate(_col(text), "I", "i"), F.lit("\u0130"), F.lit("i\u0307")))
+
+
 def mentions_literal(text: Column | str, entity: Column | str) -> Column:
     """True when the lower-cased ``text`` contains the lower-cased ``entity``.
 
     Use this for entity names that are not meant as patterns. Accents and spaces
-    count; an empty entity matches every non-null text. The collation compares lower
-    case by Unicode's rules, whatever the locale of the JVM.
+    count; an empty entity matches every non-null text.
     """
-    return F.contains(F.collate(_col(text), "UTF8_LCASE"), F.collate(_col(entity), "UTF8_LCASE"))
+    return F.contains(lower_case(text), lower_case(entity))
 
 
 def mentions(text: Column | str, entity: Column | str, literal: bool = False) -> Column:

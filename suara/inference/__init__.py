@@ -3,6 +3,7 @@
 from suara.inference.client import (
     SAFETY_OFF,
     BlockedError,
+    Declaration,
     ModelCallFailed,
     ModelClient,
     ModelError,
@@ -14,7 +15,9 @@ from suara.inference.client import (
 from suara.inference.policy import FAIL, KEEP, InferencePolicy
 from suara.inference.runner import ModelCall, run_model_calls
 from suara.inference.sentiment import (
+    SENTIMENT,
     SENTIMENT_FIELDS,
+    compare_sentiment,
     extract_structured,
     generate_text,
     render_extraction_prompt,
@@ -29,8 +32,10 @@ __all__ = [
     "FAIL",
     "KEEP",
     "SAFETY_OFF",
+    "SENTIMENT",
     "SENTIMENT_FIELDS",
     "BlockedError",
+    "Declaration",
     "InferencePolicy",
     "ModelCall",
     "ModelCallFailed",
@@ -42,6 +47,7 @@ __all__ = [
     "Request",
     "ServerError",
     "Timing",
+    "compare_sentiment",
     "extract_structured",
     "generate_text",
     "render_extraction_prompt",

@@ -59,14 +59,27 @@ BLOCK_NONE = "BLOCK_NONE"
 SAFETY_OFF: Mapping[str, str] = {c: BLOCK_NONE for c in HARM_CATEGORIES}
 
 
+@dataclass(frozen=True)
+class Declaration:
+    """A function that the model is offered: its name, what it does, and its parameters.
+
+    The parameters are all optional; a field's comment tells the model what it means.
+    """
+
+    name: str
+    description: str
+    fields: T.StructType
+
+
 @dataclass(frozen=True)
 class Request:
     """One attempt at one model request.
 
     ``call`` names the step (``classify``, ``extract``). A structured request carries the
-    ``function`` that the model is offered and its parameters' ``schema``. ``attempt`` counts from 0
-    within this request, earlier runs included where their counters are given; ``row_key`` identifies the input row, for logs and
-    idempotency keys.
+    name of the ``function`` that the model is offered, its ``description`` and its
+    parameters' ``schema``. ``attempt`` counts from 0 within this request, earlier runs
+    included where their counters are given; ``row_key`` identifies the input row, for logs
+    and idempotency keys.
     """
 
     prompt: str
@@ -77,6 +90,7 @@ class Request:
     options: Mapping[str, Any] = field(default_factory=dict)
     schema: Mapping[str, Any] | None = None
     function: str | None = None
+    description: str | None = None
 
 
 class ModelClient(Protocol):

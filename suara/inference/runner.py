@@ -4,7 +4,9 @@ The rows stay in Arrow end to end (``mapInArrow``), so input columns pass throug
 unchanged, 64-bit ids included, and only the prompt crosses into Python objects.
 Each task makes one client, one throttle and optionally a thread pool, re-slices
 the incoming Arrow batches into batches of at most ``policy.max_batch`` rows, and
-runs every row's calls in order: a failed call stops that row's later calls.
+runs every row's calls in order: a failed call stops that row's later calls of the same
+chain. With several requests in flight, the next batch starts before the slowest row of
+the last one has ended.
 
 Spark reruns this function whenever the plan is recomputed (a second action, a
 retried task), and every rerun calls the model again. Jobs therefore write or
@@ -15,6 +17,9 @@ from __future__ import annotations
 
 import logging
 import math
+import re
+import sys
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -28,6 +33,7 @@ from pyspark.sql import types as T
 from suara.functions.prompts import Template
 from suara.inference.client import (
     RETRYABLE,
+    Declaration,
     ModelCallFailed,
     ModelClient,
     PermanentError,
@@ -53,8 +59,11 @@ class ModelCall:
 
     The prompt comes from ``prompt_column``, or from ``template`` filled with the
     previous call's reply as ``{reply}``. A ``generate`` call writes its reply to
-    ``output``; an ``extract`` call offers ``function`` with the parameters ``fields`` and
-    writes one column per field. A null prompt skips the call and leaves its outputs null.
+    ``output``; an ``extract`` call offers ``declaration`` and writes one column per field of
+    it, named with ``prefix``. A null prompt skips the call and leaves its outputs null.
+
+    Calls of different ``chain`` know nothing of each other: neither replies nor failures of
+    one reach the other.
     """
 
     name: str
@@ -62,13 +71,14 @@ class ModelCall:
     prompt_column: str | None = None
     template: str | None = None
     output: str | None = None
-    fields: T.StructType | None = None
-    function: str | None = None
+    declaration: Declaration | None = None
+    prefix: str = ""
+    chain: str = ""
 
     def output_fields(self) -> list[T.StructField]:
         if self.kind == GENERATE:
             return [] if self.output is None else [T.StructField(self.output, T.StringType())]
-        return [T.StructField(f.name, f.dataType) for f in self.fields.fields]
+        return [T.StructField(self.prefix + f.name, f.dataType) for f in self.declaration.fields]
 
 
 def metrics_type(calls: Sequence[ModelCall]) -> T.StructType:
@@ -86,6 +96,8 @@ def row_key(columns: Sequence[str]):
     return F.hex(F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in columns]))
 
 
+_WHOLE = re.compile(r"[+-]?[0-9]{1,300}")
+
 _ARROW = {
     T.StringType: pa.string(),
     T.DoubleType: pa.float64(),
@@ -114,14 +126,16 @@ def coerce(value: Any, dt: T.DataType) -> Any:
         return None
     if isinstance(value, str):
         try:
-            value = float(value.strip())
+            # Whole numbers may have more digits than a float keeps.
+            value = int(value) if _WHOLE.fullmatch(value.strip()) else float(value.strip())
         except ValueError:
             return None
-    if not isinstance(value, (int, float)) or not math.isfinite(value):
+    if not isinstance(value, (int, float)) or not -math.inf < value < math.inf:
         return None
     if isinstance(dt, (T.IntegerType, T.LongType)):
-        return int(value) if float(value).is_integer() else None
-    return float(value)
+        bits = 31 if isinstance(dt, T.IntegerType) else 63
+        return int(value) if value == int(value) and -(1 << bits) <= value < 1 << bits else None
+    return float(value) if abs(value) <= sys.float_info.max else None
 
 
 def _rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -155,7 +169,7 @@ class _Task:
             self.timing, policy.throttle_delay, policy.throttle_window, policy.overload_ratio
         )
         self.schemas = {
-            c.name: function_schema(c.fields) for c in calls if c.kind == EXTRACT
+            c.name: function_schema(c.declaration.fields) for c in calls if c.kind == EXTRACT
         }
         self.templates = {c.name: Template(c.template) for c in calls if c.template is not None}
 
@@ -176,7 +190,8 @@ class _Task:
                 temperature=policy.temperature,
                 options=policy.request_options,
                 schema=self.schemas.get(call.name),
-                function=call.function,
+                function=call.declaration and call.declaration.name,
+                description=call.declaration and call.declaration.description,
             )
             try:
                 if call.kind == GENERATE:
@@ -204,11 +219,12 @@ class _Task:
         out: dict[str, Any] = {}
         attempts: list[int] = []
         throttled = 0.0
-        error = None
-        reply = None
+        errors: dict[str, str] = {}
+        replies: dict[str, str | None] = {}
         for call in self.calls:
             before = (earlier or {}).get(f"{call.name}_attempts") or 0
-            if error is not None:
+            reply = replies.get(call.chain)
+            if call.chain in errors:
                 attempts.append(before)
                 continue
             if call.prompt_column is not None:
@@ -217,13 +233,13 @@ class _Task:
                 prompt = None if reply is None else self.templates[call.name].format(reply=reply)
             if prompt is None:
                 attempts.append(before)
-                reply = None
+                replies[call.chain] = None
                 continue
             answer, n, err, waited = self.send(call, prompt, key, before)
             attempts.append(before + n)
             throttled += waited
             if err is not None:
-                error = f"{call.name}: {type(err).__name__}: {err}"
+                errors[call.chain] = error = f"{call.name}: {type(err).__name__}: {err}"
                 if self.policy.on_error == FAIL:
                     log.error(
                         "model request %r failed for row %s after %d attempts: %s",
@@ -232,13 +248,13 @@ class _Task:
                     raise ModelCallFailed(f"row {key}: {error}") from err
                 continue
             if call.kind == GENERATE:
-                reply = answer
+                replies[call.chain] = answer
                 if call.output is not None:
                     out[call.output] = answer
             else:
-                for f in call.fields.fields:
-                    out[f.name] = coerce(answer.get(f.name), f.dataType)
-        return out, error, attempts, throttled
+                for f in call.declaration.fields:
+                    out[call.prefix + f.name] = coerce(answer.get(f.name), f.dataType)
+        return out, "; ".join(errors.values()) or None, attempts, throttled
 
 
 def run_model_calls(
@@ -277,44 +293,41 @@ def run_model_calls(
     calls = tuple(calls)
     counted = METRICS in df.columns
 
+    def finished(table: pa.Table, results: list) -> Iterator[pa.RecordBatch]:
+        """The rows of a batch with what their calls gave."""
+        columns: list[list[Any]] = [[] for _ in new_fields]
+        for out, error, attempts, throttled in results:
+            counters = {f"{c.name}_attempts": a for c, a in zip(calls, attempts)}
+            counters |= {"throttled_secs": throttled, "failed": error is not None}
+            values = [out.get(f.name) for call in calls for f in call.output_fields()]
+            for column, value in zip(columns, [*values, error, sum(attempts), counters]):
+                column.append(value)
+        arrays = list(table.columns) + [pa.array(values, type=t) for values, t in zip(columns, arrow_types)]
+        schema = pa.schema(list(table.schema) + [pa.field(f.name, t) for f, t in zip(new_fields, arrow_types)])
+        yield from pa.Table.from_arrays(arrays, schema=schema).to_batches()
+
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = _Task(calls, client_factory(), policy)
         pool = ThreadPoolExecutor(policy.concurrency) if policy.concurrency > 1 else None
         try:
+            waiting: deque = deque()
             for table in _rebatch(batches, policy.max_batch):
                 keys = table.column(ROW_KEY).to_pylist()
                 prompts = {c: table.column(c).to_pylist() for c in prompt_columns}
                 earlier = table.column(METRICS).to_pylist() if counted else [None] * table.num_rows
-
-                def one(i: int):
-                    return task.score({c: prompts[c][i] for c in prompt_columns}, keys[i], earlier[i])
-
-                results = list(pool.map(one, range(table.num_rows)) if pool else map(one, range(table.num_rows)))
-                columns: list[list[Any]] = [[] for _ in new_fields]
-                for out, error, attempts, throttled in results:
-                    j = 0
-                    for call in calls:
-                        for f in call.output_fields():
-                            columns[j].append(out.get(f.name))
-                            j += 1
-                    columns[j].append(error)
-                    columns[j + 1].append(sum(attempts))
-                    columns[j + 2].append(
-                        dict(
-                            {f"{c.name}_attempts": a for c, a in zip(calls, attempts)},
-                            throttled_secs=throttled,
-                            failed=error is not None,
-                        )
-                    )
-                arrays = list(table.columns) + [
-                    pa.array(values, type=t) for values, t in zip(columns, arrow_types)
-                ]
-                yield from pa.Table.from_arrays(arrays, schema=pa.schema(
-                    list(table.schema) + [pa.field(f.name, t) for f, t in zip(new_fields, arrow_types)]
-                )).to_batches()
+                rows = [({c: prompts[c][i] for c in prompt_columns}, keys[i], earlier[i]) for i in range(table.num_rows)]
+                if pool is None:
+                    yield from finished(table, [task.score(*row) for row in rows])
+                    continue
+                waiting.append((table, [pool.submit(task.score, *row) for row in rows]))
+                if len(waiting) > 1:
+                    table, results = waiting.popleft()
+                    yield from finished(table, [r.result() for r in results])
+            for table, results in waiting:
+                yield from finished(table, [r.result() for r in results])
         finally:
             if pool is not None:
-                pool.shutdown(wait=False)
+                pool.shutdown(wait=False, cancel_futures=True)
             close = getattr(task.client, "close", None)
             if callable(close):
                 close()

@@ -22,20 +22,19 @@ from suara.functions.prompts import (
     GENERAL_TEMPLATE,
     render,
 )
-from suara.inference.client import ModelClient
+from suara.inference.client import Declaration, ModelClient
 from suara.inference.policy import FAIL, InferencePolicy
 from suara.inference.runner import EXTRACT, GENERATE, METRICS, ModelCall, run_model_calls
 from suara.schemas import CANDIDATE_COLUMNS, INFERENCE_ERROR
 
-#: Fields the extraction call asks for; both optional.
-#: What the model reports through a function call, and the name of that function.
-SENTIMENT_FUNCTION = "report_sentiment"
+#: What the model reports through a function call; both fields are optional.
 SENTIMENT_FIELDS = T.StructType(
     [
         T.StructField("sentiment", T.StringType(), metadata={"comment": "label: positif, negatif or netral"}),
         T.StructField("score", T.DoubleType(), metadata={"comment": "number from -1 to 1 that goes with the label"}),
     ]
 )
+SENTIMENT = Declaration("report_sentiment", "Report the sentiment that an analysis of a text found.", SENTIMENT_FIELDS)
 
 PROMPT = "_prompt"
 REPLY = "_reply"
@@ -80,18 +79,17 @@ def generate_text(
 def extract_structured(
     df: DataFrame,
     client_factory: Callable[[], ModelClient],
-    fields: T.StructType = SENTIMENT_FIELDS,
-    function: str = SENTIMENT_FUNCTION,
+    declaration: Declaration = SENTIMENT,
     prompt: str = "extraction_prompt",
     policy: InferencePolicy | None = None,
     key_columns: Sequence[str] = CANDIDATE_COLUMNS,
 ) -> DataFrame:
-    """Offer ``fields`` as a function schema and add them, typed; no defaults applied.
+    """Offer a declared function and add its fields, typed; no defaults applied.
 
     A field is null when the model leaves it out or gives a value of another kind,
     and every field is null when the prompt is null (no request is sent).
     """
-    call = ModelCall("extract", EXTRACT, prompt_column=prompt, fields=fields, function=function)
+    call = ModelCall("extract", EXTRACT, prompt_column=prompt, declaration=declaration)
     return run_model_calls(
         df, [call], client_factory, policy or InferencePolicy(), key_columns,
         error_column=None, attempts_column=None, metrics_column=None,
@@ -137,7 +135,7 @@ def score_sentiment(
     prompted = df.withColumn(PROMPT, render(template, columns, null_text))
     calls = [
         ModelCall("classify", GENERATE, prompt_column=PROMPT, output=REPLY),
-        ModelCall("extract", EXTRACT, template=extraction_template, fields=SENTIMENT_FIELDS, function=SENTIMENT_FUNCTION),
+        ModelCall("extract", EXTRACT, template=extraction_template, declaration=SENTIMENT),
     ]
     if once_per_prompt:
         prompted = prompted.drop(METRICS)
@@ -181,6 +179,35 @@ def _observe_requests(df: DataFrame, observation) -> DataFrame:
     )
 
 
+def compare_sentiment(
+    df: DataFrame,
+    client_factory: Callable[[], ModelClient],
+    policy: InferencePolicy | None = None,
+    template: str = GENERAL_TEMPLATE,
+    entity_template: str = ENTITY_TEMPLATE,
+    extraction_template: str = EXTRACTION_TEMPLATE,
+    null_text: str = "None",
+    key_columns: Sequence[str] = CANDIDATE_COLUMNS,
+) -> DataFrame:
+    """Score every row twice, in general and toward its entity, in one pass.
+
+    Adds ``general_sentiment``, ``general_score``, ``entity_sentiment`` and ``entity_score``.
+    The two scorings are chains of their own: a failed request of one leaves the other as
+    it is. Errors are kept as ``inference_error`` unless the policy fails the job.
+    """
+    columns = {"text": "text", "entity": "entity"}
+    prompted, calls = df, []
+    for chain, words in (("general", template), ("entity", entity_template)):
+        prompted = prompted.withColumn(f"_{chain}_prompt", render(words, columns, null_text))
+        calls += [
+            ModelCall(f"{chain}_classify", GENERATE, prompt_column=f"_{chain}_prompt", chain=chain),
+            ModelCall(f"{chain}_extract", EXTRACT, template=extraction_template, declaration=SENTIMENT, prefix=f"{chain}_", chain=chain),
+        ]
+    scored = run_model_calls(prompted, calls, client_factory, policy or InferencePolicy(), key_columns, None, None, None)
+    label = {f"{c}_sentiment": F.coalesce(f"{c}_sentiment", F.lit(INFERENCE_ERROR)) for c in ("general", "entity")}
+    return scored.withColumns(label).drop("_general_prompt", "_entity_prompt")
+
+
 def score_entity_sentiment(
     df: DataFrame,
     client_factory: Callable[[], ModelClient],

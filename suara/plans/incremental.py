@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -88,11 +88,15 @@ def score_new_candidates(
 
 
 class VersionedTable:
-    """A Parquet table kept as folders ``v=<n>``; the newest committed one is current."""
+    """A Parquet table kept as folders ``v=<n>``; the newest committed one is current.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``partition_by`` names columns by whose values each version's files are laid out.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.partition_by = list(partition_by)
         self.files = Files(spark)
 
     def _numbers(self) -> list[int]:
@@ -112,7 +116,10 @@ class VersionedTable:
     def write(self, df: DataFrame) -> int:
         """Commit ``df`` as the next version; returns its number."""
         version = (self._numbers() or [0])[-1] + 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/v={version}")
+        if self.partition_by:
+            # Few files a partition: small ones take one each, large ones are split.
+            df = df.hint("rebalance", *self.partition_by)
+        df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.path}/v={version}")
         return version
 
     def merge(self, source: DataFrame, keys=CANDIDATE_COLUMNS) -> int:

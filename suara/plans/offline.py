@@ -7,6 +7,8 @@ default templates of :mod:`suara.functions.prompts` in production.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from suara.clients.digest import DigestClient
 from suara.inference.policy import InferencePolicy
 
@@ -15,7 +17,7 @@ ENTITY = 'Classify toward "{entity}": {text}'
 EXTRACTION = "Extract: {reply}"
 
 
-def client(fail_on_zero: bool = True) -> DigestClient:
+def client(fail_on_zero: bool | Collection[str] = True) -> DigestClient:
     """A digest client; with ``fail_on_zero`` False it never fails a request."""
     return DigestClient(fail_on_zero=fail_on_zero)
 

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from suara.inference.policy import FAIL
+from suara.operators import attention as A
 from suara.plans import offline
 from suara.plans.jobs import JobResult, quarantine_folder, score_posts_job, set_aside
-from suara.schemas import PLATFORMS, SCORED_COLUMNS
+from suara.plans.named_output import score_posts_to_files
+from suara.plans.publish import publish
+from suara.schemas import PLATFORMS, POST_ID_TYPES, SCORED_COLUMNS, scored_schema
 from suara.session import scratch_path
 from suara.sources.tables import choose_platform, read_periods, read_platform_posts
 
@@ -89,6 +92,29 @@ def score_all_platforms(spark: SparkSession, tables_dir: str, root: str | None =
     return out
 
 
+def publish_scored_posts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """All platforms scored and published with their posts' facts, as the table reads back."""
+    root = root or scratch_path(spark, "published")
+    posts = {p: read_platform_posts(spark, tables_dir, p) for p in PLATFORMS}
+    return publish(score_all_platforms(spark, tables_dir, root), posts, f"{root}/published")
+
+
+def negative_post_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.negative_post_alerts(publish_scored_posts(spark, tables_dir))
+
+
+def top_negative_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return A.top_negative_posts(publish_scored_posts(spark, tables_dir), k)
+
+
+def period_sentiment_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.period_sentiment_change(publish_scored_posts(spark, tables_dir), read_periods(spark, tables_dir))
+
+
+def words_in_negative_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.words_in_negative_posts(score_all_platforms(spark, tables_dir))
+
+
 def score_entity_sentiment_batched(
     spark: SparkSession, tables_dir: str, name: str = "twitter", path: str | None = None,
     min_batch: int = 50, max_batch: int = 1000,
@@ -104,6 +130,29 @@ def score_entity_sentiment_batched(
     return result.rows.withColumn("post_id", F.col("post_id").cast("string"))
 
 
+def run_platform_job_to_files(spark: SparkSession, tables_dir: str, name: str, root: str | None = None, **kwargs) -> JobResult:
+    """The scoring job for platform ``name``, written with the options in ``writer``."""
+    choice = choose_platform(name)
+    posts = kwargs.pop("posts", None)
+    if posts is None:
+        posts = read_platform_posts(spark, tables_dir, choice.table_platform)
+    return score_posts_to_files(
+        spark, posts, read_periods(spark, tables_dir), choice,
+        root or scratch_path(spark, "files"), kwargs.pop("client_factory", None) or offline.client(), offline.policy(spark),
+        template=offline.GENERAL, extraction_template=offline.EXTRACTION, **kwargs,
+    )
+
+
+def score_posts_with_writer_options(
+    spark: SparkSession, tables_dir: str, root: str | None = None, writer: dict | None = None
+) -> DataFrame:
+    """Instagram scored into four named gzip files; each row with the name of its file."""
+    writer = writer or {"suffix": ".json.gz", "num_shards": 4}
+    result = run_platform_job_to_files(spark, tables_dir, "instagram", root, writer=writer)
+    rows = spark.read.schema(scored_schema(POST_ID_TYPES["instagram"])).json(result.output)
+    return rows.select("*", F.col("_metadata.file_name").alias("file_name"))
+
+
 def inference_throttle(
     spark: SparkSession, tables_dir: str, delay: float = 5.0, window: float = 60.0, partitions: int | None = None,
 ) -> DataFrame:

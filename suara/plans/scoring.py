@@ -7,16 +7,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from suara.clients.digest import DigestFieldsClient
 from suara.clients.faults import FlakyClient
 from suara.inference import sentiment as S
-from suara.inference.client import SAFETY_OFF
+from suara.inference.client import SAFETY_OFF, Declaration
 from suara.inference.policy import FAIL
 from suara.inference.timing import RecordingTiming
+from suara.operators import evaluation as E
 from suara.operators import quality as Q
 from suara.operators import reports as R
+from suara.operators.mentions import monitored_entities, posts_by_named_entity
 from suara.plans import offline
-from suara.plans.selection import platform_candidates
+from suara.plans.selection import platform_candidates, union_platform_candidates
 from suara.schemas import CANDIDATE_COLUMNS, PLATFORMS, SCORED_COLUMNS
 from suara.sources.tables import choose_platform, read_periods, read_platform_posts
 
@@ -117,6 +121,50 @@ def score_each_prompt_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_candidates(spark, _candidates(spark, tables_dir), once_per_prompt=True)
 
 
+def score_every_mentioned_entity(spark: SparkSession, tables_dir: str, posts: DataFrame | None = None) -> DataFrame:
+    """Twitter posts scored toward each monitored entity they name; any model error fails the job.
+
+    ``posts`` replaces the twitter table.
+    """
+    posts = read_platform_posts(spark, tables_dir, "twitter") if posts is None else posts
+    named = posts_by_named_entity(posts, monitored_entities(read_periods(spark, tables_dir)))
+    return S.score_entity_sentiment(
+        named, offline.client(fail_on_zero=False), offline.policy(spark, on_error=FAIL), template=offline.ENTITY,
+        extraction_template=offline.EXTRACTION, key_columns=["post_id", "text", "entity"],
+    )
+
+
+def compare_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where general and targeted sentiment of all platforms' candidates differ."""
+    compared = S.compare_sentiment(
+        union_platform_candidates(spark, tables_dir), offline.client(fail_on_zero=["general_classify"]), offline.policy(spark),
+        template=offline.GENERAL, entity_template=offline.ENTITY, extraction_template=offline.EXTRACTION,
+    )
+    return E.scorer_differences(compared)
+
+
+#: What to look for in posts that complain, as the model is told.
+COMPLAINT = Declaration(
+    "get_complaint",
+    "get the complaint",
+    T.StructType(
+        [
+            T.StructField("product", T.StringType(), metadata={"comment": "product meant"}),
+            T.StructField("ticket", T.LongType(), metadata={"comment": "ticket number"}),
+            T.StructField("urgent", T.BooleanType(), metadata={"comment": "needs an answer today"}),
+        ]
+    ),
+)
+
+
+def extract_declared_fields(spark: SparkSession, tables_dir: str, declaration: Declaration = COMPLAINT) -> DataFrame:
+    """The declared fields of every facebook candidate, one request each."""
+    candidates = platform_candidates(spark, tables_dir, "facebook")
+    prompted = S.render_prompt(candidates, "Extract: {text}", name="extraction_prompt")
+    found = S.extract_structured(prompted, DigestFieldsClient(), declaration, policy=offline.policy(spark))
+    return found.drop("extraction_prompt")
+
+
 def label_score_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.label_score_consistency(score_sentiment(spark, tables_dir))
 

@@ -216,14 +216,11 @@ def written_files(spark, path: str, with_bytes: bool = False) -> DataFrame:
     """One row per data file under ``path``: file_name, records and optionally bytes.
 
     Records are counted by Spark reading the files (compressed ones are decoded by
-    their extension); sizes come from the file metadata.
+    their extension), sizes and names come from the folder's listing, so that files without
+    records are there too.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_size").alias("bytes"),
-    )
-    agg = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("records"), F.first("bytes").alias("bytes")
-    )
-    cols = ["file_name", "records"] + (["bytes"] if with_bytes else [])
-    return agg.select(*[F.col(c).cast("bigint") if c != "file_name" else F.col(c) for c in cols])
+    listed = [(n, size) for n, is_dir, size in Files(spark).visible(path) if not is_dir]
+    names = spark.createDataFrame(listed, "file_name string, bytes bigint")
+    lines = spark.read.text(path).groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count("*").alias("records"))
+    out = names.join(lines, "file_name", "left").withColumn("records", F.coalesce("records", F.lit(0)))
+    return out.select("file_name", "records", *(["bytes"] if with_bytes else []))

@@ -11,7 +11,7 @@ from suara.clients.faults import CountingClient, FlakyClient, count_by_call
 from suara.inference.client import SAFETY_OFF
 from suara.inference.policy import FAIL, InferencePolicy
 from suara.inference.runner import EXTRACT, GENERATE, ModelCall, _Task
-from suara.inference.sentiment import SENTIMENT_FIELDS, generate_text, score_sentiment
+from suara.inference.sentiment import SENTIMENT, generate_text, score_sentiment
 from suara.inference.throttle import AdaptiveThrottle
 from suara.inference.timing import RecordingTiming
 
@@ -19,7 +19,7 @@ GENERAL = "Classify: {text}"
 EXTRACTION = "Extract: {reply}"
 CALLS = (
     ModelCall("classify", GENERATE, prompt_column="p", output="reply"),
-    ModelCall("extract", EXTRACT, template=EXTRACTION, fields=SENTIMENT_FIELDS),
+    ModelCall("extract", EXTRACT, template=EXTRACTION, declaration=SENTIMENT),
 )
 
 
@@ -165,7 +165,7 @@ def test_clients_get_the_function_name_and_field_descriptions(spark, texts):
             return "netral"
 
         def extract(self, request):
-            assert request.function == "report_sentiment"
+            assert request.function == "report_sentiment" and "sentiment" in request.description
             assert all(p["description"] for p in request.schema["properties"].values())
             return {"sentiment": "netral", "score": 0.1}
 
@@ -203,6 +203,9 @@ def test_extracted_values_are_typed():
     assert coerce(float("nan"), T.DoubleType()) is None
     assert coerce(3, T.StringType()) is None
     assert coerce("netral", T.StringType()) == "netral"
+    assert coerce("9007199254740993", T.LongType()) == coerce(9007199254740993, T.LongType()) == 9007199254740993
+    assert coerce("3.0", T.LongType()) == 3 and coerce(3.5, T.LongType()) is None
+    assert coerce(2**63, T.LongType()) is None and coerce("1" * 400, T.DoubleType()) is None
 
 
 def test_thread_pool_gives_the_same_rows(spark, texts):
