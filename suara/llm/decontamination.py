@@ -1,4 +1,4 @@
-"""Benchmark decontamination: n-gram seeds find passages, local alignment scores them."""
+"""Benchmark decontamination: rare n-gram seeds find passages, local alignment scores them."""
 
 from __future__ import annotations
 
@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from suara.llm.words import plain_words
 
-#: Words of a seed; short items, which few edits leave without such a run, have shorter ones.
+#: Most words of a seed.
 SEED_WORDS = 3
 #: Shares of words are compared with this tolerance, as 0.6 * 10 and the like are not exact.
 ROUNDING = 1e-9
-#: Test items that are broadcast at once; larger benchmarks go over the documents in blocks.
-ITEMS_AT_ONCE = 50_000
+#: Test items that are broadcast at once, and their characters in all; larger benchmarks go over the documents in blocks.
+ITEMS_AT_ONCE, ITEM_CHARS_AT_ONCE = 20_000, 20_000_000
 #: Documents searched at once; bounds the memory that their seeds take.
 DOCS_AT_ONCE = 50
+#: Stands between documents; no word has this byte.
 BETWEEN = b"\xff"
 
 
@@ -41,13 +42,13 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Test items as word ids, with the n-grams to look for in documents.
+    """Test items as word ids, with the rare n-grams by which to look for them in documents.
 
-    All of an item's n-grams are looked for, as any of them may be the one left in an edited
-    copy. An alignment of ``e`` edits and ``m`` matching words has at least
-    ``m - (width - 1) * (e + 1)`` n-grams in common with the item, and these lie at most ``e``
-    places apart once their offsets in the item are taken off. Passages with fewer cannot
-    reach the least score, so leaving them out loses nothing.
+    An alignment of ``e`` edits and ``m`` matching words has at least
+    ``m - (width - 1) * (e + 1)`` n-grams of the item. So a copy worth finding has ``needed`` of
+    an item's ``n`` n-grams, whichever they are, and one of the ``n - needed + 1`` rarest is
+    always among them. Only these are seeds. A phrase that many items or documents share is
+    hardly ever one, and no copy is missed for it.
     """
 
     def __init__(self, items: list[tuple], min_words: int, min_score: float):
@@ -58,17 +59,15 @@ class ItemIndex:
             if words:
                 self.names.append(name)
                 self.words.append(np.array([self.known.setdefault(w, len(self.known) - 1) for w in words]))
-        if len(self.known) ** SEED_WORDS >= 1 << 63:
-            raise ValueError("too many different words in one block of test items")
         self.length = np.array([*map(len, self.words)], np.int64)
         self.least = np.where(self.length < min_words, 1.0, min_score)
         self.edits = np.floor((1 - self.least) * self.length + ROUNDING).astype(np.int64)
-        self.needed = np.ceil(self.least * self.length - ROUNDING).clip(1).astype(np.int64)
-        width = np.ones(len(self.words), np.int64)
-        for n in range(2, SEED_WORDS + 1):
-            shared = np.ceil((n - 1) * (self.least * self.length - 1) - (n - 2) * self.length - ROUNDING)
-            width[shared > 0], self.needed[shared > 0] = n, shared[shared > 0]
-        self.seeds = [self._postings(n, np.flatnonzero(width == n)) for n in np.unique(width).tolist()]
+        self.keys, self.postings = [], []
+        for width in range(1, SEED_WORDS + 1):
+            grams = [self.grams(words, width)[0] for words in self.words]
+            self.keys.append(np.unique(np.concatenate([*grams, np.empty(0, np.uint64)])))
+        self.width = np.ones(len(self.words), np.int64)
+        self.needed = np.ones(len(self.words), np.int64)
 
     @classmethod
     def restored(cls, state: dict) -> ItemIndex:
@@ -77,23 +76,67 @@ class ItemIndex:
         vars(index).update(state)
         return index
 
-    def _postings(self, width: int, items: np.ndarray) -> tuple:
-        """Width, sorted n-grams, first posting and count of each, and the postings' items and offsets."""
-        grams = [self.grams(self.words[i], width) for i in items]
-        sizes = [*map(len, grams)]
-        keys, item = np.concatenate(grams), np.repeat(items, sizes)
-        offset = np.concatenate([*map(np.arange, sizes)])
-        order = np.argsort(keys, kind="stable")
-        return width, *np.unique(keys[order], return_index=True, return_counts=True), item[order], offset[order]
-
-    def grams(self, ids: np.ndarray, width: int) -> np.ndarray:
-        """A number for each run of ``width`` ids; -1 where a word is in no item."""
+    def count(self, ids: np.ndarray, counts: list[np.ndarray]) -> None:
+        """Add the occurrences of the items' n-grams in documents to ``counts``."""
+        for width, (keys, count) in enumerate(zip(self.keys, counts), 1):
+            _, which = self.looked_up(ids, width, keys)
+            count += np.bincount(which, minlength=len(keys))
+
+    def choose_seeds(self, counts: list[np.ndarray]) -> None:
+        """Take each item's rarest n-grams of the width that meets documents least often.
+
+        ``counts`` has the occurrences of each width's n-grams in the documents. What a seed
+        costs is its occurrences times the items that have it.
+        """
+        best = np.full(len(self.words), np.inf)
+        chosen: list = [None] * len(self.words)
+        for width, (keys, count) in enumerate(zip(self.keys, counts), 1):
+            places = [np.searchsorted(keys, self.grams(words, width)[0]) for words in self.words]
+            cost = count * np.bincount(np.concatenate([*places, np.empty(0, np.int64)]), minlength=len(keys))
+            words = np.ceil(self.least * self.length - ROUNDING)
+            needed = words if width == 1 else np.ceil((width - 1) * (self.least * self.length - 1) - (width - 2) * self.length - ROUNDING)
+            for i in np.flatnonzero((needed > 0) & (self.length >= width)).tolist():
+                own = places[i]
+                rarest = np.argsort(cost[own], kind="stable")[: len(own) - int(needed[i]) + 1]
+                total = cost[own[rarest]].sum()
+                # Of equal ones the wider n-grams are the surer sign of a copy.
+                if total <= best[i]:
+                    # What no document has cannot lead to one.
+                    rarest = rarest[count[own[rarest]] > 0]
+                    best[i], self.width[i], self.needed[i], chosen[i] = total, width, max(1, needed[i]), (own[rarest], rarest)
+        for width, keys in enumerate(self.keys, 1):
+            items = [i for i in np.flatnonzero(self.width == width).tolist() if chosen[i] is not None]
+            which = np.concatenate([*(chosen[i][0] for i in items), np.empty(0, np.int64)])
+            offset = np.concatenate([*(chosen[i][1] for i in items), np.empty(0, np.int64)])
+            item = np.repeat(np.array(items, np.int64), [len(chosen[i][0]) for i in items])
+            order = np.argsort(which, kind="stable")
+            if len(order):
+                used, first, copies = np.unique(which[order], return_index=True, return_counts=True)
+                self.postings.append((width, keys[used], first, copies, item[order], offset[order]))
+        self.keys = []
+
+    def grams(self, ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each run of ``width`` ids, and whether all its words are in items.
+
+        Equal runs have equal numbers. Different ones may too, by a chance that only costs an
+        alignment more.
+        """
         n = max(0, len(ids) - width + 1)
-        out, good = np.zeros(n, np.int64), np.ones(n, bool)
+        out, good = np.zeros(n, np.uint64), np.ones(n, bool)
         for i in range(width):
-            out = out * len(self.known) + ids[i : i + n]
+            out = (out ^ (out >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + ids[i : i + n].astype(np.uint64)
             good &= ids[i : i + n] >= 0
-        return np.where(good, out, -1)
+        return out, good
+
+    def looked_up(self, ids: np.ndarray, width: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``ids`` whose n-grams are among the sorted ``keys``, and which ones they are."""
+        grams, good = self.grams(ids, width)
+        places = np.flatnonzero(good)
+        if not len(keys):
+            return places[:0], places[:0]
+        which = np.minimum(np.searchsorted(keys, grams[places]), len(keys) - 1)
+        hit = keys[which] == grams[places]
+        return places[hit], which[hit]
 
     def document_ids(self, texts: list) -> np.ndarray:
         """Word ids of several texts, each followed by -2; -1 is a word that no item has."""
@@ -104,14 +147,10 @@ class ItemIndex:
         return np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
 
     def find(self, ids: np.ndarray) -> np.ndarray:
-        """Place in ``ids``, item, and where the item would start, for every n-gram in common."""
+        """Place in ``ids``, item, and where the item would start, for every seed found."""
         found = [np.empty((3, 0), np.int64)]
-        for width, keys, first, count, item, offset in self.seeds:
-            grams = self.grams(ids, width)
-            places = np.flatnonzero(grams >= 0)
-            which = np.minimum(np.searchsorted(keys, grams[places]), len(keys) - 1)
-            hit = keys[which] == grams[places]
-            places, which = places[hit], which[hit]
+        for width, keys, first, count, item, offset in self.postings:
+            places, which = self.looked_up(ids, width, keys)
             copies = count[which]
             posting = np.repeat(first[which] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
             places = np.repeat(places, copies)
@@ -125,12 +164,6 @@ class ItemIndex:
         text = np.searchsorted(ends, places)
         order = np.lexsort((start, item, text))
         text, item, start = text[order], item[order], start[order]
-        last = np.arange(len(item)) + self.needed[item] - 1
-        inside = np.flatnonzero(last < len(item))
-        last = last[inside]
-        enough = (text[last] == text[inside]) & (item[last] == item[inside])
-        enough &= start[last] - start[inside] <= self.edits[item[inside]]
-        text, item, start = text[inside[enough]], item[inside[enough]], start[inside[enough]]
         if not len(item):
             return
         apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(start) > self.length[item[1:]])
@@ -142,9 +175,12 @@ class ItemIndex:
             begin = 0 if t == 0 else int(ends[t - 1]) + 1
             low = max(begin, start[a] - self.edits[i])
             passage = ids[low : min(int(ends[t]), start[b - 1] + len(words) + self.edits[i])]
-            # No alignment can score more than the passage has words of the item.
+            # No alignment can score more than the passage has words of the item, nor without the n-grams needed.
             if np.isin(passage, words).sum() < least * len(words):
                 continue
+            width = int(self.width[i])
+            if np.isin(self.grams(passage, width)[0], self.grams(words, width)[0]).sum() < self.needed[i]:
+                continue
             score, end = align(words, passage)
             share = score / len(words)
             if share >= least and share > best.get((t, i), (0,))[0]:
@@ -154,11 +190,37 @@ class ItemIndex:
             yield t, i, *found
 
 
+def _occurrences(rows: DataFrame, index: ItemIndex) -> list[np.ndarray]:
+    """How often each n-gram of the items stands in all documents, by width."""
+    import pyarrow as pa
+
+    sizes = [*map(len, index.keys)]
+    if not sum(sizes):
+        return [np.zeros(n, np.int64) for n in sizes]
+    ready = rows.sparkSession.sparkContext.broadcast(vars(index))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = ItemIndex.restored(ready.value)
+        counts = [np.zeros(n, np.int64) for n in sizes]
+        for batch in batches:
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                index.count(index.document_ids(batch.column(0).slice(at, DOCS_AT_ONCE).to_pylist()), counts)
+        flat = np.concatenate(counts)
+        gram = np.flatnonzero(flat)
+        yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(flat[gram])], names=["gram", "n"])
+
+    found = rows.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(sum(sizes), np.int64)
+    counts[found["gram"].to_numpy()] = found["n"].to_numpy()
+    return np.split(counts, np.cumsum(sizes)[:-1])
+
+
 def find_contamination(
     docs: DataFrame,
     items: DataFrame,
     min_score: float = 0.6,
     min_words: int = 8,
+    least_words: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
@@ -166,15 +228,16 @@ def find_contamination(
 ) -> DataFrame:
     """Test items found in documents, also edited ones: one row per document and item.
 
-    Words are compared in lower case without punctuation. An item's seeds are all its runs of
-    three words (fewer in short items). Where a document has as many of them close together
-    as any copy of ``min_score`` must, the passage is aligned with the whole item, so that no
-    such copy is missed. ``score`` is the Smith-Waterman score per word of the item, 1 for an
+    Words are compared in lower case without punctuation. An item's seeds are its rarest runs
+    of up to three words in all of the documents, as many as it takes for any copy of
+    ``min_score`` to have one. Where a seed stands in a document, the passage around it is
+    aligned with the whole item, so that no such copy is missed. ``score`` is the Smith-Waterman score per word of the item, 1 for an
     exact copy; rows have at least ``min_score``. ``first_word`` and ``last_word`` bound the
     passage (words from 0).
 
     Of items under ``min_words`` words only exact copies of all their words are found, since
     chance would find edited ones; an item of one word is found wherever that word stands.
+    Items of fewer than ``least_words`` words are not looked for.
     Items without words are never found, and null texts hold none. Repeated documents and
     items each give rows. Other columns are ignored.
     """
@@ -184,14 +247,17 @@ def find_contamination(
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     item_rows = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
-    blocks = max(1, -(-item_rows.count() // ITEMS_AT_ONCE))
+    size, chars = item_rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    blocks = max(1, -(-size // ITEMS_AT_ONCE), -(-chars // ITEM_CHARS_AT_ONCE))
     out = StructType.fromDDL("score double, first_word long, last_word long")
     out = StructType([rows.schema["id"], item_rows.schema["item"], *out])
     item_type = to_arrow_type(item_rows.schema["item"].dataType)
     found = None
     for block in range(blocks):
         own = item_rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        index = ItemIndex(sorted(map(tuple, own.collect()), key=str), min_words, min_score)
+        taken = [tuple(r) for r in own.collect() if least_words <= 1 or len(plain_words(r.text)) >= least_words]
+        index = ItemIndex(sorted(taken, key=str), min_words, min_score)
+        index.choose_seeds(_occurrences(rows, index))
         ready = docs.sparkSession.sparkContext.broadcast(vars(index))
 
         def search(batches: Iterator[pa.RecordBatch], ready=ready) -> Iterator[pa.RecordBatch]:

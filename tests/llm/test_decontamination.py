@@ -2,7 +2,8 @@ import random
 
 import numpy as np
 
-from suara.llm.decontamination import align, find_contamination
+from suara.llm.decontamination import ItemIndex, align, find_contamination
+from suara.llm.words import plain_words
 from tests.llm.texts import ODD, documents, prose
 
 
@@ -82,3 +83,54 @@ def test_empty_tables_and_repeated_rows(spark):
     assert find_contamination(docs.limit(0), items(spark, [text])).collect() == []
     assert find_contamination(docs, items(spark, [text]).limit(0)).collect() == []
     assert [r.doc_id for r in find_contamination(docs, items(spark, [text])).collect()] == [4, 4]
+
+
+def test_search_equals_aligning_everything(spark):
+    """Random edits of all strengths over few words, so that chance finds some items as well."""
+    rng = random.Random(11)
+    tests = [prose(rng, rng.choice((3, 7, 8, 9, 12, 20, 35)), 60) for _ in range(60)]
+    texts = []
+    for _ in range(150):
+        words = rng.choice(tests).split()
+        for _ in range(rng.randrange(len(words) // 2 + 1)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = [prose(rng, 1, 60)] * rng.randrange(2)
+        texts.append(f"{prose(rng, 15, 60)} {' '.join(words)} {prose(rng, 15, 60)}")
+    ids: dict[bytes, int] = {}
+    named = lambda text: np.array([ids.setdefault(w, len(ids)) for w in plain_words(text)])  # the same words, the same ids
+    expected = set()
+    for i, test in enumerate(tests):
+        for d, text in enumerate(texts):
+            share = align(named(test), named(text))[0] / len(named(test))
+            if share >= (0.6 if len(named(test)) >= 8 else 1) - 1e-9:
+                expected.add((d, i, round(share, 6)))
+    found = find_contamination(documents(spark, texts), items(spark, tests)).collect()
+    assert {(r.doc_id, r.item_id, round(r.score, 6)) for r in found} == expected and len(expected) > 100
+
+
+def test_common_phrases_are_no_seeds():
+    """A phrase that begins a third of the items and stands in every document costs nothing."""
+    rng = random.Random(12)
+    phrase = "which of the following is"
+    tests = [(i, f"{phrase} {prose(rng, 7, 30000)}" if i % 3 == 0 else prose(rng, 12, 30000)) for i in range(3000)]
+    index = ItemIndex(tests, 8, 0.6)
+    ids = index.document_ids([f"{prose(rng, 500, 30000)} {phrase} {prose(rng, 500, 30000)}" for _ in range(50)])
+    counts = [np.zeros(len(keys), np.int64) for keys in index.keys]
+    index.count(ids, counts)
+    index.choose_seeds(counts)
+    assert index.find(ids).shape[1] < 3000
+
+
+def test_items_may_have_any_number_of_different_words():
+    tests = [(i, " ".join(f"w{i}x{j}" for j in range(60))) for i in range(36_000)]
+    index = ItemIndex(tests, 8, 0.6)
+    ids = index.document_ids([f"a {tests[7][1]} b"])
+    counts = [np.zeros(len(keys), np.int64) for keys in index.keys]
+    index.count(ids, counts)
+    index.choose_seeds(counts)
+    assert [(index.names[i], score) for _, i, score, _, _ in index.matches(ids)] == [(7, 1.0)]
+
+
+def test_short_items_can_be_left_out(spark):
+    found = find_contamination(documents(spark, ["yes it is so"]), items(spark, ["Yes", "it is so"]), least_words=3)
+    assert [r.item_id for r in found.collect()] == [1]

@@ -27,7 +27,7 @@ def test_only_the_documents_with_test_items_go(spark, scratch):
     rng = random.Random(2)
     item, clean, other = (prose(rng, 60) for _ in range(3))
     docs = documents(spark, [f"{clean} {item}", clean, other, item, None], [None, None, 3, 3, 4])
-    saved(spark.createDataFrame([("t1", item), (None, None)], "item_id string, text string"), scratch, "benchmark")
+    saved(spark.createDataFrame([("t1", item), ("yes", clean.split()[0]), (None, None)], "item_id string, text string"), scratch, "benchmark")
     kept = P.remove_benchmark_leaks(spark, saved(docs, scratch), scratch)
     assert kept.columns == docs.columns
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, clean), (3, other), (4, None)}
