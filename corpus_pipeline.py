@@ -17,6 +17,9 @@ from suara.llm.queries import SOURCE_LEVELS, read_table
 from suara.llm.simhash import near_duplicate_groups
 from suara.session import scratch_path
 
+#: Words from which a test item removes the documents that hold it.
+LEAST_ITEM_WORDS = 8
+
 
 def document_key() -> Column:
     """``key``: id and text, so that a missing or reused id harms no other document."""
@@ -43,8 +46,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no test item."""
-    found = find_contamination(docs.select(document_key(), "text"), read_table(spark, sf_dir, "benchmark"), id_col="key")
+    """Documents that hold no test item of ``LEAST_ITEM_WORDS`` words or more; shorter ones stand anywhere by chance."""
+    items = read_table(spark, sf_dir, "benchmark")
+    found = find_contamination(docs.select(document_key(), "text"), items, least_words=LEAST_ITEM_WORDS, id_col="key")
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     return rows.join(found.select("key").distinct(), "key", "left_anti").select("row.*")
 
