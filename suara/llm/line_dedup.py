@@ -1,8 +1,8 @@
-"""Removal of repeated runs of lines, by suffixes of line sequences ranked line by line."""
+"""Removal of repeated runs of lines, by a suffix order of line sequences from prefix doubling."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suara.llm.frames import cut
@@ -16,41 +16,82 @@ WORD = CONTENT + "+"
 def _rank(suffixes: DataFrame, by: list[str]) -> DataFrame:
     """Rank suffixes by the columns ``by``: equal ones get the first place that has them.
 
-    Only suffixes that share their rank stay; a prefix that occurs once cannot begin a
-    repeated run, nor can a longer one.
+    Only suffixes that share their rank stay, since what occurs once begins no repeated run.
+    The ranks are computed first: Spark then splits the suffixes of a very frequent one.
     """
-    first = suffixes.groupBy(*by).agg(F.min("place").alias("rank"), F.count("*").alias("copies"))
-    return suffixes.join(first.where("copies > 1").drop("copies"), by).drop(*by)
+    ranks = suffixes.groupBy(*by).agg(F.min("place").alias("rank"), F.max("place").alias("last"))
+    return suffixes.join(cut(ranks.where("rank < last").drop("last")), by).drop(*by)
+
+
+def _at(places: DataFrame, lines_on: Column | int, name: str) -> DataFrame:
+    """The ranks ``name`` of the suffixes, by the place so many lines before them."""
+    place = F.struct(F.col("place.doc").alias("doc"), (F.col("place.line") - lines_on).alias("line"))
+    return places.select(place.alias("place"), F.col("rank").alias(name))
+
+
+def suffix_ranks(lines: DataFrame) -> list[DataFrame]:
+    """Ranks of all suffixes by their first 1, 2, 4, ... lines, until no two share a prefix.
+
+    ``lines`` has ``place`` (a struct of ``doc`` and line number ``line``) and columns that
+    together name the line. A prefix of twice the length is ranked by the ranks of its halves.
+    """
+    ranks = [cut(_rank(lines, [c for c in lines.columns if c != "place"]).distinct())]
+    while not ranks[-1].isEmpty():
+        halves = ranks[-1].withColumnRenamed("rank", "own").join(_at(ranks[-1], 1 << len(ranks) - 1, "next"), "place")
+        ranks.append(cut(_rank(halves, ["own", "next"])))
+    return ranks
+
+
+def common_prefix_intervals(ranks: list[DataFrame]) -> DataFrame:
+    """Groups of suffixes with a longest common prefix: ``first`` place, ``size`` in lines, ``place``.
+
+    A row says that the run of ``size`` lines at ``place`` also stands at ``first``, the
+    earliest place of the group. The lengths are found from the longest ranks down: a group
+    is parted by the ranks of what follows its prefix. Parts of several suffixes go on as
+    groups with the longer prefix, and of each part the first suffix stands for it in the group
+    that was parted. So the groups never have more than twice the suffixes in all.
+    """
+    groups = None
+    for level in reversed(range(len(ranks) - 1)):
+        step, own = 1 << level, ranks[level]
+        # Suffixes that share still more lines have their groups already; one stands for each.
+        longer = ranks[level + 1].select("place", F.col("rank").alias("longer"))
+        new = own.join(longer, "place", "left").where("longer IS NULL OR longer = place")
+        new = new.select(F.col("rank").alias("first"), F.lit(step).alias("size"), "place")
+        if groups is None:
+            groups = cut(new)
+            continue
+        after = F.struct(F.col("place.doc").alias("doc"), (F.col("place.line") + F.col("size")).alias("line"))
+        next_rank = own.select(F.col("place").alias("after"), F.col("rank").alias("next"))
+        followed = groups.withColumn("after", after).join(next_rank, "after", "left")
+        # Without a shared rank a suffix is a part of its own.
+        followed = followed.withColumn("part", F.struct(F.isnull("next").alias("alone"), F.coalesce("next", "place").alias("by"))).drop("after", "next")
+        parts = followed.groupBy("first", "size", "part").agg(F.min("place").alias("lead"), F.max("place").alias("last"))
+        parts = cut(parts)
+        shared = parts.where("NOT part.alone AND lead < last").drop("last")
+        grown = followed.join(shared, ["first", "size", "part"]).select(F.col("lead").alias("first"), (F.col("size") + step).alias("size"), "place")
+        groups = cut(grown.unionAll(parts.select("first", "size", "lead")).unionAll(new))
+    return ranks[0].select(F.col("rank").alias("first"), F.lit(1).alias("size"), "place") if groups is None else groups
 
 
 def repeated_runs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Runs that also start at an earlier place: ``doc``, first ``line`` and number of lines ``size``.
-
-    They have ``min_lines`` lines, or fewer with ``min_words`` words in all. ``lines`` has
-    ``place`` (a struct of ``doc`` and line number ``line``), ``words`` and further columns
-    that together name the line. Suffixes are ranked by their first line; then the rank of
-    one line more comes from the ranks of a suffix and the next one, until suffixes are
-    ordered to the depth of ``min_lines``. Every depth on the way is needed for the runs
-    with many words. Suffixes of one rank are the intervals whose common prefix has at least
-    that length. Longer runs are unions of such intervals, so a deeper order would not
-    change what repeats.
+    """Lines that an earlier place has too, as runs apart: ``doc``, first ``line`` and ``size``.
+
+    Each place's longest run that also starts earlier counts if it has ``min_lines`` lines, or
+    ``min_words`` words in all. ``lines`` is as for :func:`suffix_ranks`, with ``words``.
     """
-    names = [c for c in lines.columns if c not in ("place", "words")]
-    ranked = _rank(lines, names).distinct().withColumn("own_words", F.col("words"))
-    found = None
-    for size in range(1, min_lines + 1):
-        if size > 1:
-            flat = ranked.select("place.doc", "place.line", "rank", "words", "own_words")
-            later = flat.select("doc", (F.col("line") - 1).alias("line"), F.col("rank").alias("next"), F.col("words").alias("more"))
-            pairs = flat.withColumnRenamed("rank", "own").join(later, ["doc", "line"])
-            words = (F.col("own_words") + F.col("more")).alias("words")
-            ranked = _rank(pairs.select(F.struct("doc", "line").alias("place"), "own", "next", words, "own_words"), ["own", "next"])
-        if size < min_lines:
-            ranked = cut(ranked)
-        again = ranked.where("place != rank" if size == min_lines else (F.col("words") >= min_words) & F.expr("place != rank"))
-        again = again.select("place.doc", "place.line", F.lit(size).alias("size"))
-        found = again if found is None else found.unionAll(again)
-    return found
+    ranks = suffix_ranks(lines.drop("words"))
+    copies = common_prefix_intervals(ranks).where("place != first")
+    longest = copies.groupBy("place").agg(F.max("size").alias("size")).select("place.doc", "place.line", "size")
+    short = longest.where(F.col("size") < min_lines).withColumn("at", F.explode(F.expr("sequence(line, line + size - 1)")))
+    words = lines.select("place.doc", F.col("place.line").alias("at"), "words").join(ranks[0].select("place.doc", F.col("place.line").alias("at")), ["doc", "at"], "left_semi")
+    wordy = short.join(words.distinct(), ["doc", "at"]).groupBy("doc", "line", "size").agg(F.sum("words").alias("words"))
+    runs = longest.where(F.col("size") >= min_lines).unionAll(wordy.where(F.col("words") >= min_words).drop("words"))
+    # Runs overlap; of each only what goes beyond the earlier ones of its document is left.
+    before = Window.partitionBy("doc").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.greatest("line", F.coalesce(F.max(F.col("line") + F.col("size")).over(before), F.lit(0)))
+    apart = runs.withColumn("begin", begin).where("begin < line + size")
+    return apart.select("doc", F.col("begin").alias("line"), F.expr("line + size - begin").alias("size"))
 
 
 def drop_repeated_lines(

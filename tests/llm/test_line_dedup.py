@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from suara.llm.line_dedup import drop_repeated_lines
+from suara.llm.line_dedup import _rank, common_prefix_intervals, drop_repeated_lines, suffix_ranks
 from tests.llm.texts import ODD, by_id, documents
 
 
@@ -35,6 +36,51 @@ def test_short_runs_with_many_words_equal_brute_force(spark, size):
     assert [found[i].text for i in range(len(texts))] == brute_force(texts, size)
 
 
+def test_intervals_give_the_longest_earlier_runs_of_a_suffix_array(spark):
+    rng = random.Random(7)
+    docs = [[rng.choice("aab") for _ in range(rng.randrange(1, 25))] for _ in range(25)]
+    docs += [docs[3] * 3, docs[3], docs[4][:5]]
+    suffixes = sorted((own[i:], (d, i)) for d, own in enumerate(docs) for i in range(len(own)))
+    longest = {}
+    for at, (suffix, place) in enumerate(suffixes):
+        for side in (range(at - 1, -1, -1), range(at + 1, len(suffixes))):
+            common = len(suffix)
+            for other, earlier in (suffixes[i] for i in side):
+                common = next((n for n, (x, y) in enumerate(zip(suffix[:common], other)) if x != y), min(common, len(other)))
+                if not common:
+                    break
+                if earlier < place:
+                    longest[place] = max(longest.get(place, 0), common)
+                    break
+    rows = [((d, i), name) for d, own in enumerate(docs) for i, name in enumerate(own)]
+    lines = spark.createDataFrame(rows, "place struct<doc:int,line:int>, name string")
+    found = {}
+    for r in common_prefix_intervals(suffix_ranks(lines)).where("place != first").collect():
+        (d, i), (e, j) = r.place, r.first
+        assert docs[d][i : i + r.size] == docs[e][j : j + r.size] and len(docs[d]) >= i + r.size
+        found[d, i] = max(found.get((d, i), 0), r.size)
+    assert found == longest
+
+
+def test_a_very_frequent_line_is_split_among_tasks(spark):
+    """Half of all lines are the same one; no task of a join gets them all."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 60_000, 1, 8).selectExpr("struct(sha2(string(id), 256) AS doc, 0 AS line) AS place", "if(id % 2 = 0, -1, id % 9000) AS name")
+        ranked = _rank(rows, ["name"])
+        sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 60_000 and max(sizes) < 15_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_a_paragraph_on_one_line_stays_once(spark):
     passage, short = " ".join(f"word{i}" for i in range(50)), "a short line"
     texts = [f"first\n{passage}\n{short}", f"{short}\nsecond\n{passage}", passage]
