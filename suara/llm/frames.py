@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from suara.session import checkpoint_dir
+from suara.session import checkpoint_dir, scratch_path
 
 #: Texts handed to a compute function at once; bounds a task's memory beside its longest text.
 TEXTS_AT_ONCE = 1000
@@ -64,6 +64,18 @@ def cut(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """A frame written once as a table in the shared checkpoint folder, and read from there.
+
+    For rounds of joins: Spark plans with the table's true size, while a checkpoint hands on
+    an estimate that multiplies from join to join until planning never ends. It also forgets
+    how the rows were partitioned, which would keep it from splitting frequent keys later.
+    """
+    path = scratch_path(frame.sparkSession, "stored")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def sample_by_hash(rows: DataFrame, group: str, value: str, per_group: int) -> DataFrame:
     """Up to ``per_group`` different values of each group, those with the smallest hashes.
 

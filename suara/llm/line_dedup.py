@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from suara.llm.frames import cut
+from suara.llm.frames import stored
 
 #: A line break before a line with content; blank lines stay with the line above them.
 LINE_END = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
@@ -20,7 +20,7 @@ def _rank(suffixes: DataFrame, by: list[str]) -> DataFrame:
     The ranks are computed first: Spark then splits the suffixes of a very frequent one.
     """
     ranks = suffixes.groupBy(*by).agg(F.min("place").alias("rank"), F.max("place").alias("last"))
-    return suffixes.join(cut(ranks.where("rank < last").drop("last")), by).drop(*by)
+    return suffixes.join(stored(ranks.where("rank < last").drop("last")), by).drop(*by)
 
 
 def _at(places: DataFrame, lines_on: Column | int, name: str) -> DataFrame:
@@ -35,10 +35,10 @@ def suffix_ranks(lines: DataFrame) -> list[DataFrame]:
     ``lines`` has ``place`` (a struct of ``doc`` and line number ``line``) and columns that
     together name the line. A prefix of twice the length is ranked by the ranks of its halves.
     """
-    ranks = [cut(_rank(lines, [c for c in lines.columns if c != "place"]).distinct())]
+    ranks = [stored(_rank(lines, [c for c in lines.columns if c != "place"]).distinct())]
     while not ranks[-1].isEmpty():
         halves = ranks[-1].withColumnRenamed("rank", "own").join(_at(ranks[-1], 1 << len(ranks) - 1, "next"), "place")
-        ranks.append(cut(_rank(halves, ["own", "next"])))
+        ranks.append(stored(_rank(halves, ["own", "next"])))
     return ranks
 
 
@@ -59,7 +59,7 @@ def common_prefix_intervals(ranks: list[DataFrame]) -> DataFrame:
         new = own.join(longer, "place", "left").where("longer IS NULL OR longer = place")
         new = new.select(F.col("rank").alias("first"), F.lit(step).alias("size"), "place")
         if groups is None:
-            groups = cut(new)
+            groups = stored(new)
             continue
         after = F.struct(F.col("place.doc").alias("doc"), (F.col("place.line") + F.col("size")).alias("line"))
         next_rank = own.select(F.col("place").alias("after"), F.col("rank").alias("next"))
@@ -67,10 +67,10 @@ def common_prefix_intervals(ranks: list[DataFrame]) -> DataFrame:
         # Without a shared rank a suffix is a part of its own.
         followed = followed.withColumn("part", F.struct(F.isnull("next").alias("alone"), F.coalesce("next", "place").alias("by"))).drop("after", "next")
         parts = followed.groupBy("first", "size", "part").agg(F.min("place").alias("lead"), F.max("place").alias("last"))
-        parts = cut(parts)
+        parts = stored(parts)
         shared = parts.where("NOT part.alone AND lead < last").drop("last")
         grown = followed.join(shared, ["first", "size", "part"]).select(F.col("lead").alias("first"), (F.col("size") + step).alias("size"), "place")
-        groups = cut(grown.unionAll(parts.select("first", "size", "lead")).unionAll(new))
+        groups = stored(grown.unionAll(parts.select("first", "size", "lead")).unionAll(new))
     return ranks[0].select(F.col("rank").alias("first"), F.lit(1).alias("size"), "place") if groups is None else groups
 
 
@@ -123,7 +123,7 @@ def drop_repeated_lines(
     words = F.regexp_count(content, F.lit(WORD)).alias("words")
     runs = repeated_runs(lines.select(F.struct("doc", "line").alias("place"), words, *names), min_lines, min_words)
     gone = runs.select("doc", F.explode(F.sequence("line", F.col("line") + F.col("size") - 1)).alias("line"))
-    gone = cut(gone.groupBy("doc").agg(F.collect_set("line").alias("gone")))
+    gone = stored(gone.groupBy("doc").agg(F.collect_set("line").alias("gone")))
 
     joined = rows.join(gone, "doc", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
     places = F.when(F.size("pieces") > 0, F.sequence(F.lit(0), F.size("pieces") - 1))
