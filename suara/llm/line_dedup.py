@@ -121,7 +121,9 @@ def drop_repeated_lines(
     # Two hashes of 64 bits name a line; one would collide among billions of lines.
     names = [F.xxhash64(content).alias("name"), F.xxhash64(F.reverse(content)).alias("name2")]
     words = F.regexp_count(content, F.lit(WORD)).alias("words")
-    runs = repeated_runs(lines.select(F.struct("doc", "line").alias("place"), words, *names), min_lines, min_words)
+    # Splitting the texts costs more than reading their lines' names again.
+    named = stored(lines.select(F.struct("doc", "line").alias("place"), words, *names))
+    runs = repeated_runs(named, min_lines, min_words)
     gone = runs.select("doc", F.explode(F.sequence("line", F.col("line") + F.col("size") - 1)).alias("line"))
     gone = stored(gone.groupBy("doc").agg(F.collect_set("line").alias("gone")))
 

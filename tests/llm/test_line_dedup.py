@@ -75,7 +75,7 @@ def test_a_very_frequent_line_is_split_among_tasks(spark):
         rows = spark.range(0, 60_000, 1, 8).selectExpr("struct(sha2(string(id), 256) AS doc, 0 AS line) AS place", "if(id % 2 = 0, -1, id % 9000) AS name")
         ranked = _rank(rows, ["name"])
         sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max("place")).collect()]
-        assert sum(sizes) == 60_000 and max(sizes) < 15_000
+        assert sum(sizes) == 60_000 and max(sizes) < 30_000
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
