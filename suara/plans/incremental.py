@@ -90,13 +90,15 @@ def score_new_candidates(
 class VersionedTable:
     """A Parquet table kept as folders ``v=<n>``; the newest committed one is current.
 
-    ``partition_by`` names columns by whose values each version's files are laid out.
+    ``partition_by`` names columns by whose values each version's files are laid out. Such a
+    version without rows has no files, so it can be read only with a ``schema``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), schema: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self.schema = schema
         self.files = Files(spark)
 
     def _numbers(self) -> list[int]:
@@ -111,7 +113,8 @@ class VersionedTable:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"{self.path} holds no committed version")
-        return self.spark.read.parquet(f"{self.path}/v={versions[-1]}")
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(f"{self.path}/v={versions[-1]}")
 
     def write(self, df: DataFrame) -> int:
         """Commit ``df`` as the next version; returns its number."""

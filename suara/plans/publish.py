@@ -20,8 +20,19 @@ PUBLISHED_COLUMNS = ("platform", *SCORED_COLUMNS, *FACTS)
 LAYOUT = ("platform", "posting_month")
 
 
-def published_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, partition_by=LAYOUT)
+SCHEMA = (
+    "platform string, post_id string, text string, entity string, keyword string, search_term string, author_id string, "
+    "sentiment string, score double, post_date date, likes long, shares long, url string, username string, posting_month int"
+)
+
+
+def published_table(spark: SparkSession, path: str, with_run: bool = False) -> VersionedTable:
+    """The table at ``path``; ``with_run``: its rows also say which update brought them."""
+    return VersionedTable(spark, path, partition_by=LAYOUT, schema=SCHEMA + ", first_run int" * with_run)
+
+
+def with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("posting_month", F.date_format("post_date", "yyyyMM").cast("int"))
 
 
 def publish(scored: DataFrame, posts: Mapping[str, DataFrame], path: str) -> DataFrame:
@@ -35,5 +46,5 @@ def publish(scored: DataFrame, posts: Mapping[str, DataFrame], path: str) -> Dat
     facts = post_facts(observations(posts)).checkpoint()
     rows = with_facts(scored, facts)
     table = published_table(spark, path)
-    table.write(rows.withColumn("posting_month", F.date_format("post_date", "yyyyMM").cast("int")))
+    table.write(with_month(rows))
     return table.read().select(*PUBLISHED_COLUMNS)

@@ -6,18 +6,24 @@ session's checkpoint folder is used, since that is the folder the cluster shares
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from suara.inference.policy import FAIL
 from suara.operators import attention as A
+from suara.operators.facts import observations, post_facts
 from suara.plans import offline
 from suara.plans.jobs import JobResult, quarantine_folder, score_posts_job, set_aside
 from suara.plans.named_output import score_posts_to_files
 from suara.plans.publish import publish
+from suara.plans.quota import score_within_daily_quota as score_by_day
+from suara.plans.selection import union_platform_candidates
+from suara.plans.updates import update_published
 from suara.schemas import PLATFORMS, POST_ID_TYPES, SCORED_COLUMNS, scored_schema
-from suara.session import scratch_path
+from suara.session import scratch_path, stored
 from suara.sources.tables import choose_platform, read_periods, read_platform_posts
 
 
@@ -99,6 +105,33 @@ def publish_scored_posts(spark: SparkSession, tables_dir: str, root: str | None
     return publish(score_all_platforms(spark, tables_dir, root), posts, f"{root}/published")
 
 
+def update_published_posts(
+    spark: SparkSession, tables_dir: str, root: str | None = None, cuts: Sequence[str] = ("2024-03-01", "2024-05-01")
+) -> DataFrame:
+    """The published table, built up by one update for each span of ``scraped_at`` between ``cuts``."""
+    root, periods = root or scratch_path(spark, "updated"), read_periods(spark, tables_dir)
+    span, out = F.lit(1), None
+    for cut in cuts:
+        span = span + F.coalesce(F.col("scraped_at") >= F.lit(cut).cast("timestamp_ntz"), F.lit(False)).cast("int")
+    for run in range(1, len(cuts) + 2):
+        posts = {p: read_platform_posts(spark, tables_dir, p).where(span == run) for p in PLATFORMS}
+        out = update_published(
+            posts, periods, root, run, offline.client(), offline.policy(spark),
+            template=offline.GENERAL, extraction_template=offline.EXTRACTION,
+        )
+    return out
+
+
+def score_within_daily_quota(spark: SparkSession, tables_dir: str, root: str | None = None, quota: int | None = None) -> DataFrame:
+    """All platforms' candidates scored day by day; without a ``quota`` the texts are spread over eight days."""
+    posts = {p: read_platform_posts(spark, tables_dir, p) for p in PLATFORMS}
+    return score_by_day(
+        stored(union_platform_candidates(spark, tables_dir)), stored(post_facts(observations(posts))),
+        root or scratch_path(spark, "quota"), offline.client(), offline.policy(spark), quota,
+        template=offline.GENERAL, extraction_template=offline.EXTRACTION,
+    )
+
+
 def negative_post_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.negative_post_alerts(publish_scored_posts(spark, tables_dir))
 
