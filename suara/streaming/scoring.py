@@ -33,14 +33,16 @@ def stream_scores(
     """Score each batch's new candidates and append them under ``output/batch=<id>``.
 
     Deduplication state sends every candidate to the model once, when first seen.
-    A batch whose folder is already committed is skipped when replayed after a
-    restart, so committed candidates are never scored or written twice.
+    A batch is marked in ``output/_batches`` once it is written. A marked batch is skipped when
+    replayed after a restart, so its candidates are never scored or written twice; what a
+    stopped one left is replaced, even where a store shows folders before they are complete.
     """
     policy = policy or InferencePolicy()
     files = Files(stream.sparkSession)
 
     def score_batch(candidates: DataFrame, batch_id: int) -> None:
-        if files.exists(f"{output}/{BATCH}={batch_id}"):
+        mark = f"{output}/_batches/{batch_id}"
+        if files.exists(mark):
             # Replayed after a restart: run the batch without the model so the
             # deduplication state still commits this batch.
             candidates.write.format("noop").mode("overwrite").save()
@@ -57,6 +59,7 @@ def stream_scores(
             .partitionBy(BATCH)
             .json(output)
         )
+        files.write_text(mark, "")
 
     writer = (
         new_candidates(stream, require_mention)
