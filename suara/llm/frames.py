@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from suara.session import checkpoint_dir, scratch_path
+from suara.session import checkpoint_dir
 
 #: Texts handed to a compute function at once; bounds a task's memory beside its longest text.
 TEXTS_AT_ONCE = 1000
-#: Groups (labels, languages) that a sample may have.
+#: Groups (labels, languages) that a sample has at most.
 MAX_GROUPS = 1000
 
 Compute = Callable[[list], dict]
@@ -64,29 +64,15 @@ def cut(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """A frame written once as a table in the shared checkpoint folder, and read from there.
-
-    For rounds of joins: Spark plans with the table's true size, while a checkpoint hands on
-    an estimate that multiplies from join to join until planning never ends. It also forgets
-    how the rows were partitioned, which would keep it from splitting frequent keys later.
-    """
-    path = scratch_path(frame.sparkSession, "stored")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def sample_by_hash(rows: DataFrame, group: str, value: str, per_group: int) -> DataFrame:
+def sample_by_hash(rows: DataFrame, group: str, value: str, per_group: int, groups: int = MAX_GROUPS) -> DataFrame:
     """Up to ``per_group`` different values of each group, those with the smallest hashes.
 
     The groups' sizes first set a limit on the hash which about four times as many rows meet,
-    so that a large group does not send all its rows to the task that ranks them. There may
-    be at most ``MAX_GROUPS`` groups, which keeps the broadcast sizes small.
+    so that a large group does not send all its rows to the task that ranks them. Only the
+    ``groups`` largest groups are sampled, which keeps the broadcast sizes small.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("size"))
-    found = sizes.limit(MAX_GROUPS + 1).collect()
-    if len(found) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups to sample")
+    found = sizes.orderBy(F.desc("size"), group).limit(groups).collect()
     # A join that Spark plans as a shuffle would deal all rows by group before thinning them.
     known = F.broadcast(rows.sparkSession.createDataFrame(found, sizes.schema))
     place = F.xxhash64(value)

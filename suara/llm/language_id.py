@@ -85,13 +85,17 @@ class LanguageModel:
 
 
 def training_sample(docs: DataFrame, per_language: int, chars: int, text_col: str, lang_col: str) -> list:
-    """Up to ``per_language`` slices of ``chars`` characters a language, chosen by hash."""
+    """Up to ``per_language`` slices of ``chars`` characters a language, chosen by hash.
+
+    Tags beyond the ``MAX_LANGUAGES`` most frequent ones are not learned: a column with that
+    many holds typing errors, and the model must stay small enough for every task.
+    """
     text, lang = F.col(text_col), F.col(lang_col)
     start = F.lit(1) + F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.length(text) - chars, F.lit(1))).cast("int")
     rows = docs.where(text.isNotNull() & lang.isNotNull() & (lang != UNKNOWN)).select(
         lang.alias("lang"), F.substring(text, start, F.lit(chars)).alias("text")
     )
-    return sorted(map(tuple, sample_by_hash(rows, "lang", "text", per_language).collect()))
+    return sorted(map(tuple, sample_by_hash(rows, "lang", "text", per_language, MAX_LANGUAGES).collect()))
 
 
 def train_language_model(

@@ -88,12 +88,14 @@ def mix_sources(
     replaced. Documents without words cannot count toward a budget and are left out.
     Repeated rows share a place in the order and stay or go together.
     """
-    names = list(levels)
-    added = {c.lower() for c in [*names, "n_tokens", "epoch"]}
+    added = {c.lower() for c in [*levels, "n_tokens", "epoch"]}
+    # Within the plan the levels have names that none of its columns has.
+    names = [f"_level_{i}" for i in range(len(levels))]
+    weights = {name: weights.get(level, {}) for name, level in zip(names, levels)}
     own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]
     marked = docs.select(
         F.struct(*own).alias("row"),
-        *[F.coalesce(F.expr(e).cast("string"), F.lit("unknown")).alias(n) for n, e in levels.items()],
+        *[F.coalesce(F.expr(e).cast("string"), F.lit("unknown")).alias(n) for n, e in zip(names, levels.values())],
         count_words(text_col).alias("n_tokens"),
         F.xxhash64(F.col(id_col).cast("string"), F.col(text_col)).alias("key"),
     ).where("n_tokens > 0")
@@ -125,6 +127,6 @@ def mix_sources(
 
     chosen = marked.join(cut(plan.join(stop, names, "left")), names)
     uses = F.col("whole") + F.coalesce(place <= F.col("stop"), F.lit(False)).cast("int")
-    return chosen.where(uses > 0).select(
-        "row.*", *names, "n_tokens", F.explode(F.sequence(F.lit(0), (uses - 1).cast("int"))).alias("epoch")
-    )
+    named = [F.col(name).alias(level) for name, level in zip(names, levels)]
+    epochs = F.explode(F.sequence(F.lit(0), (uses - 1).cast("int"))).alias("epoch")
+    return chosen.where(uses > 0).select("row.*", *named, "n_tokens", epochs)

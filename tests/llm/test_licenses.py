@@ -31,14 +31,27 @@ def test_phrases_equal_brute_force(spark):
         assert set(row.base_labels.split(",")) <= set(row.labels.split(",")) | {""} and 0 <= row.score <= 1
 
 
-def test_each_template_is_found_in_a_file_also_edited_and_never_in_prose(spark):
-    labels = list(TEMPLATES)
+def test_each_passage_is_found_in_a_file_also_edited_and_never_in_prose(spark):
+    passages = [(label, text) for label, own in TEMPLATES.items() for text, _ in own]
     code = "int main() { return the software of this license; } // free use and copy of any form\n"
-    texts = [f"{code}/* {TEMPLATES[label][0]} */\n{code * 20}" for label in labels]
+    texts = [f"{code}/* {text} */\n{code * 20}" for _, text in passages]
     texts += [code * 30, "Permission was granted to copy the form, free of charge, by the public"]
-    words = TEMPLATES["bsd"][0].split()
+    words = TEMPLATES["bsd"][0][0].split()
     texts.append(" ".join([*words[:9], "extra", *words[10:]]))
     found = by_id(scan_licenses(documents(spark, texts)))
-    for i, label in enumerate(labels):
-        assert label in found[i].labels.split(","), label
-    assert [found[len(labels) + i].labels for i in range(3)] == ["", "", "bsd"]
+    for i, (label, text) in enumerate(passages):
+        assert found[i].labels == label, text
+    assert [found[len(passages) + i].labels for i in range(3)] == ["", "", "bsd"]
+
+
+def test_licences_that_are_only_named_do_not_count(spark):
+    texts = [
+        "a work licensed under version 3 of the GNU Affero General Public License into a single combined work",
+        "use the GNU Lesser General Public License instead of this License",
+        "Secondary License means either the GNU General Public License, Version 2.0, the GNU Lesser General Public License",
+        "Copyright 2020. All rights reserved. SPDX-License-Identifier: BSD-3-Clause",
+        "Copyright 2020. All rights reserved.",
+    ]
+    found = by_id(scan_licenses(documents(spark, texts)))
+    assert [found[i].labels for i in range(5)] == ["", "", "", "bsd", "all-rights-reserved"]
+    assert scan_licenses(documents(spark, texts).limit(0)).count() == 0

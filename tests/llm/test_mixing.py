@@ -61,3 +61,11 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     assert mix_sources(docs.limit(0), LEVELS, {}).collect() == []
     with pytest.raises(ValueError):
         mix_sources(docs, LEVELS, {"domain": {"s": 0}})
+
+
+def test_levels_may_have_any_name(spark, corpus):
+    usual = mix_sources(corpus, LEVELS, {"origin": {"a1": 2.0}}, 500)
+    names = {"key": "left(source, 1)", "rest": "lang", "range": "source"}
+    odd = mix_sources(corpus, names, {"range": {"a1": 2.0}}, 500)
+    assert odd.columns[-5:] == ["key", "rest", "range", "n_tokens", "epoch"]
+    assert sorted(r.doc_id for r in odd.collect()) == sorted(r.doc_id for r in usual.collect())

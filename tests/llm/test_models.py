@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from suara.llm import queries
-from suara.llm.language_id import identify_languages, train_language_model
+from suara.llm.language_id import MAX_LANGUAGES, identify_languages, train_language_model, training_sample
 from suara.llm.quality_classifier import classify_quality, train_quality_network
 from tests.llm.texts import ODD, by_id, documents
 
@@ -46,3 +46,11 @@ def test_quality_of_odd_texts_and_of_a_late_passage(spark):
     assert found[6].score > 0.9 > 0.1 > found[7].score and found[8].score < found[6].score
     mean = documents(spark, ["x"]).limit(0)
     assert classify_quality(mean, train_quality_network([], 0.0)).agg(F.count("*")).first()[0] == 0
+
+
+def test_only_the_most_frequent_languages_are_learned(spark):
+    rows = spark.range(700).selectExpr("concat('typo', id) AS lang", "concat('text ', id) AS text")
+    rows = rows.unionByName(spark.range(20).selectExpr("'en' AS lang", "concat('more ', id) AS text"))
+    sample = training_sample(rows, 5, 100, "text", "lang")
+    languages = [lang for lang, _ in sample]
+    assert len(set(languages)) == MAX_LANGUAGES and languages.count("en") == 5
