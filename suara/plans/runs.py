@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from suara.clients.lexicon import LexiconClient
 from suara.inference.policy import FAIL
 from suara.operators import attention as A
 from suara.operators.facts import observations, post_facts
 from suara.plans import offline
 from suara.plans.jobs import JobResult, quarantine_folder, score_posts_job, set_aside
+from suara.plans.learned_labels import label_with_fewer_calls
 from suara.plans.named_output import score_posts_to_files
 from suara.plans.publish import publish
 from suara.plans.quota import score_within_daily_quota as score_by_day
@@ -132,6 +134,14 @@ def score_within_daily_quota(spark: SparkSession, tables_dir: str, root: str | N
     )
 
 
+def score_with_fewer_model_calls(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """All platforms' candidates labelled, most of them by what was learned from the model's answers."""
+    return label_with_fewer_calls(
+        stored(union_platform_candidates(spark, tables_dir)), root or scratch_path(spark, "learned"),
+        LexiconClient(), offline.policy(spark), template=offline.GENERAL, extraction_template=offline.EXTRACTION,
+    )
+
+
 def negative_post_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.negative_post_alerts(publish_scored_posts(spark, tables_dir))
 
