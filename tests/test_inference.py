@@ -1,5 +1,7 @@
 """The model-call runner: retries, backoff, throttling, error modes, batching, request counts."""
 
+import tracemalloc
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -81,6 +83,25 @@ def test_throttle_refuses_in_proportion_to_rejections():
     assert throttle.probability() == 0.0
 
 
+def test_throttle_memory_does_not_grow_with_the_request_rate():
+    timing = RecordingTiming()
+    throttle = AdaptiveThrottle(timing, window=60.0)
+
+    def size_after(requests):
+        tracemalloc.start()
+        for i in range(requests):
+            timing.clock += 30.0 / requests
+            throttle.record(i % 4 == 0)
+        size = tracemalloc.get_traced_memory()[0]
+        tracemalloc.stop()
+        return size
+
+    assert size_after(50_000) < 200_000
+    assert throttle.probability() == pytest.approx(0.5, abs=0.001)
+    timing.clock += 60.0
+    assert throttle.probability() == 0.0
+
+
 def test_permanent_errors_do_not_throttle():
     t, timing = task(DigestClient(), retries=0)
     for i in range(20):
