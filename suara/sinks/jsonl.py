@@ -27,6 +27,7 @@ import gzip
 import re
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -44,6 +45,11 @@ CODEC_EXTENSIONS = {"gzip": ".gz", "bzip2": ".bz2", "deflate": ".deflate", None:
 EMPTY = {"gzip": gzip.compress(b"", mtime=0), "bzip2": bz2.compress(b""), "deflate": zlib.compress(b""), None: b""}
 DEFAULT_TEMPLATE = "-SSSSS-of-NNNNN"
 SHARD = "shard"
+#: Byte caps up to which a task holds a whole file at once. Larger files are written line by
+#: line, each in a folder of its own first, which takes far longer for many files.
+HELD_BYTES = 8 << 20
+#: Renames that are under way at once.
+RENAMES = 16
 
 
 @dataclass
@@ -102,6 +108,25 @@ def _byte_capped_shards(cap: int):
     return assign
 
 
+def _whole_files(cap: int, max_records: int | None):
+    """Per task: join output lines to the contents of files that each stay within ``cap`` bytes."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines, used = [], 0
+        for batch in batches:
+            sizes = pc.binary_length(batch.column(0)).to_pylist()
+            for line, size in zip(batch.column(0).to_pylist(), sizes):
+                if lines and (used + size + 1 > cap or len(lines) == max_records):
+                    yield pa.RecordBatch.from_arrays([pa.array(["\n".join(lines)], pa.string())], names=["value"])
+                    lines, used = [], 0
+                lines.append(line)
+                used += size + 1
+        if lines:
+            yield pa.RecordBatch.from_arrays([pa.array(["\n".join(lines)], pa.string())], names=["value"])
+
+    return join
+
+
 def _check_target(files: Files, path: str, overwrite: bool) -> str:
     if overwrite:
         return "overwrite"
@@ -141,9 +166,22 @@ def write_jsonl(
         # answers of a model, then still puts each row into the same shard.
         df = df.repartition(num_shards, *([c for c in CANDIDATE_COLUMNS if c in df.columns] or df.columns))
 
+    in_folders = bool(max_bytes) and max_bytes > HELD_BYTES
     if max_bytes:
-        line = F.to_json(F.struct(*[F.col(c) for c in df.columns]), opts).alias("value")
-        lines = df.select(line).mapInArrow(
+        df = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), opts).alias("value"))
+    if max_bytes and not in_folders:
+        contents = df.mapInArrow(_whole_files(max_bytes, max_records), "value string")
+        contents.write.mode(mode).option("compression", codec or "none").option("maxRecordsPerFile", 1).text(path)
+        sources = []
+        for name, is_dir, size in files.visible(path):
+            if size <= len(EMPTY[codec]):
+                # Spark writes a file even if there are no rows at all.
+                files.delete_own(f"{path}/{name}")
+            elif not is_dir:
+                sources.append((f"{path}/{name}", name))
+        sources.sort(key=lambda source: _place(source[1]))
+    elif in_folders:
+        lines = df.mapInArrow(
             _byte_capped_shards(max_bytes),
             T.StructType([T.StructField("value", T.StringType()), T.StructField(SHARD, T.StringType())]),
         )
@@ -178,7 +216,7 @@ def write_jsonl(
         names = _rename(files, path, sources, final_suffix, shard_template)
     else:
         names = [n for _, n in sources]
-    if max_bytes:
+    if in_folders:
         for folder in {src.rsplit("/", 1)[0] for src, _ in sources}:
             files.delete_own(folder)
     return WriteResult(path, names)
@@ -194,21 +232,30 @@ def _shard_files(files: Files, path: str) -> list[tuple[str, str]]:
     return sorted(out, key=lambda item: item[1])
 
 
+def _place(name: str) -> tuple[str, int]:
+    """Sort key of Spark's part names, which end in ``-c<number of the task's file>``."""
+    task, _, number = name.split(".", 1)[0].rpartition("-c")
+    return task, int(number)
+
+
 def _rename(
     files: Files, path: str, sources: list[tuple[str, str]], suffix: str, template: str | None
 ) -> list[str]:
     """Move each (path, name) to ``path/<final name>`` in one rename; returns the names."""
     base = path.rstrip("/").rsplit("/", 1)[-1]
     total = len(sources)
-    out = []
+    out, moves = [], []
     for i, (src, name) in enumerate(sources):
         if template is not None:
             new = f"{base}{shard_name(template, i, total)}{suffix}"
         else:
             new = f"{name.split('.', 1)[0]}{suffix}"
         if src != f"{path}/{new}":
-            files.rename(src, f"{path}/{new}")
+            moves.append((src, f"{path}/{new}"))
         out.append(new)
+    with ThreadPoolExecutor(RENAMES) as pool:
+        for _ in pool.map(lambda move: files.rename(*move), moves):
+            pass
     return out
 
 

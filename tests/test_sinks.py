@@ -9,6 +9,7 @@ import zlib
 import pytest
 
 from suara.schemas import scored_schema
+from suara.sinks import jsonl
 from suara.sinks.jsonl import shard_name, write_jsonl
 from suara.sources.jsonl import read_jsonl
 
@@ -105,6 +106,26 @@ def test_max_bytes_is_a_soft_cap(spark, scored, scratch, cap):
     assert read_rows(spark, path) == sorted(ROWS + [("big", "y" * 3000, "Acme", "k", "s", "u", "netral", 0.0)])
 
 
+def test_small_files_need_no_folders_of_their_own(spark, scored, scratch, monkeypatch):
+    deleted = []
+    monkeypatch.setattr(jsonl.Files, "delete_own", lambda files, path: deleted.append(path))
+    write_jsonl(scored.coalesce(1), f"{scratch}/out", max_bytes=200, max_records=1, shard_template="-SSS")
+    assert deleted == []
+    names = data_files(f"{scratch}/out")
+    assert names == [f"out-{i:03d}.json" for i in range(len(ROWS))]
+    assert [json.loads(lines_of_file(f"{scratch}/out", n)[0])["post_id"] for n in names] == [r[0] for r in ROWS]
+
+
+@pytest.mark.parametrize("held", [0, 1 << 20])
+def test_byte_cap_of_large_and_small_files(spark, scored, scratch, monkeypatch, held):
+    monkeypatch.setattr(jsonl, "HELD_BYTES", held)
+    write_jsonl(scored, f"{scratch}/out", max_bytes=1000)
+    write_jsonl(scored.limit(0), f"{scratch}/none", max_bytes=1000)
+    assert read_rows(spark, f"{scratch}/out") == sorted(ROWS)
+    assert max(os.path.getsize(f"{scratch}/out/{n}") for n in data_files(f"{scratch}/out")) <= 1000
+    assert data_files(f"{scratch}/none") == []
+
+
 @pytest.mark.parametrize(
     "codec,suffix,opener,ext",
     [("gzip", ".json", gzip.open, ".gz"), ("bzip2", ".json", bz2.open, ".bz2"), ("auto", ".json.gz", gzip.open, ".gz")],
