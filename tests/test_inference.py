@@ -269,3 +269,10 @@ def test_latency_client_with_threads_keeps_rows(spark, texts):
     got = score_sentiment(texts, LatencyClient(DigestClient(), 0.005), policy, template=GENERAL,
                           extraction_template=EXTRACTION)
     assert rows_of(got) == sorted((r.post_id, *expected(r.text)) for r in texts.collect())
+
+
+def test_prompts_are_not_shuffled(spark, texts):
+    scored = score_sentiment(texts, DigestClient(), InferencePolicy(partitions=4), template=GENERAL, extraction_template=EXTRACTION)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    above, dealt = plan.split("RepartitionByExpression")
+    assert "_prompt" in above and "_prompt" not in dealt
