@@ -122,7 +122,7 @@ class VersionedTable:
         if self.partition_by:
             # Few files a partition: small ones take one each, large ones are split.
             df = df.hint("rebalance", *self.partition_by)
-        df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.path}/v={version}")
+        df.write.mode("errorifexists").option("compression", "zstd").partitionBy(*self.partition_by).parquet(f"{self.path}/v={version}")
         return version
 
     def merge(self, source: DataFrame, keys=CANDIDATE_COLUMNS) -> int:

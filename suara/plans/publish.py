@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from suara.operators.facts import FACTS, observations, post_facts, with_facts
 from suara.plans.incremental import VersionedTable
 from suara.schemas import SCORED_COLUMNS
-from suara.session import checkpoint_dir
+from suara.session import stored
 
 PUBLISHED_COLUMNS = ("platform", *SCORED_COLUMNS, *FACTS)
 LAYOUT = ("platform", "posting_month")
@@ -42,8 +42,7 @@ def publish(scored: DataFrame, posts: Mapping[str, DataFrame], path: str) -> Dat
     platform. Returns the published table read back, one row per row of ``scored``.
     """
     spark = scored.sparkSession
-    checkpoint_dir(spark)
-    facts = post_facts(observations(posts)).checkpoint()
+    facts = stored(post_facts(observations(posts)), "zstd")
     rows = with_facts(scored, facts)
     table = published_table(spark, path)
     table.write(with_month(rows))

@@ -50,13 +50,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/suara-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """A frame written once as a table in the shared checkpoint folder, and read from there.
 
     For rounds of joins: Spark plans with the table's true size, while a checkpoint hands on
     an estimate that multiplies from join to join until planning never ends. It also forgets
     how the rows were partitioned, which would keep it from splitting frequent keys later.
+    ``compression`` is the table's codec (default: the session's); zstd suits texts.
     """
     path = scratch_path(frame.sparkSession, "stored")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
