@@ -124,7 +124,7 @@ def stage_candidates(candidates: DataFrame, run: Run) -> None:
     rows = candidates.withColumn(CHUNK, chunk)
     if run.chunks > 1:
         rows = rows.hint("rebalance", CHUNK)
-    rows.write.mode("overwrite").partitionBy(CHUNK).parquet(run.staging)
+    rows.write.mode("overwrite").option("compression", "zstd").partitionBy(CHUNK).parquet(run.staging)
 
 
 def _find_run(runs: RunLog, files: Files, output: str, overwrite: bool) -> Run | None:
@@ -156,10 +156,10 @@ def read_output(spark: SparkSession, output: str, post_id_type=None) -> DataFram
     return rows.select(*SCORED_COLUMNS)
 
 
-def set_aside(posts: DataFrame, path: str) -> DataFrame:
+def set_aside(posts: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Write the post rows that the mention rule drops to ``path``; returns them read back."""
     rows = quarantine_dropped(posts)
-    rows.write.mode("overwrite").options(ignoreNullFields="false", **MICROSECONDS).json(path)
+    rows.write.mode("overwrite").option("compression", compression).options(ignoreNullFields="false", **MICROSECONDS).json(path)
     return posts.sparkSession.read.schema(rows.schema).options(**MICROSECONDS).json(path)
 
 
@@ -191,7 +191,7 @@ def score_posts_job(
     files of others, is an error unless ``overwrite``, which starts a new run and replaces
     all of it. ``output`` replaces the default folder ``<root>/<name>/alt/inference``; its
     quarantine then lies beside it. ``writer_options`` go to Spark's JSON writer, such as
-    ``compression`` or ``maxRecordsPerFile``.
+    ``compression``, which the quarantine has too, or ``maxRecordsPerFile``.
     ``report_issues`` counts the raw rows per data issue before scoring and logs
     them (one extra aggregation over the posts). ``once_per_prompt`` sends each
     distinct prompt once per run: chunks are then cut by the prompt's inputs (text,
@@ -225,7 +225,7 @@ def score_posts_job(
             raise FileNotFoundError(f"the candidates staged in {run.staging} are gone; pass overwrite to start afresh")
         stage_candidates(candidate_posts(posts, periods, require_mention=choice.requires_mention), run)
     if quarantine and choice.requires_mention and not (resumed and files.exists(f"{aside}/_SUCCESS")):
-        set_aside(posts, aside)
+        set_aside(posts, aside, (writer_options or {}).get("compression", "none"))
 
     present = sorted(int(n.split("=", 1)[1]) for n, is_dir, _ in files.visible(run.staging) if is_dir)
     pending = [k for k in present if k not in run.done]
