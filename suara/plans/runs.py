@@ -6,7 +6,7 @@ session's checkpoint folder is used, since that is the folder the cluster shares
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,12 +85,16 @@ def score_posts_by_platform_name(
     return rows.withColumn("post_id", F.col("post_id").cast("string"))
 
 
-def score_all_platforms(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+#: For files that only the next step reads: gzip files cannot be split, so they are kept small.
+COMPACT = {"compression": "gzip", "maxRecordsPerFile": "200000"}
+
+
+def score_all_platforms(spark: SparkSession, tables_dir: str, root: str | None = None, writer_options: Mapping[str, str] | None = None) -> DataFrame:
     """The four platform jobs under one root; their rows tagged with the platform."""
     root = root or scratch_path(spark, "all")
     out = None
     for platform in PLATFORMS:
-        rows = run_platform_job(spark, tables_dir, platform, root).rows
+        rows = run_platform_job(spark, tables_dir, platform, root, writer_options=writer_options).rows
         part = rows.select(
             F.lit(platform).alias("platform"),
             F.col("post_id").cast("string").alias("post_id"),
@@ -104,7 +108,7 @@ def publish_scored_posts(spark: SparkSession, tables_dir: str, root: str | None
     """All platforms scored and published with their posts' facts, as the table reads back."""
     root = root or scratch_path(spark, "published")
     posts = {p: read_platform_posts(spark, tables_dir, p) for p in PLATFORMS}
-    return publish(score_all_platforms(spark, tables_dir, root), posts, f"{root}/published")
+    return publish(score_all_platforms(spark, tables_dir, root, COMPACT), posts, f"{root}/published")
 
 
 def update_published_posts(
@@ -128,7 +132,7 @@ def score_within_daily_quota(spark: SparkSession, tables_dir: str, root: str | N
     """All platforms' candidates scored day by day; without a ``quota`` the texts are spread over eight days."""
     posts = {p: read_platform_posts(spark, tables_dir, p) for p in PLATFORMS}
     return score_by_day(
-        stored(union_platform_candidates(spark, tables_dir)), stored(post_facts(observations(posts))),
+        stored(union_platform_candidates(spark, tables_dir), "zstd"), stored(post_facts(observations(posts)), "zstd"),
         root or scratch_path(spark, "quota"), offline.client(), offline.policy(spark), quota,
         template=offline.GENERAL, extraction_template=offline.EXTRACTION,
     )

@@ -8,7 +8,8 @@ import pytest
 from suara.operators import attention as A
 from suara.operators.facts import observations, post_facts
 from suara.plans.publish import PUBLISHED_COLUMNS, publish
-from suara.schemas import PERIODS, posts_schema
+from suara.plans.runs import publish_scored_posts
+from suara.schemas import PERIODS, PLATFORMS, POST_ID_TYPES, posts_schema
 
 SCORED = (
     "platform string, post_id string, text string, entity string, keyword string, search_term string, "
@@ -31,6 +32,20 @@ def published(spark, rows):
     return spark.createDataFrame(full, SCORED + ", post_date date, likes long, shares long, url string, username string")
 
 
+def test_files_between_the_jobs_are_compressed(spark, scratch):
+    posts = {p: [scrape("1", 1, 1, text="made up: E"), scrape("2", 2, 1, text="halo")] for p in PLATFORMS}
+    posts["tiktok"] = [(int(i), *rest) for i, *rest in posts["tiktok"]]
+    for platform, rows in posts.items():
+        spark.createDataFrame(rows, posts_schema(POST_ID_TYPES[platform])).write.parquet(f"{scratch}/in/{platform}_posts.parquet")
+    spark.createDataFrame([], PERIODS).write.parquet(f"{scratch}/in/entity_periods.parquet")
+    assert publish_scored_posts(spark, f"{scratch}/in", f"{scratch}/out").count() == 7
+    made = glob.glob(f"{scratch}/out/*/alt/**/part-*", recursive=True)
+    assert {m.split("/alt/")[1].split("/")[0] for m in made} == {"inference", "quarantine"}
+    assert all(m.endswith(".json.gz") for m in made)
+    table = glob.glob(f"{scratch}/out/published/**/part-*", recursive=True)
+    assert table and all(".zstd." in t for t in table)
+
+
 def test_facts_come_from_the_latest_scrape(spark):
     rows = [
         scrape("1", 3, 5, url="z", name=None, ts=None), scrape("1", 3, None, 2, url="b", name="ü", ts=3 * DAY),
