@@ -31,10 +31,12 @@ def plan_days(texts: DataFrame, quota: int | None = None, days: int = 8) -> Data
     toward the next day. Without a quota it is what spreads all texts over ``days`` days.
 
     The sizes are summed up in ranges of this order, and then within each range, so no task
-    sees more than one range.
+    sees more than one range. Texts are shuffled only once, to bring them in order; a day is a
+    stretch of places in it.
     """
     order = [F.desc("engagement"), F.asc("text")]
-    ranged = stored(texts.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = stored(ordered.select("text", "size", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("place")), "zstd")
     ranges = ranged.groupBy("range").agg(F.sum("size").alias("used"))
     if quota is None:
         total = ranges.agg(F.sum("used")).first()[0] or 0
@@ -42,10 +44,12 @@ def plan_days(texts: DataFrame, quota: int | None = None, days: int = 8) -> Data
     # One row per range: few enough for one task.
     earlier = F.sum("used").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
     starts = ranges.select("range", F.coalesce(earlier, F.lit(0)).alias("start"))
-    inside = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("range").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("start") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     day = (F.floor(before / F.lit(quota)) + 1).cast("int")
-    return ranged.join(starts, "range").select("text", day.alias("day"))
+    dealt = ranged.select("range", "place", "size").join(starts, "range").select("range", "place", day.alias("day"))
+    stretches = dealt.groupBy("range", "day").agg(F.min("place").alias("begin"), F.max("place").alias("end"))
+    return ranged.join(stretches, "range").where("place BETWEEN begin AND end").select("text", "day")
 
 
 def score_within_daily_quota(
