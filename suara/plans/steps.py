@@ -37,6 +37,6 @@ class Steps:
         """The table of step ``name``, made now unless an earlier run has."""
         if not self.ended(name):
             folder = f"{name}-{uuid.uuid4().hex[:12]}"
-            make().write.parquet(f"{self.path}/{folder}")
+            make().write.option("compression", "zstd").parquet(f"{self.path}/{folder}")
             self.end(name, folder)
         return self.read(name)

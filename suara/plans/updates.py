@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suara.functions.prompts import EXTRACTION_TEMPLATE, GENERAL_TEMPLATE
@@ -13,7 +13,6 @@ from suara.inference.client import ModelClient
 from suara.inference.policy import InferencePolicy
 from suara.inference.sentiment import score_sentiment
 from suara.operators.facts import FACTS, POST, observations, post_facts, with_facts
-from suara.operators.joins import null_safe_on
 from suara.operators.posts import candidate_posts, with_platform_id
 from suara.plans.publish import PUBLISHED_COLUMNS, published_table, with_month
 from suara.plans.steps import Steps
@@ -32,6 +31,11 @@ def _candidates(posts: Mapping[str, DataFrame], periods: DataFrame) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+def _digest() -> Column:
+    """32 bytes that tell candidates apart, nulls included, so that known ones need no text shuffled."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*KEY), {"ignoreNullFields": "false"}), 256))
+
+
 def update_published(
     posts: Mapping[str, DataFrame],
     periods: DataFrame,
@@ -68,8 +72,8 @@ def update_published(
     def score() -> DataFrame:
         new = _candidates(posts, periods)
         if current is not None:
-            known = current.select(*KEY)
-            new = new.join(known, null_safe_on(new, known, KEY), "left_anti")
+            known = current.select(_digest().alias("_digest"))
+            new = new.withColumn("_digest", _digest()).join(known, "_digest", "left_anti").drop("_digest")
         return score_sentiment(
             new, client_factory, policy, template=template, extraction_template=extraction_template, key_columns=KEY,
         )
