@@ -39,5 +39,5 @@ def import_earlier_output(spark: SparkSession, root: str, path: str) -> DataFram
     is paid for twice. No model is called.
     """
     rows = read_earlier_output(spark, root)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
