@@ -11,6 +11,8 @@ from suara.session import stored
 LINE_END = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
 CONTENT = r"[^\x20\x09-\x0D]"
 WORD = CONTENT + "+"
+#: Bits of the filter that tells which documents may lose lines, and bits in each of its rows.
+FILTER_BITS, ROW_BITS = 1 << 25, 64
 
 
 def _rank(suffixes: DataFrame, by: list[str]) -> DataFrame:
@@ -94,6 +96,20 @@ def repeated_runs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame
     return apart.select("doc", F.col("begin").alias("line"), F.expr("line + size - begin").alias("size"))
 
 
+def _split_by_key(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may be among ``keys``, and those whose key is surely not.
+
+    Only the former then have to be shuffled to meet their key. The keys' hashes set bits in a
+    filter of bounded size, which every task gets; with very many keys it lets more rows pass.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    at, within = F.floor(bit / ROW_BITS).alias("_at"), (bit % ROW_BITS).cast("int")
+    bits = keys.select(at, within.alias("_bit")).groupBy("_at").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    marked = rows.select("*", at, within.alias("_bit")).join(F.broadcast(bits), "_at", "left")
+    maybe = F.coalesce(F.getbit("_bits", F.col("_bit")) == 1, F.lit(False))
+    return marked.where(maybe).select(*rows.columns), marked.where(~maybe).select(*rows.columns)
+
+
 def drop_repeated_lines(
     docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50
 ) -> DataFrame:
@@ -114,9 +130,10 @@ def drop_repeated_lines(
     rows = docs.select(
         F.struct(F.lit(0).alias("0"), *[F.col(f"`{c}`") for c in own if c != text_col]).alias("row"),
         F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("doc"),
-        F.split(text_col, LINE_END, -1).alias("pieces"),
+        F.col(text_col).alias("text"),
     )
-    lines = rows.select("doc", F.posexplode("pieces").alias("line", "piece")).where(F.col("piece").rlike(CONTENT))
+    pieces = F.split("text", LINE_END, -1)
+    lines = rows.select("doc", F.posexplode(pieces).alias("line", "piece")).where(F.col("piece").rlike(CONTENT))
     content = F.substring_index("piece", "\n", 1)
     # Two hashes of 64 bits name a line; one would collide among billions of lines.
     names = [F.xxhash64(content).alias("name"), F.xxhash64(F.reverse(content)).alias("name2")]
@@ -127,7 +144,11 @@ def drop_repeated_lines(
     gone = runs.select("doc", F.explode(F.sequence("line", F.col("line") + F.col("size") - 1)).alias("line"))
     gone = stored(gone.groupBy("doc").agg(F.collect_set("line").alias("gone")))
 
-    joined = rows.join(gone, "doc", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
+    # Most texts lose nothing and stay where they are.
+    losing, whole = _split_by_key(rows, gone, "doc")
+    none = F.array().cast("array<int>")
+    joined = losing.join(gone, "doc", "left").withColumn("gone", F.coalesce("gone", none)).unionByName(whole.withColumn("gone", none))
+    joined = joined.select("row", "gone", pieces.alias("pieces"))
     places = F.when(F.size("pieces") > 0, F.sequence(F.lit(0), F.size("pieces") - 1))
     left = F.transform(F.array_except(places, "gone"), lambda i: F.get("pieces", i))
     text = F.when(F.size("gone") > 0, F.array_join(left, "\n")).otherwise(F.array_join("pieces", "\n"))

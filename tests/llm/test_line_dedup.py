@@ -81,6 +81,24 @@ def test_a_very_frequent_line_is_split_among_tasks(spark):
             spark.conf.set(k, v)
 
 
+def test_only_texts_that_lose_lines_are_shuffled(spark):
+    """The others stay in the partition that they were read in, however large the tables are."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        text = F.expr("if(id % 10 = 0, 'a\nb\nc', concat('text ', id))")
+        docs = spark.range(0, 800, 1, 4).select(F.col("id").alias("doc_id"), text.alias("text"))
+        found = drop_repeated_lines(docs).select("doc_id", "n_removed", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(found) == 800 and sum(r.n_removed for r in found) == 3 * 79
+    read_in = {}
+    for r in found:
+        if r.doc_id % 10:
+            read_in.setdefault(r.part, set()).add(r.doc_id // 200)
+    assert sorted(read_in.values(), key=min) == [{0}, {1}, {2}, {3}]
+
+
 def test_a_paragraph_on_one_line_stays_once(spark):
     passage, short = " ".join(f"word{i}" for i in range(50)), "a short line"
     texts = [f"first\n{passage}\n{short}", f"{short}\nsecond\n{passage}", passage]
