@@ -13,21 +13,18 @@ GROUP = ("entity", "post_date")
 
 
 def daily_volume_updates(stream: DataFrame) -> DataFrame:
-    """Running totals per (entity, UTC day): rows with text, and distinct posts.
+    """What each new row adds to the totals of its (entity, UTC day): ``rows``, ``distinct_posts``.
 
-    One streaming aggregation over two tagged inputs: every row (counted as a row)
-    and the first row of each (entity, day, post) key (counted as a distinct post).
-    No watermark, so a row arriving days late still updates its own day.
+    Every row with text adds a row, and the first one of each (entity, day, post) key also
+    gives a line that adds a distinct post. Only these keys are kept as state. No watermark,
+    so a row arriving days late still counts for its own day.
     """
-    rows = with_post_date(filter_text_present(stream)).select("entity", "post_date", "post_id")
-    tagged_rows = rows.select(*GROUP, F.lit(1).alias("_row"), F.lit(0).alias("_new"))
-    first_seen = rows.dropDuplicates(["entity", "post_date", "post_id"]).select(
-        *GROUP, F.lit(0).alias("_row"), F.lit(1).alias("_new")
-    )
-    return tagged_rows.unionByName(first_seen).groupBy(*GROUP).agg(
-        F.sum("_row").cast("bigint").alias("rows"),
-        F.sum("_new").cast("bigint").alias("distinct_posts"),
+    rows = with_post_date(filter_text_present(stream)).select(*GROUP, "post_id")
+    counted = rows.select(*GROUP, F.lit(1).alias("rows"), F.lit(0).alias("distinct_posts"))
+    first_seen = rows.dropDuplicates([*GROUP, "post_id"]).select(
+        *GROUP, F.lit(0).alias("rows"), F.lit(1).alias("distinct_posts")
     )
+    return counted.unionByName(first_seen)
 
 
 def stream_daily_volume(
@@ -35,8 +32,9 @@ def stream_daily_volume(
 ) -> StreamingQuery:
     """Keep a versioned result table at ``table_path`` current, one version per batch.
 
-    Each batch's updated groups replace their old rows; the new version is committed
-    in one Spark write named after the batch id, so a replayed batch is skipped.
+    The table itself holds the running totals, and each batch adds its counts to them; the new
+    version is committed in one Spark write named after the batch id, so a replayed batch is
+    skipped and never counted twice.
     """
     spark = stream.sparkSession
     table = VersionedTable(spark, table_path)
@@ -46,24 +44,14 @@ def stream_daily_volume(
             # Replayed after a restart: run the batch so its state still commits.
             updates.write.format("noop").mode("overwrite").save()
             return
-        updates.persist()
         if table.versions():
-            current = table.read()
-            keep = current.join(
-                updates.select(*GROUP),
-                current["entity"].eqNullSafe(updates["entity"])
-                & current["post_date"].eqNullSafe(updates["post_date"]),
-                "left_anti",
-            )
-            merged = updates.unionByName(keep)
-        else:
-            merged = updates
-        merged.write.mode("overwrite").parquet(f"{table.path}/v={batch_id + 1}")
-        updates.unpersist()
+            updates = table.read().unionByName(updates)
+        totals = updates.groupBy(*GROUP).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("rows", "distinct_posts")])
+        totals.write.mode("overwrite").parquet(f"{table.path}/v={batch_id + 1}")
 
     writer = (
         daily_volume_updates(stream)
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("append")
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
     )

@@ -49,6 +49,21 @@ def test_stream_daily_volume_counts_late_rows(spark, scratch):
     assert got == want
 
 
+def test_volume_keeps_only_posts_as_state(spark, scratch):
+    """The totals are in the table; keeping them as state too would cost each batch a second store."""
+    queries = []
+
+    def start(stream):
+        queries.append(stream_daily_volume(stream, f"{scratch}/table", f"{scratch}/ck"))
+        return queries[-1]
+
+    whole = two_goes(spark, scratch, start)
+    operators = [o for q in queries for p in q.recentProgress for o in p["stateOperators"]]
+    assert {o["operatorName"] for o in operators} == {"dedupe"}
+    posts = whole.where("text IS NOT NULL").selectExpr("entity", "floor(post_timestamp / 86400)", "post_id").distinct()
+    assert operators[-1]["numRowsTotal"] == posts.count()
+
+
 def test_stream_scores_each_candidate_once(spark, scratch):
     whole = two_goes(
         spark, scratch,
