@@ -40,13 +40,14 @@ def _latest_first(*then: Column) -> Column:
     return F.struct(F.col("scraped_at").isNull(), age, *then)
 
 
-def post_facts(seen: DataFrame) -> DataFrame:
+def post_facts(seen: DataFrame, *more: Column) -> DataFrame:
     """One row per platform and post id with its facts.
 
     ``post_date`` is the earliest one seen. The other facts come only from the rows of the
     latest ``scraped_at``: the greatest likes and shares, the smallest url and user name in
     code point order, nulls passed over. The result has the columns of ``seen``, so facts can
     be brought up to date by putting them together with later rows and calling this again.
+    ``more`` are further aggregates to add.
     """
 
     def greatest(name: str) -> Column:
@@ -63,6 +64,7 @@ def post_facts(seen: DataFrame) -> DataFrame:
         greatest("shares"),
         smallest("url"),
         smallest("username"),
+        *more,
     )
 
 

@@ -116,12 +116,18 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(f"{self.path}/v={versions[-1]}")
 
-    def write(self, df: DataFrame) -> int:
-        """Commit ``df`` as the next version; returns its number."""
+    def write(self, df: DataFrame, kept: DataFrame | None = None) -> int:
+        """Commit ``df`` as the next version; returns its number.
+
+        ``kept`` are further rows that come from the files of this table without a shuffle.
+        They are laid out already, so they are copied by the tasks that read them.
+        """
         version = (self._numbers() or [0])[-1] + 1
         if self.partition_by:
             # Few files a partition: small ones take one each, large ones are split.
             df = df.hint("rebalance", *self.partition_by)
+        if kept is not None:
+            df = df.unionByName(kept)
         df.write.mode("errorifexists").option("compression", "zstd").partitionBy(*self.partition_by).parquet(f"{self.path}/v={version}")
         return version
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from suara.clients.digest import DigestClient
 from suara.clients.faults import CountingClient
@@ -10,8 +11,10 @@ from suara.operators.accounts import coordinated_accounts
 from suara.operators.facts import observations, post_facts
 from suara.plans.quota import plan_days, score_within_daily_quota
 from suara.operators import posts as P
+from suara.plans import updates as U
 from suara.plans.updates import update_published
 from suara.schemas import PERIODS, posts_schema
+from suara.session import stored
 
 
 def scrape(post_id, day, likes, text="some text", keyword="k", author="a"):
@@ -45,6 +48,39 @@ def test_updates_refresh_facts_and_score_only_new_candidates(spark, scratch):
     assert update(3, second) == expected and update(2, first) == expected and calls() == (3, 4)
 
 
+def test_texts_of_a_delivery_are_shuffled_once(spark):
+    posts = {"twitter": spark.createDataFrame([scrape("1", 5, 10), scrape("1", 6, 11), scrape("2", 5, 1, "b")], posts_schema())}
+    facts = stored(post_facts(observations(posts), F.count("*").alias("scrapes")))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = U.candidates_with_facts(posts, spark.createDataFrame([], PERIODS), facts, facts, tasks=3)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.post_id, r.likes) for r in found.collect()) == [("1", 11), ("2", 1)]
+        assert found.rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.set(limit, before)
+    # One exchange of the texts and one of the facts; repeats, join and scoring need no other.
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
+    assert "SortMergeJoin" in plan
+
+
+@pytest.mark.parametrize("crowded, few, tidy", [(1000, 200_000, 10), (2, 200_000, 10), (1000, 0, 10), (1000, 200_000, 1)])
+def test_updates_agree_however_rows_are_dealt_out(spark, scratch, monkeypatch, crowded, few, tidy):
+    for name, value in (("CROWDED", crowded), ("FEW_POSTS", few), ("TIDY_EVERY", tidy)):
+        monkeypatch.setattr(U, name, value)
+    periods, client = spark.createDataFrame([], PERIODS), CountingClient(DigestClient(), f"{scratch}/calls")
+    first = [scrape("1", 3, n, keyword=f"k{n}") for n in range(8)] + [scrape("2", 4, 1)]
+    second = [scrape("1", 5, 50, keyword=f"k{n}") for n in range(4, 12)] * 2 + [scrape("3", 5, 9)]
+    for run, rows in enumerate((first, second), 1):
+        table = update_published({"twitter": spark.createDataFrame(rows, posts_schema())}, periods, f"{scratch}/table", run, client)
+    found = sorted((r.post_id, r.keyword, r.likes, r.post_date.day, r.first_run) for r in table.collect())
+    expected = [("1", f"k{n}", 50, 4, 1 if n < 8 else 2) for n in range(12)] + [("2", "k", 1, 5, 1), ("3", "k", 9, 6, 2)]
+    assert found == sorted(expected)
+    assert sum(call == "classify" for call, _, _ in client.requests()) == 14
+
+
 def test_days_take_texts_by_engagement_until_the_quota_is_used_up(spark):
     texts = spark.createDataFrame([("b", 5, 4), ("a", 5, 4), ("c", 9, 25), ("d", 0, 1), ("é", 0, 1)], "text string, engagement long, size long")
     assert {r.text: r.day for r in plan_days(texts, 10).collect()} == {"c": 1, "a": 3, "b": 3, "d": 4, "é": 4}
